@@ -13,6 +13,8 @@ return the table as read back.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +27,9 @@ from callpulse.operators.mart import build_mart
 from callpulse.operators.messages import messages_detail
 from callpulse.operators.rate_card import rate_card, rate_card_lookup as lookup_rates, split_rate_card
 from callpulse.plans import revenue
-from callpulse.session import use_utc, work_dir
-from callpulse.sources.raw import read_call_records, read_price_list, read_wa_conversations, table_path
+from callpulse.session import materialize, use_utc, work_dir
+from callpulse.sources.raw import (read_call_records, read_price_list, read_wa_conversations, stream_path,
+                                   table_path)
 from callpulse.sources.tables import read_table, write_partitioned
 
 
@@ -85,29 +88,34 @@ def mart(spark: SparkSession, data_dir: str, keep_ingested_at: bool = False) ->
                       keep_ingested_at=keep_ingested_at)
 
 
-def _out(spark: SparkSession, out_dir: str | None) -> str:
-    return (out_dir or f"{work_dir(spark)}/tables").rstrip("/")
+def _out(spark: SparkSession, out_dir: str | None, data_dir: str | None = None) -> str:
+    """Output folder of the table-building jobs: ``out_dir``, or a folder of the shared work folder
+    named after the input folder, so different inputs never share tables or job state."""
+    if out_dir:
+        return out_dir.rstrip("/")
+    tag = hashlib.sha1(os.path.abspath(data_dir or "").encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/callpulse/{tag}"
 
 
 # ------------------------------------------------------------------------------------- table builds
 
 def calls_detail_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the call detail table (latest record per call, classified) partitioned by created_date."""
-    path = f"{_out(spark, out_dir)}/calls_detail"
+    path = f"{_out(spark, out_dir, data_dir)}/calls_detail"
     write_partitioned(calls_ops.calls_detail(call_records(spark, data_dir)), path, "created_date")
     return read_table(spark, path, schemas.CALLS_DETAIL)
 
 
 def messages_detail_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the message detail table (one row per communication) partitioned by created_date."""
-    path = f"{_out(spark, out_dir)}/messages_detail"
+    path = f"{_out(spark, out_dir, data_dir)}/messages_detail"
     write_partitioned(messages_detail(wa_conversations(spark, data_dir)), path, "created_date")
     return read_table(spark, path, schemas.MESSAGES_DETAIL)
 
 
 def rate_card_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the rate card; every row of a key that occurs more than once goes to quarantine."""
-    base = _out(spark, out_dir)
+    base = _out(spark, out_dir, data_dir)
     published, quarantined = split_rate_card(price_list(spark, data_dir))
     quarantined.write.mode("overwrite").parquet(f"{base}/rate_card_quarantine")
     published.write.mode("overwrite").parquet(f"{base}/rate_card")
@@ -116,7 +124,7 @@ def rate_card_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def revenue_mart_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build call and message detail, validate the rate card, write the mart partitioned by month."""
-    base = _out(spark, out_dir)
+    base = _out(spark, out_dir, data_dir)
     calls_detail_build(spark, data_dir, base)
     messages_detail_build(spark, data_dir, base)
     card = rate_card_load(spark, data_dir, base)
@@ -258,7 +266,7 @@ def detector_terms(spark, data_dir, as_of=None, metric: str | None = None) -> Da
     """Terms of one metric, or of all five when ``metric`` is None."""
     from callpulse.operators.detectors import METRICS, detector_terms_view
     metrics = METRICS if metric is None else (metric,)
-    return detector_terms_view(daily_table(spark, data_dir, as_of), metrics)
+    return detector_terms_view(materialize(spark, daily_table(spark, data_dir, as_of)), metrics)
 
 
 def _current(metric):
@@ -323,8 +331,9 @@ def alert_feed(spark, data_dir, as_of=None, feed_path: str | None = None) -> Dat
     """Consensus alerts of all five metrics at ``as_of``, written idempotently to the feed table."""
     from callpulse.plans.alerts import alert_feed_rows, read_feed, write_feed
     clock = _clock(spark, data_dir, as_of)
-    path = feed_path or f"{_out(spark, None)}/alert_feed"
-    write_feed(spark, alert_feed_rows(daily_table(spark, data_dir, clock)), [clock.as_of], path)
+    path = feed_path or f"{_out(spark, None, data_dir)}/alert_feed"
+    daily = materialize(spark, daily_table(spark, data_dir, clock))
+    write_feed(spark, alert_feed_rows(daily), [clock.as_of], path)
     return read_feed(spark, path, [clock.as_of])
 
 
@@ -338,8 +347,8 @@ def alert_backfill(spark, data_dir, start=None, end=None, step: int = 5, feed_pa
     grid = evaluation_grid(spark, start_at, end_clock.as_of, step)
     n = int((end_clock.as_of - start_at).total_seconds() // (step * 60))
     instants = [start_at + dt.timedelta(minutes=step * i) for i in range(n + 1)]
-    daily = daily_to_minute_grid(metric_calls(spark, data_dir), grid)
-    path = feed_path or f"{_out(spark, None)}/alert_feed"
+    daily = materialize(spark, daily_to_minute_grid(metric_calls(spark, data_dir), grid))
+    path = feed_path or f"{_out(spark, None, data_dir)}/alert_feed"
     write_feed(spark, alert_feed_rows(daily), instants, path)
     return (read_feed(spark, path, instants)
             .select("evaluated_at", "metric", "organization_code", "organization_name", "country", "main_severity")
@@ -434,4 +443,41 @@ def org_health_board(spark, data_dir, as_of=None):
     from callpulse.plans.boards import org_health_board as build
     clock = _clock(spark, data_dir, as_of) if as_of is not None else Clock.of(
         snapshot_time(spark, data_dir, ("call_records", "wa_conversations")))
-    return build(mart(spark, data_dir), daily_table(spark, data_dir, clock), clock)
+    return build(mart(spark, data_dir), materialize(spark, daily_table(spark, data_dir, clock)), clock)
+
+
+# ------------------------------------------------------------------------------ incremental jobs
+
+def revenue_mart_refresh(spark, data_dir, out_dir: str | None = None, up_to=None) -> DataFrame:
+    """One refresh run of the stored mart from records ingested since the last committed run."""
+    from callpulse.streaming.refresh import refresh_mart
+    base = _out(spark, out_dir, data_dir)
+    return refresh_mart(spark, call_records(spark, data_dir), wa_conversations(spark, data_dir),
+                        price_list(spark, data_dir), f"{base}/revenue_mart_incremental",
+                        f"{base}/revenue_mart_refresh_state", up_to)
+
+
+def stream_revenue_mart(spark, data_dir, out_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Run the mart stream over the raw files until it has caught up (``availableNow``) and return
+    the mart table it maintains; a later run resumes from the stream checkpoint."""
+    from callpulse.streaming.jobs import read_mart, start_revenue_mart_stream
+    base = _out(spark, out_dir, data_dir)
+    use_utc(spark)
+    query = start_revenue_mart_stream(spark, stream_path(data_dir, "call_records"),
+                                      stream_path(data_dir, "wa_conversations"), rate_card(price_list(spark, data_dir)),
+                                      f"{base}/revenue_mart_stream", f"{base}/revenue_mart_stream_checkpoint",
+                                      trigger or {"availableNow": True})
+    query.awaitTermination()
+    return read_mart(spark, f"{base}/revenue_mart_stream")
+
+
+def stream_hourly_metrics(spark, data_dir, out_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Run the hourly count stream until caught up and return the counts per organization and hour."""
+    from callpulse.streaming.jobs import read_hourly_counts, start_hourly_metrics_stream
+    base = _out(spark, out_dir, data_dir)
+    use_utc(spark)
+    query = start_hourly_metrics_stream(spark, stream_path(data_dir, "call_records"), f"{base}/stream_current_calls",
+                                        f"{base}/stream_hourly_counts", f"{base}/stream_hourly_checkpoint",
+                                        trigger or {"availableNow": True})
+    query.awaitTermination()
+    return read_hourly_counts(spark, f"{base}/stream_hourly_counts")

@@ -53,19 +53,27 @@ METRIC_CALL_COLUMNS = ["conversation_id", "communication_id", "ingested_at", "cr
                        "provider_call_status", "call_classification", "call_duration_seconds"]
 
 
-def metric_calls(call_records: DataFrame) -> DataFrame:
-    """Narrow call detail for the detectors, charts and revenue: no transcript crosses the shuffle.
+RECORD_COLUMNS = ["conversation_id", "communication_id", "ingested_at", "created_at", "organization_code",
+                  "organization_name", "country", "provider_call_status", "call_duration_seconds"]
+
+
+def classified_records(call_records: DataFrame) -> DataFrame:
+    """Every raw record with its classification and narrow columns (no transcript), not de-duplicated.
 
     The voicemail test runs only for completed calls with a long transcript (short-circuit AND), so
     most transcripts are never scanned by the matcher.
     """
     vm = has_voicemail_keywords(F.col("transcription"))
-    narrow = call_records.select(
-        "conversation_id", "communication_id", "ingested_at", "created_at", "organization_code",
-        "organization_name", "country", "provider_call_status", "call_duration_seconds",
+    return call_records.select(
+        *RECORD_COLUMNS,
         call_classification(F.col("provider_call_status"), F.col("transcription"),
                             F.col("transcription_length"), vm).alias("call_classification"))
-    return with_time_keys(latest_per_key(narrow, "conversation_id")).select(*METRIC_CALL_COLUMNS)
+
+
+def metric_calls(call_records: DataFrame) -> DataFrame:
+    """Narrow call detail for the detectors, charts and revenue: no transcript crosses the shuffle."""
+    latest = latest_per_key(classified_records(call_records), "conversation_id")
+    return with_time_keys(latest).select(*METRIC_CALL_COLUMNS)
 
 
 def from_detail(detail: DataFrame) -> DataFrame:

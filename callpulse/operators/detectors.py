@@ -73,19 +73,27 @@ def _passes(spec: tuple[str, int] | None, prefix: str = "") -> Column:
 
 
 def detector_terms(daily: DataFrame, policy: Policy) -> DataFrame:
-    """Terms of one metric per (evaluated_at, organization_code, organization_name, country) of today."""
+    """Terms of one metric per (evaluated_at, organization_code, organization_name, country) of today.
+
+    A linear chain of aggregations over the daily table, so the call table is scanned once: the day
+    level sums names per (organization_code, country) and keeps today's per-name rows aside (a name
+    list per organization and day, i.e. one or two entries); the organization level computes all
+    baselines with conditional aggregates; today's names are exploded back at the end.
+    """
+    d = F.col("created_date")
+    e = F.col("eval_date")
+    names_today = F.collect_list(F.when(d == e, F.struct("organization_name", *COUNT_COLUMNS)))
     per_code = (daily.groupBy(*CODE_KEYS, "eval_date", "created_date")
-                     .agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
+                     .agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS], names_today.alias("names_today"))
                      .withColumn("v", policy.value())
                      .withColumn("passes", _passes(policy.history_min)))
-    d = F.col("created_date")
-    e = F.col("eval_date")
     hist = (d >= F.date_sub(e, 30)) & (d < e) & F.col("passes")
     weekday = hist & (F.dayofweek(d) == F.dayofweek(e))
     yday = d == F.date_sub(e, 1)
     lweek = d == F.date_sub(e, 7)
     today_min_col = policy.today_min[0] if policy.today_min else "total_calls"
     stats = per_code.groupBy(*CODE_KEYS).agg(
+        F.max(F.when(d == e, F.col("names_today"))).alias("names_today"),
         F.max(F.when(yday, F.col("v"))).alias("y"),
         F.max(F.when(yday, F.col(today_min_col))).alias("y_min_count"),
         F.max(F.when(yday, F.col("good_calls"))).alias("y_good"),
@@ -100,11 +108,14 @@ def detector_terms(daily: DataFrame, policy: Policy) -> DataFrame:
         F.round(F.avg(F.when(weekday, F.col("v"))), policy.avg_round).alias("avg_wd"),
         F.round(F.stddev_pop(F.when(weekday, F.col("v"))), policy.sd_round).alias("sd_wd"),
     )
-    today = (daily.filter(F.col("created_date") == F.col("eval_date"))
-                  .withColumn("t", policy.value())
-                  .select(*NAME_KEYS, "t", F.col(today_min_col).alias("t_min_count"),
-                          F.col("good_calls").alias("t_good"), F.col("short_calls").alias("t_short")))
-    terms = today.join(stats, CODE_KEYS, "left")
+    stat_cols = [c for c in stats.columns if c not in CODE_KEYS and c != "names_today"]
+    today = (stats.filter(F.size("names_today") > 0)
+                  .select(*CODE_KEYS, *stat_cols, F.explode("names_today").alias("r"))
+                  .select(*CODE_KEYS, *stat_cols, "r.*"))
+    terms = (today.withColumn("t", policy.value())
+                  .withColumn("t_min_count", F.col(today_min_col))
+                  .withColumn("t_good", F.col("good_calls"))
+                  .withColumn("t_short", F.col("short_calls")))
     return (terms.withColumn("z_dod", z_score(F.col("t"), F.col("y"), F.col("sd_all")))
                  .withColumn("z_wow", z_score(F.col("t"), F.col("w"), F.col("sd_wd")))
                  .withColumn("z_30d", z_score(F.col("t"), F.col("avg_wd"), F.col("sd_wd")))

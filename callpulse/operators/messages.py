@@ -10,9 +10,13 @@ from callpulse.functions.messages import billing_messages
 from callpulse.operators.calls import latest_per_key
 
 
+def parsed_records(wa_conversations: DataFrame) -> DataFrame:
+    """Every raw record with created_date and billing_messages, not de-duplicated."""
+    out = (wa_conversations.withColumn("created_date", F.to_date("created_at"))
+                           .withColumn("billing_messages", billing_messages(F.col("messages_raw"))))
+    return out.select(*schemas.names(schemas.MESSAGES_DETAIL))
+
+
 def messages_detail(wa_conversations: DataFrame) -> DataFrame:
     """Repeated deliveries of a communication are identical, so one is kept (the latest, to be safe)."""
-    latest = latest_per_key(wa_conversations, "communication_id")
-    out = (latest.withColumn("created_date", F.to_date("created_at"))
-                 .withColumn("billing_messages", billing_messages(F.col("messages_raw"))))
-    return out.select(*schemas.names(schemas.MESSAGES_DETAIL))
+    return latest_per_key(parsed_records(wa_conversations), "communication_id")

@@ -1,18 +1,20 @@
 """Hour-by-hour checks of the last seven days: each closed hour against the same hour yesterday, the
 same hour last week and the mean of that weekday and hour.
 
-Calls are aggregated once to (organization, country, day, hour) over the lookback window; the
-baselines are equi self-joins on a shifted day key (``date_add(day, 1)`` / ``date_add(day, 7)``), and
-the deviations two small aggregations. The hourly table has at most organizations × countries ×
-lookback days × 24 rows, independent of call volume, so every join after the first aggregate is
-between small tables.
+Calls are aggregated once to (organization, name, country, day, hour) over the lookback window and
+rolled up over names. The baselines are window frames over that small table: the same hour exactly
+one day before is ``RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING`` on the day number (null when that
+hour is missing, unlike LAG), one week before is the 7-day frame, and the deviations are whole-partition
+aggregates per (organization, country, hour) and per (organization, country, weekday, hour). The call
+table is scanned once and every step after the first aggregate works on at most organizations ×
+countries × lookback days × 24 rows, independent of call volume.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callpulse.functions.calls import COMPLETED_FAMILY, count_if
@@ -40,20 +42,25 @@ HOURLY_POLICIES = {
 
 
 def hourly_counts(calls: DataFrame, as_of, lookback_days: int) -> DataFrame:
-    """Counts per (organization_code, country, day, hour) of closed hours since D − lookback_days."""
+    """Counts per (organization_code, country, day, hour) of closed hours since D − lookback_days,
+    with the names seen in that hour (one or two per organization and hour)."""
     clock = Clock.of(as_of)
     cls = F.col("call_classification")
     family = cls.isin(*COMPLETED_FAMILY)
     with_duration = family & F.col("call_duration_seconds").isNotNull()
     scoped = calls.filter((F.col("created_date") >= F.lit(clock.date - dt.timedelta(days=lookback_days)))
                           & (F.col("created_hour") < clock.hour_start_lit()))
-    return scoped.groupBy("organization_code", "country", "created_date", "hour_of_day", "created_hour").agg(
+    per_name = scoped.groupBy("organization_code", "organization_name", "country", "created_date", "hour_of_day",
+                              "created_hour").agg(
         F.count(F.lit(1)).cast("bigint").alias("total_calls"),
         count_if(family).alias("completed_calls"),
         count_if(cls == "good_calls").alias("good_calls"),
         count_if(cls == "short_calls").alias("short_calls"),
         count_if(with_duration).alias("duration_calls"),
         F.sum(F.when(with_duration, F.col("call_duration_seconds").cast("bigint"))).alias("duration_sum"))
+    sums = ["total_calls", "completed_calls", "good_calls", "short_calls", "duration_calls", "duration_sum"]
+    return per_name.groupBy("organization_code", "country", "created_date", "hour_of_day", "created_hour").agg(
+        *[F.sum(c).alias(c) for c in sums], F.collect_set("organization_name").alias("names"))
 
 
 def hourly_check(calls: DataFrame, as_of, metric: str, lookback_days: int = 14) -> DataFrame:
@@ -63,27 +70,23 @@ def hourly_check(calls: DataFrame, as_of, metric: str, lookback_days: int = 14)
     counts = hourly_counts(calls, clock, lookback_days)
     if minimum is not None:
         counts = counts.filter(F.col(minimum[0]) >= F.lit(minimum[1]))
-    values = counts.select(*HOUR_KEYS, "created_date", "created_hour", value().alias("v"))
-    history = values.filter(F.col("created_date") < F.lit(clock.date))
-    stats_all = history.groupBy(*HOUR_KEYS).agg(
-        F.count("v").alias("n_all"), F.round(F.stddev_pop("v"), 2).alias("sd_all"))
-    stats_wd = (history.withColumn("weekday", F.dayofweek("created_date"))
-                       .groupBy(*HOUR_KEYS, "weekday")
-                       .agg(F.count("v").alias("n_wd"), F.round(F.avg("v"), avg_round).alias("avg_wd"),
-                            F.round(F.stddev_pop("v"), 2).alias("sd_wd")))
-    shifted = values.select(*HOUR_KEYS, "created_date", "v")
-    dod = shifted.select(*HOUR_KEYS, F.date_add("created_date", 1).alias("created_date"), F.col("v").alias("b_dod"))
-    wow = shifted.select(*HOUR_KEYS, F.date_add("created_date", 7).alias("created_date"), F.col("v").alias("b_wow"))
-    names = (calls.filter((F.col("created_date") >= F.lit(clock.date - dt.timedelta(days=DISPLAY_DAYS)))
-                          & (F.col("created_hour") < clock.hour_start_lit()))
-                  .select("organization_code", "organization_name", "country", "created_hour").distinct())
+    day = F.datediff(F.col("created_date"), F.lit(dt.date(1970, 1, 1)))
+    history_v = F.when(F.col("created_date") < F.lit(clock.date), F.col("v"))
+    by_hour = Window.partitionBy(*HOUR_KEYS)
+    by_day = by_hour.orderBy("day")
+    by_weekday_hour = Window.partitionBy(*HOUR_KEYS, "weekday")
+    values = (counts.select(*HOUR_KEYS, "created_date", "created_hour", "names", value().alias("v"))
+                    .withColumn("day", day)
+                    .withColumn("weekday", F.dayofweek("created_date"))
+                    .withColumn("b_dod", F.max("v").over(by_day.rangeBetween(-1, -1)))
+                    .withColumn("b_wow", F.max("v").over(by_day.rangeBetween(-7, -7)))
+                    .withColumn("n_all", F.count(history_v).over(by_hour))
+                    .withColumn("sd_all", F.round(F.stddev_pop(history_v).over(by_hour), 2))
+                    .withColumn("n_wd", F.count(history_v).over(by_weekday_hour))
+                    .withColumn("avg_wd", F.round(F.avg(history_v).over(by_weekday_hour), avg_round))
+                    .withColumn("sd_wd", F.round(F.stddev_pop(history_v).over(by_weekday_hour), 2)))
     display = (values.filter(F.col("created_date") >= F.lit(clock.date - dt.timedelta(days=DISPLAY_DAYS)))
-                     .join(names, ["organization_code", "country", "created_hour"])
-                     .withColumn("weekday", F.dayofweek("created_date"))
-                     .join(dod, HOUR_KEYS + ["created_date"], "left")
-                     .join(wow, HOUR_KEYS + ["created_date"], "left")
-                     .join(stats_all, HOUR_KEYS, "left")
-                     .join(stats_wd, HOUR_KEYS + ["weekday"], "left"))
+                     .withColumn("organization_name", F.explode("names")))
     cols: list[Column] = [F.col("created_hour").alias("eval_hour"), F.col("organization_code"),
                           F.col("organization_name"), F.col("country"), F.col("v").cast("double").alias("current_value")]
     for comp, base, sd, n, n_min in (("dod", "b_dod", "sd_all", "n_all", DOD_MIN_SAMPLES),

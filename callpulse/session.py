@@ -21,7 +21,8 @@ def build_session(app_name: str = "callpulse", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
@@ -42,15 +43,28 @@ def work_dir(spark: SparkSession) -> str:
     temporary folder; a cluster without it is a configuration error, since a machine-local folder
     would not survive the loss of an executor.
     """
+    current = spark.sparkContext.getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
     if configured:
+        if not current:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if current:
+        return current.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running callpulse jobs")
     folder = tempfile.mkdtemp(prefix="callpulse-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def materialize(spark: SparkSession, df):
+    """Write a small intermediate table to the shared work folder and read it from there.
+
+    Used where several outputs fan out from one aggregated table (e.g. five metrics from the daily
+    table): the source is scanned once, and the lineage is cut, so a lost executor recomputes from the
+    checkpoint instead of from the raw calls.
+    """
+    work_dir(spark)
+    return df.checkpoint(eager=True)

@@ -26,3 +26,9 @@ def read_price_list(spark: SparkSession, path: str) -> DataFrame:
 def table_path(data_dir: str, name: str) -> str:
     """Location of a raw table inside a data folder laid out as ``<data_dir>/<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """Glob of a raw table's files for a file stream (a file source needs a folder or a glob, not a
+    single file path): ``<name>.parquet`` and any later files landing next to it as ``<name>*.parquet``."""
+    return f"{data_dir.rstrip('/')}/{name}*.parquet"
