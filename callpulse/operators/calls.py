@@ -79,3 +79,43 @@ def metric_calls(call_records: DataFrame) -> DataFrame:
 def from_detail(detail: DataFrame) -> DataFrame:
     """The narrow metric view of an already materialized call detail table."""
     return detail.select(*METRIC_CALL_COLUMNS)
+
+
+# Reference SQL (DuckDB) of the call detail, as CTE fragments over the raw view ``call_records``;
+# used by the tests to check the Spark plans. Timestamps are taken as UTC wall-clock times.
+CALLS_SQL = """
+call_versions AS (
+    SELECT conversation_id, communication_id, channel,
+           created_at AT TIME ZONE 'UTC' AS created_at, ingested_at AT TIME ZONE 'UTC' AS ingested_at,
+           organization_code, organization_name, country, provider_call_status, call_duration_seconds,
+           transcription, transcription_length,
+           coalesce(contains(lower(transcription), 'presiona la tecla numeral')
+                    OR contains(lower(transcription), 'grabe su mensaje después del tono')
+                    OR contains(lower(transcription), 'buzón de voz')
+                    OR contains(lower(transcription), 'contestador')
+                    OR contains(lower(transcription), 'por favor deja tu mensaje'), false) AS has_voicemail_keywords,
+           row_number() OVER (PARTITION BY conversation_id ORDER BY ingested_at DESC) AS version_rank
+    FROM call_records
+),
+calls AS (
+    SELECT conversation_id, communication_id, channel, created_at, ingested_at,
+           CAST(created_at AS DATE) AS created_date, date_trunc('hour', created_at) AS created_hour,
+           CAST(hour(created_at) AS INTEGER) AS hour_of_day,
+           organization_code, organization_name, country, provider_call_status, call_duration_seconds,
+           CAST(ceil(call_duration_seconds / 60.0) AS BIGINT) AS call_duration_minutes,
+           transcription, transcription_length, has_voicemail_keywords,
+           CASE WHEN provider_call_status = 'completed' AND transcription IS NOT NULL
+                     AND transcription_length >= 1000 AND NOT has_voicemail_keywords THEN 'good_calls'
+                WHEN provider_call_status = 'completed' AND transcription IS NOT NULL
+                     AND transcription_length < 1000 THEN 'short_calls'
+                WHEN provider_call_status = 'completed' THEN 'completed'
+                WHEN provider_call_status = 'voice_mail' THEN 'voicemail'
+                ELSE coalesce(provider_call_status, 'unknown') END AS call_classification
+    FROM call_versions WHERE version_rank = 1
+)"""
+
+CALLS_DETAIL_SQL = "WITH" + CALLS_SQL + """
+SELECT conversation_id, communication_id, channel, created_at, ingested_at, created_date, created_hour, hour_of_day,
+       organization_code, organization_name, country, provider_call_status, call_duration_seconds,
+       call_duration_minutes, transcription, transcription_length, has_voicemail_keywords, call_classification
+FROM calls"""

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from callpulse.functions.calls import COMPLETED_FAMILY, count_if
 from callpulse.functions.clock import Clock, minute_of_day, timestamp_lit
+from callpulse.operators.calls import CALLS_SQL
 
 HISTORY_DAYS = 30
 KEYS = ["organization_code", "organization_name", "country"]
@@ -113,3 +114,44 @@ def daily_to_minute_metrics(daily: DataFrame) -> DataFrame:
                          F.round(F.col("duration_sum") / F.when(F.col("duration_calls") > 0, F.col("duration_calls")), 2)
                           .cast("double").alias("avg_duration"))
                  .orderBy(*KEYS, "created_date"))
+
+
+# Reference SQL (DuckDB), as CTE fragments after the calls fragment: the default evaluation instant (the
+# newest call start) and the daily-to-minute table at that instant.
+CLOCK_SQL = """
+clock AS (
+    SELECT as_of, CAST(as_of AS DATE) AS d, hour(as_of) * 60 + minute(as_of) AS cut,
+           date_trunc('hour', as_of) AS hour0
+    FROM (SELECT max(created_at AT TIME ZONE 'UTC') AS as_of FROM call_records)
+)"""
+
+DAILY_SQL = """
+daily AS (
+    SELECT organization_code, organization_name, country, created_date,
+           count(*) AS total_calls,
+           count(*) FILTER (WHERE call_classification IN ('good_calls', 'short_calls', 'completed')) AS completed_calls,
+           count(*) FILTER (WHERE call_classification = 'good_calls') AS good_calls,
+           count(*) FILTER (WHERE call_classification = 'short_calls') AS short_calls,
+           count(*) FILTER (WHERE call_classification = 'failed') AS failed_calls,
+           count(*) FILTER (WHERE call_classification = 'voicemail') AS voicemail_calls,
+           count(*) FILTER (WHERE call_classification IN ('good_calls', 'short_calls', 'completed')
+                              AND call_duration_seconds IS NOT NULL) AS duration_calls,
+           sum(call_duration_seconds) FILTER (WHERE call_classification IN ('good_calls', 'short_calls', 'completed')
+                                                AND call_duration_seconds IS NOT NULL) AS duration_sum
+    FROM calls, clock
+    WHERE created_date BETWEEN clock.d - 30 AND clock.d
+      AND hour(created_at) * 60 + minute(created_at) <= clock.cut
+    GROUP BY ALL
+)"""
+
+
+def _daily_metrics_sql() -> str:
+    return "WITH" + ",".join([CALLS_SQL, CLOCK_SQL, DAILY_SQL]) + """
+SELECT organization_code, organization_name, country, created_date, CAST(total_calls AS BIGINT) AS total_calls,
+       CAST(completed_calls AS BIGINT) AS completed_calls, CAST(good_calls AS BIGINT) AS good_calls,
+       CAST(short_calls AS BIGINT) AS short_calls, CAST(duration_calls AS BIGINT) AS duration_calls,
+       round(duration_sum / duration_calls, 2) AS avg_duration
+FROM daily"""
+
+
+DAILY_TO_MINUTE_METRICS_SQL = _daily_metrics_sql()

@@ -104,3 +104,45 @@ def build_mart(calls: DataFrame, messages: DataFrame, card: DataFrame, keep_inge
     mart = with_calendar(price_calls(calls, card).unionByName(price_messages(messages, card)))
     cols = schemas.names(schemas.REVENUE_MART) + (["ingested_at"] if keep_ingested_at else [])
     return mart.select(*cols)
+
+
+# Reference SQL (DuckDB) of the revenue mart, as a CTE fragment; needs the calls, messages and rate_card
+# fragments before it.
+MART_SQL = """
+priced AS (
+    SELECT c.conversation_id AS communication_unique_id, c.communication_id, c.created_at AS revenue_timestamp,
+           c.organization_code, c.organization_name, c.country, 'PHONE_CALL' AS product, c.call_classification,
+           CAST(coalesce(c.call_duration_minutes, 0) AS DECIMAL(18,4)) AS units,
+           coalesce(CASE c.call_classification WHEN 'good_calls' THEN r.bill_good_calls
+                                               WHEN 'short_calls' THEN r.bill_short_calls
+                                               WHEN 'completed' THEN r.bill_completed END, false) AS is_billable,
+           CAST(coalesce(r.unit_cost, 0) AS DECIMAL(18,4)) AS unit_price, 'minute' AS pricing_unit,
+           c.provider_call_status AS call_status, c.call_duration_seconds AS duration,
+           CAST(0 AS DECIMAL(18,4)) AS conversation_fee
+    FROM calls c LEFT JOIN rate_card r
+      ON r.organization_code = c.organization_code AND r.country = c.country AND r.product = 'PHONE_CALL'
+    UNION ALL
+    SELECT m.communication_id, m.communication_id, m.created_at, m.organization_code, m.organization_name,
+           m.country, 'WHATSAPP_MESSAGE', m.direction, CAST(m.billing_messages AS DECIMAL(18,4)), true,
+           CAST(coalesce(r.unit_cost, 0) AS DECIMAL(18,4)), 'conversation+message', NULL, NULL,
+           CAST(coalesce(r.conversation_cost, 0) AS DECIMAL(18,4))
+    FROM messages m LEFT JOIN rate_card r
+      ON r.organization_code = m.organization_code AND r.country = m.country AND r.product = 'WHATSAPP_MESSAGE'
+),
+mart AS (
+    SELECT communication_unique_id, communication_id, revenue_timestamp,
+           CAST(revenue_timestamp AS DATE) AS revenue_date, CAST(hour(revenue_timestamp) AS INTEGER) AS revenue_hour,
+           CAST(date_trunc('month', revenue_timestamp) AS DATE) AS revenue_month,
+           CAST(date_trunc('week', revenue_timestamp) AS DATE) AS revenue_week,
+           CAST(date_trunc('quarter', revenue_timestamp) AS DATE) AS revenue_quarter,
+           organization_code, organization_name, country, product, call_classification, 1 AS items, units,
+           is_billable,
+           CAST(CASE WHEN product = 'PHONE_CALL' THEN (CASE WHEN is_billable THEN units * unit_price ELSE 0 END)
+                     ELSE conversation_fee + units * unit_price END AS DECIMAL(18,4)) AS revenue,
+           unit_price, pricing_unit, 'USD' AS currency, call_status, duration,
+           CAST(year(revenue_timestamp) AS INTEGER) AS revenue_year,
+           CAST(month(revenue_timestamp) AS INTEGER) AS month_number,
+           CAST(day(revenue_timestamp) AS INTEGER) AS day_of_month, dayname(revenue_timestamp) AS day_name,
+           CAST(dayofweek(revenue_timestamp) + 1 AS INTEGER) AS day_of_week
+    FROM priced
+)"""

@@ -26,3 +26,21 @@ def rate_card(price_list: DataFrame) -> DataFrame:
 def rate_card_lookup(card: DataFrame, organization_name: str) -> DataFrame:
     """Rate rows of one organization name, compared exactly (case and white space count)."""
     return card.filter(F.col("organization_name") == F.lit(organization_name))
+
+
+# Reference SQL (DuckDB) of the published rate card, as a CTE fragment over the raw view ``price_list``.
+RATE_CARD_SQL = """
+rate_card AS (
+    SELECT organization_code, organization_name, country, product, unit_cost, conversation_cost, currency,
+           pricing_unit, bill_good_calls, bill_short_calls, bill_completed
+    FROM (SELECT *, count(*) OVER (PARTITION BY organization_code, country, product) AS key_rows FROM price_list)
+    WHERE key_rows = 1
+)"""
+
+RATE_CARD_LOAD_SQL = "WITH" + RATE_CARD_SQL + "\nSELECT * FROM rate_card"
+
+# The default organization of the lookup is the name with the most published rows (ties by name).
+RATE_CARD_LOOKUP_SQL = "WITH" + RATE_CARD_SQL + """,
+chosen AS (SELECT organization_name FROM rate_card GROUP BY organization_name
+           ORDER BY count(*) DESC, organization_name LIMIT 1)
+SELECT * FROM rate_card WHERE organization_name = (SELECT organization_name FROM chosen)"""

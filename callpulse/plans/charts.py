@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from callpulse.functions.calendar import weekday_abbreviation_es, weekday_name_es
 from callpulse.functions.calls import COMPLETED_FAMILY, count_if
 from callpulse.functions.clock import Clock, minute_of_day
+from callpulse.operators.calls import CALLS_SQL
+from callpulse.operators.daily import CLOCK_SQL
 
 
 def heatmap(calls: DataFrame, as_of, organization_name: str | None = None, start=None, end=None,
@@ -79,3 +81,60 @@ def hourly_base(calls: DataFrame, as_of, days: int = 7) -> DataFrame:
     return (scoped.groupBy(F.col("created_hour").alias("eval_hour"), "organization_name", "country")
                   .agg(*_class_counts())
                   .orderBy(F.col("eval_hour").desc(), "organization_name", "country"))
+
+
+# Reference SQL (DuckDB) of the heatmaps and base summaries at the default evaluation instant; the
+# default organization of the single-organization heatmaps is the name with the most call records.
+def _calls_with_clock() -> str:
+    return "WITH" + ",".join([CALLS_SQL, CLOCK_SQL])
+
+
+def _heatmap_sql(organization_filter: bool, completed_only: bool) -> str:
+    where = ["true"]
+    if organization_filter:
+        where.append("organization_name = (SELECT organization_name FROM call_records GROUP BY organization_name "
+                     "ORDER BY count(*) DESC, organization_name LIMIT 1)")
+    if completed_only:
+        where.append("call_classification IN ('good_calls', 'short_calls', 'completed')")
+    return _calls_with_clock() + f"""
+SELECT created_date, organization_name, country, hour_of_day, CAST(count(*) AS BIGINT) AS total_calls,
+       CASE WHEN created_date = clock.d AND hour_of_day = hour(clock.as_of) THEN 'CURRENT_HOUR'
+            WHEN created_date = clock.d AND hour_of_day < hour(clock.as_of) THEN 'TODAY_COMPLETED'
+            WHEN created_date = clock.d AND hour_of_day > hour(clock.as_of) THEN 'TODAY_PENDING'
+            ELSE 'PAST_DAY' END AS block_status,
+       ['Dom', 'Lun', 'Mar', 'Mié', 'Jue', 'Vie', 'Sáb'][dayofweek(created_date) + 1] || ' '
+           || strftime(created_date, '%Y-%m-%d') || ' - ' || lpad(CAST(hour_of_day AS VARCHAR), 2, '0') || ':00'
+           AS block_label,
+       ['Domingo', 'Lunes', 'Martes', 'Miércoles', 'Jueves', 'Viernes', 'Sábado'][dayofweek(created_date) + 1]
+           || ' ' || day(created_date) || '/' || month(created_date) AS day_label
+FROM calls, clock WHERE {' AND '.join(where)}
+GROUP BY created_date, organization_name, country, hour_of_day, clock.d, clock.as_of"""
+
+
+HOURLY_HEATMAP_SQL = _heatmap_sql(True, False)
+COMPLETED_HEATMAP_SQL = _heatmap_sql(True, True)
+ALL_ORGS_HEATMAP_SQL = _heatmap_sql(False, False)
+
+_CLASS_COUNTS_SQL = """CAST(count(*) AS BIGINT) AS {p}total_calls,
+       CAST(count(*) FILTER (WHERE call_classification IN ('good_calls', 'short_calls', 'completed')) AS BIGINT)
+           AS {p}completed_calls,
+       CAST(count(*) FILTER (WHERE call_classification = 'good_calls') AS BIGINT) AS {p}good_calls,
+       CAST(count(*) FILTER (WHERE call_classification = 'short_calls') AS BIGINT) AS {p}short_calls,
+       CAST(count(*) FILTER (WHERE call_classification = 'failed') AS BIGINT) AS {p}failed_calls,
+       CAST(count(*) FILTER (WHERE call_classification = 'voicemail') AS BIGINT) AS {p}voicemail_calls"""
+
+CURRENT_BASE_SQL = _calls_with_clock() + f"""
+SELECT clock.as_of AS evaluated_at, organization_name, country, {_CLASS_COUNTS_SQL.format(p='current_')}
+FROM calls, clock
+WHERE created_date = clock.d AND hour(created_at) * 60 + minute(created_at) <= clock.cut
+GROUP BY clock.as_of, organization_name, country"""
+
+HOURLY_BASE_SQL = _calls_with_clock() + f"""
+SELECT created_hour AS eval_hour, organization_name, country, {_CLASS_COUNTS_SQL.format(p='')}
+FROM calls, clock
+WHERE created_date >= clock.d - 7 AND created_hour < clock.hour0
+GROUP BY created_hour, organization_name, country"""
+
+STREAM_HOURLY_METRICS_SQL = "WITH" + CALLS_SQL + f"""
+SELECT organization_code, organization_name, country, created_hour, {_CLASS_COUNTS_SQL.format(p='')}
+FROM calls GROUP BY organization_code, organization_name, country, created_hour"""

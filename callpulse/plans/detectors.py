@@ -225,3 +225,153 @@ def _consensus_message(policy: Policy) -> Column:
     warning = text("ADVERTENCIA: ", who, " - ", kind, " fuera de rango en las tres comparaciones. ", detail,
                    " Monitorear de cerca.")
     return F.when(F.col("main_severity") == CRITICAL, critical).otherwise(warning)
+
+
+# Reference SQL (DuckDB) of the live summaries and the detector terms at the default evaluation instant,
+# generated from the same policies; used by the tests.
+def _value_sql(metric: str, prefix: str = "") -> str:
+    p = prefix
+    return {
+        "volume": f"CAST({p}total_calls AS DOUBLE)",
+        "completion": f"round({p}completed_calls / NULLIF({p}total_calls, 0), 4)",
+        "quality": f"round({p}good_calls / NULLIF({p}completed_calls, 0), 4)",
+        "short_call": f"round({p}short_calls / NULLIF({p}completed_calls, 0), 4)",
+        "duration": f"round({p}duration_sum / NULLIF({p}duration_calls, 0), 2)",
+    }[metric]
+
+
+def terms_sql(metric: str) -> str:
+    """CTE fragments ending in ``terms``: one row per organization code, name and country of today."""
+    policy = POLICIES[metric]
+    hist_min = "true" if policy.history_min is None else f"{policy.history_min[0]} >= {policy.history_min[1]}"
+    min_col = policy.today_min[0] if policy.today_min else "total_calls"
+    ok = (lambda c: "true") if policy.today_min is None else (lambda c: f"coalesce({c} >= {policy.today_min[1]}, false)")
+    r, a = policy.sd_round, policy.avg_round
+    return f""",
+per_code AS (
+    SELECT organization_code, country, created_date, sum(total_calls) AS total_calls,
+           sum(completed_calls) AS completed_calls, sum(good_calls) AS good_calls, sum(short_calls) AS short_calls,
+           sum(duration_calls) AS duration_calls, sum(duration_sum) AS duration_sum
+    FROM daily GROUP BY ALL
+),
+vals AS (SELECT *, {_value_sql(metric)} AS v, {hist_min} AS passes FROM per_code),
+stats AS (
+    SELECT organization_code, country,
+           max(v) FILTER (WHERE created_date = clock.d - 1) AS y,
+           max({min_col}) FILTER (WHERE created_date = clock.d - 1) AS y_min,
+           max(good_calls) FILTER (WHERE created_date = clock.d - 1) AS y_good,
+           max(short_calls) FILTER (WHERE created_date = clock.d - 1) AS y_short,
+           max(v) FILTER (WHERE created_date = clock.d - 7) AS w,
+           max({min_col}) FILTER (WHERE created_date = clock.d - 7) AS w_min,
+           max(good_calls) FILTER (WHERE created_date = clock.d - 7) AS w_good,
+           max(short_calls) FILTER (WHERE created_date = clock.d - 7) AS w_short,
+           count(v) FILTER (WHERE created_date BETWEEN clock.d - 30 AND clock.d - 1 AND passes) AS n_all,
+           round(stddev_pop(v) FILTER (WHERE created_date BETWEEN clock.d - 30 AND clock.d - 1 AND passes), {r}) AS sd_all,
+           count(v) FILTER (WHERE created_date BETWEEN clock.d - 30 AND clock.d - 1 AND passes
+                              AND dayofweek(created_date) = dayofweek(clock.d)) AS n_wd,
+           round(avg(v) FILTER (WHERE created_date BETWEEN clock.d - 30 AND clock.d - 1 AND passes
+                                  AND dayofweek(created_date) = dayofweek(clock.d)), {a}) AS avg_wd,
+           round(stddev_pop(v) FILTER (WHERE created_date BETWEEN clock.d - 30 AND clock.d - 1 AND passes
+                                         AND dayofweek(created_date) = dayofweek(clock.d)), {r}) AS sd_wd
+    FROM vals, clock GROUP BY organization_code, country
+),
+today AS (
+    SELECT daily.organization_code, daily.organization_name, daily.country, clock.as_of AS evaluated_at,
+           {_value_sql(metric, 'daily.')} AS t, daily.{min_col} AS t_min, daily.good_calls AS t_good,
+           daily.short_calls AS t_short
+    FROM daily, clock WHERE daily.created_date = clock.d
+),
+zs AS (
+    SELECT today.*, stats.* EXCLUDE (organization_code, country),
+           CASE WHEN sd_all <> 0 THEN round((t - y) / sd_all, 2) END AS z_dod,
+           CASE WHEN sd_wd <> 0 THEN round((t - w) / sd_wd, 2) END AS z_wow,
+           CASE WHEN sd_wd <> 0 THEN round((t - avg_wd) / sd_wd, 2) END AS z_30d,
+           {ok('t_min')} AS today_ok, {ok('y_min')} AS y_ok, {ok('w_min')} AS w_ok
+    FROM today LEFT JOIN stats USING (organization_code, country)
+)"""
+
+
+def _rated_sql(z: str, direction: str) -> str:
+    if direction == "down":
+        crit, warn = f"{z} < -2.5", f"{z} < -2.0"
+    elif direction == "up":
+        crit, warn = f"{z} > 2.5", f"{z} > 2.0"
+    else:
+        crit, warn = f"abs({z}) > 2.5", f"abs({z}) > 2.0"
+    return f"CASE WHEN {crit} THEN 'CRITICAL' WHEN {warn} THEN 'WARNING' ELSE 'FINE' END"
+
+
+def _severities_sql(metric: str, baseline_min_for: tuple[str, ...]) -> str:
+    policy = POLICIES[metric]
+    parts = []
+    for comp, (base, z, n, n_min, base_ok) in COMPARISONS.items():
+        guard = f"NOT today_ok OR {base} IS NULL OR {z} IS NULL OR coalesce({n}, 0) < {n_min}"
+        if comp in baseline_min_for and base_ok is not None:
+            guard += f" OR NOT {base_ok}"
+        parts.append(f"CASE WHEN {guard} THEN 'INSUFFICIENT_DATA' ELSE {_rated_sql(z, policy.direction)} END "
+                     f"AS severity_{comp}")
+    return ",\n       ".join(parts)
+
+
+_CONSENSUS_SQL = """CASE WHEN severity_dod = 'CRITICAL' AND severity_wow = 'CRITICAL' AND severity_30d = 'CRITICAL'
+                 THEN 'CRITICAL'
+            WHEN severity_dod IN ('CRITICAL', 'WARNING') AND severity_wow IN ('CRITICAL', 'WARNING')
+                 AND severity_30d IN ('CRITICAL', 'WARNING') THEN 'WARNING'
+            ELSE 'FINE' END"""
+
+
+def _daily_prefix() -> str:
+    from callpulse.operators.calls import CALLS_SQL
+    from callpulse.operators.daily import CLOCK_SQL, DAILY_SQL
+    return "WITH" + ",".join([CALLS_SQL, CLOCK_SQL, DAILY_SQL])
+
+
+def current_summary_sql(metric: str) -> str:
+    cols = ["evaluated_at", "organization_code", "organization_name", "country", "t AS current_value"]
+    for comp, base in BASELINE_TERM.items():
+        z = COMPARISONS[comp][1]
+        if metric == "volume":
+            change = f"t - coalesce({base}, 0)"
+        elif metric == "duration":
+            change = f"round(t - coalesce({base}, 0), 2)"
+        else:
+            change = f"round((t - coalesce({base}, 0)) * 100, 2)"
+        cols += [f"{base} AS baseline_{comp}", f"{change} AS change_{comp}", f"{z} AS z_score_{comp}",
+                 f"severity_{comp}"]
+    if metric == "volume":
+        cols += [f"CASE WHEN {b} <> 0 THEN round((t - {b}) * 100 / {b}, 1) END AS pct_change_{c}"
+                 for c, b in BASELINE_TERM.items()]
+    if metric == "quality":
+        cols += ["t_good AS good_calls_today", "y_good AS good_calls_dod", "w_good AS good_calls_wow"]
+    if metric == "short_call":
+        cols += ["t_short AS short_calls_today", "y_short AS short_calls_dod", "w_short AS short_calls_wow"]
+    if metric == "duration":
+        cols.append("CASE WHEN coalesce(z_dod, 0) + coalesce(z_wow, 0) + coalesce(z_30d, 0) > 0 THEN 'TOO_LONG' "
+                    "WHEN coalesce(z_dod, 0) + coalesce(z_wow, 0) + coalesce(z_30d, 0) < 0 THEN 'TOO_SHORT' "
+                    "ELSE 'NORMAL' END AS anomaly_type")
+    cols.append("main_severity")
+    return _daily_prefix() + terms_sql(metric) + f""",
+rated AS (SELECT *, {_severities_sql(metric, ('dod',))} FROM zs),
+judged AS (SELECT *, {_CONSENSUS_SQL} AS main_severity FROM rated)
+SELECT {', '.join(cols)} FROM judged"""
+
+
+def detector_terms_sql() -> str:
+    parts = []
+    for metric in POLICIES:
+        parts.append("(" + _daily_prefix() + terms_sql(metric) + f""",
+rated AS (SELECT *, {_severities_sql(metric, ('dod', 'wow'))} FROM zs),
+judged AS (SELECT *, {_CONSENSUS_SQL} AS main_severity FROM rated)
+SELECT organization_code, organization_name, country, '{metric}' AS metric, CAST(t AS DOUBLE) AS t,
+       CAST(y AS DOUBLE) AS y, CAST(w AS DOUBLE) AS w, CAST(avg_wd AS DOUBLE) AS avg_wd, sd_all, sd_wd,
+       CAST(n_all AS BIGINT) AS n_all, CAST(n_wd AS BIGINT) AS n_wd, z_dod, z_wow, z_30d, main_severity
+FROM judged)""")
+    return "\nUNION ALL\n".join(parts)
+
+
+CURRENT_VOLUME_SQL = current_summary_sql("volume")
+CURRENT_COMPLETION_SQL = current_summary_sql("completion")
+CURRENT_QUALITY_SQL = current_summary_sql("quality")
+CURRENT_SHORT_CALL_SQL = current_summary_sql("short_call")
+CURRENT_DURATION_SQL = current_summary_sql("duration")
+DETECTOR_TERMS_SQL = detector_terms_sql()

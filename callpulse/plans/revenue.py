@@ -17,8 +17,11 @@ from callpulse.functions.calendar import day_of_quarter
 from callpulse.functions.calls import count_if
 from callpulse.functions.clock import as_date
 from callpulse.functions.filters import Filters, apply_filters
+from callpulse.operators.calls import CALLS_SQL
 from callpulse.operators.joins import bounded_broadcast
-from callpulse.operators.rate_card import RATE_KEY
+from callpulse.operators.mart import MART_SQL
+from callpulse.operators.messages import MESSAGES_SQL
+from callpulse.operators.rate_card import RATE_CARD_SQL, RATE_KEY
 
 
 def _month_start(d: dt.date) -> dt.date:
@@ -287,3 +290,144 @@ def unpriced_traffic(mart: DataFrame, card: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).cast("bigint").alias("comunicaciones"),
                      _sum_double("units").alias("units"))
                 .orderBy(F.col("comunicaciones").desc()))
+
+
+# Reference SQL (DuckDB) of the reports over the raw views call_records, wa_conversations and price_list,
+# at the default evaluation date (the date of the newest communication); used by the tests.
+def _with_mart() -> str:
+    return "WITH" + ",".join([CALLS_SQL, MESSAGES_SQL, RATE_CARD_SQL, MART_SQL])
+
+
+REVENUE_DATES_SQL = """,
+rp AS (
+    SELECT d, CAST(date_trunc('month', d) AS DATE) AS m0,
+           CAST(date_trunc('month', d) - INTERVAL 1 MONTH AS DATE) AS pm0,
+           CAST(date_trunc('month', d) - INTERVAL 12 MONTH AS DATE) AS ly0,
+           CAST(date_trunc('quarter', d) AS DATE) AS q0,
+           CAST(date_trunc('quarter', d) - INTERVAL 3 MONTH AS DATE) AS pq0
+    FROM (SELECT CAST(max(t) AS DATE) AS d
+          FROM (SELECT max(created_at AT TIME ZONE 'UTC') AS t FROM call_records
+                UNION ALL SELECT max(created_at AT TIME ZONE 'UTC') FROM wa_conversations))
+),
+cur AS (SELECT mart.* FROM mart, rp WHERE revenue_date BETWEEN rp.m0 AND rp.d)"""
+
+_BASE = _with_mart() + REVENUE_DATES_SQL
+
+MTD_REVENUE_SQL = _BASE + "\nSELECT CAST(sum(revenue) AS DOUBLE) AS revenue_mtd FROM cur"
+MTD_COMMUNICATIONS_SQL = _BASE + "\nSELECT CAST(count(*) AS BIGINT) AS comunicaciones_mtd FROM cur"
+BILLABLE_RATE_SQL = _BASE + """
+SELECT CASE WHEN count(*) > 0 THEN round(count(*) FILTER (WHERE is_billable) * 100.0 / count(*), 1) END
+       AS tasa_facturable_pct FROM cur"""
+
+_GROWTH_TERMS = """
+terms AS (
+    SELECT coalesce(CAST(sum(revenue) FILTER (WHERE revenue_date BETWEEN rp.m0 AND rp.d) AS DOUBLE), 0) AS a_month,
+           CAST(sum(revenue) FILTER (WHERE revenue_month = rp.ly0) AS DOUBLE) AS b_yoy,
+           CAST(sum(revenue) FILTER (WHERE revenue_month = rp.pm0 AND day_of_month <= day(rp.d)) AS DOUBLE) AS b_mom,
+           coalesce(CAST(sum(revenue) FILTER (WHERE revenue_date BETWEEN rp.q0 AND rp.d) AS DOUBLE), 0) AS a_qoq,
+           CAST(sum(revenue) FILTER (WHERE revenue_quarter = rp.pq0
+                                       AND revenue_date - rp.pq0 <= rp.d - rp.q0) AS DOUBLE) AS b_qoq
+    FROM mart, rp GROUP BY ALL
+)"""
+
+
+def _pct(a: str, b: str) -> str:
+    return f"CASE WHEN {b} IS NOT NULL AND {b} <> 0 THEN round(({a} - {b}) * 100 / {b}, 1) END"
+
+
+YOY_RATE_SQL = _BASE + "," + _GROWTH_TERMS + f"\nSELECT {_pct('a_month', 'b_yoy')} AS yoy_pct FROM terms"
+MOM_RATE_SQL = _BASE + "," + _GROWTH_TERMS + f"\nSELECT {_pct('a_month', 'b_mom')} AS mom_pct FROM terms"
+QOQ_RATE_SQL = _BASE + "," + _GROWTH_TERMS + f"\nSELECT {_pct('a_qoq', 'b_qoq')} AS qoq_pct FROM terms"
+REVENUE_KPI_BOARD_SQL = _BASE + "," + _GROWTH_TERMS + f"""
+SELECT (SELECT CAST(sum(revenue) AS DOUBLE) FROM cur) AS revenue_mtd,
+       (SELECT CAST(count(*) AS BIGINT) FROM cur) AS comunicaciones_mtd,
+       (SELECT CASE WHEN count(*) > 0 THEN round(count(*) FILTER (WHERE is_billable) * 100.0 / count(*), 1) END
+        FROM cur) AS tasa_facturable_pct,
+       {_pct('a_month', 'b_yoy')} AS yoy_pct, {_pct('a_month', 'b_mom')} AS mom_pct,
+       {_pct('a_qoq', 'b_qoq')} AS qoq_pct
+FROM terms"""
+
+MOM_TREND_SQL = _BASE + """
+SELECT day_of_month,
+       coalesce(CAST(sum(revenue) FILTER (WHERE revenue_date BETWEEN rp.m0 AND rp.d) AS DOUBLE), 0) AS revenue_mes_actual,
+       coalesce(CAST(sum(revenue) FILTER (WHERE revenue_month = rp.pm0) AS DOUBLE), 0) AS revenue_mes_anterior
+FROM mart, rp
+WHERE revenue_date BETWEEN rp.m0 AND rp.d OR (revenue_month = rp.pm0 AND day_of_month <= day(rp.d))
+GROUP BY day_of_month"""
+
+QOQ_TREND_SQL = _BASE + """
+SELECT CAST(revenue_date - revenue_quarter + 1 AS INTEGER) AS day_of_quarter,
+       coalesce(CAST(sum(revenue) FILTER (WHERE revenue_quarter = rp.q0) AS DOUBLE), 0) AS revenue_q_actual,
+       coalesce(CAST(sum(revenue) FILTER (WHERE revenue_quarter = rp.pq0) AS DOUBLE), 0) AS revenue_q_anterior
+FROM mart, rp
+WHERE (revenue_date BETWEEN rp.q0 AND rp.d)
+   OR (revenue_quarter = rp.pq0 AND revenue_date - revenue_quarter <= rp.d - rp.q0)
+GROUP BY 1"""
+
+REVENUE_BY_ORG_SQL = _BASE + """
+SELECT organization_name, country, CAST(sum(revenue) AS DOUBLE) AS revenue,
+       CAST(count(*) AS BIGINT) AS comunicaciones, CAST(count(*) FILTER (WHERE is_billable) AS BIGINT) AS billables,
+       round(count(*) FILTER (WHERE is_billable) * 100.0 / count(*), 1) AS tasa_facturable_pct
+FROM cur GROUP BY organization_name, country"""
+
+CALLS_BY_CLASSIFICATION_SQL = _BASE + """
+SELECT call_classification, CAST(count(*) AS BIGINT) AS cantidad, CAST(sum(revenue) AS DOUBLE) AS revenue
+FROM cur WHERE product = 'PHONE_CALL' GROUP BY call_classification"""
+
+REVENUE_BY_PRODUCT_SQL = _BASE + """
+SELECT product, CAST(sum(revenue) AS DOUBLE) AS revenue, CAST(count(*) AS BIGINT) AS comunicaciones
+FROM cur GROUP BY product"""
+
+MONTHLY_PRODUCT_SUMMARY_SQL = _with_mart() + """
+SELECT revenue_month, strftime(revenue_month, '%Y-%m') AS mes, organization_name, country,
+       coalesce(CAST(sum(units) FILTER (WHERE product = 'PHONE_CALL') AS DOUBLE), 0) AS minutos_billables,
+       coalesce(CAST(sum(units) FILTER (WHERE product = 'WHATSAPP_MESSAGE') AS DOUBLE), 0) AS mensajes_billables,
+       CAST(count(*) FILTER (WHERE product = 'PHONE_CALL') AS BIGINT) AS total_llamadas,
+       CAST(count(*) FILTER (WHERE product = 'WHATSAPP_MESSAGE') AS BIGINT) AS total_whatsapp,
+       CAST(sum(revenue) AS DOUBLE) AS revenue_total,
+       coalesce(CAST(sum(revenue) FILTER (WHERE product = 'PHONE_CALL') AS DOUBLE), 0) AS revenue_llamadas,
+       coalesce(CAST(sum(revenue) FILTER (WHERE product = 'WHATSAPP_MESSAGE') AS DOUBLE), 0) AS revenue_whatsapp
+FROM mart WHERE is_billable GROUP BY revenue_month, organization_name, country"""
+
+TOTAL_REVENUE_SQL = _with_mart() + "\nSELECT CAST(sum(revenue) AS DOUBLE) AS revenue FROM mart"
+DAILY_REVENUE_SQL = _with_mart() + """
+SELECT revenue_date, CAST(sum(revenue) AS DOUBLE) AS revenue, CAST(count(*) AS BIGINT) AS comunicaciones
+FROM mart GROUP BY revenue_date"""
+
+
+def _period_sql(period: str, pct: str) -> str:
+    return _with_mart() + f""",
+per AS (SELECT {period}, CAST(sum(revenue) AS DOUBLE) AS revenue FROM mart GROUP BY {period}),
+lagged AS (SELECT {period}, revenue, lag(revenue) OVER (ORDER BY {period}) AS revenue_anterior FROM per)
+SELECT {period}, revenue, revenue_anterior, {_pct('revenue', 'revenue_anterior')} AS {pct} FROM lagged"""
+
+
+MONTHLY_REVENUE_SQL = _period_sql("revenue_month", "mom_pct")
+QUARTERLY_REVENUE_SQL = _period_sql("revenue_quarter", "qoq_pct")
+WEEKLY_REVENUE_SQL = _period_sql("revenue_week", "wow_pct")
+
+MART_HEALTH_SQL = _BASE + """
+SELECT organization_name, CAST(count(*) AS BIGINT) AS registros, CAST(sum(revenue) AS DOUBLE) AS revenue,
+       CAST(count(*) FILTER (WHERE is_billable) AS BIGINT) AS billables
+FROM mart, rp WHERE revenue_date >= rp.m0 GROUP BY organization_name"""
+
+# The default organization is the name with the most call records (ties by name).
+CLASSIFICATION_DISTRIBUTION_SQL = _with_mart() + """,
+chosen AS (SELECT organization_name FROM call_records GROUP BY organization_name
+           ORDER BY count(*) DESC, organization_name LIMIT 1)
+SELECT call_classification, CAST(count(*) AS BIGINT) AS cantidad,
+       CAST(count(*) FILTER (WHERE is_billable) AS BIGINT) AS billables
+FROM mart WHERE product = 'PHONE_CALL' AND organization_name = (SELECT organization_name FROM chosen)
+GROUP BY call_classification"""
+
+MART_FRESHNESS_SQL = _with_mart() + "\nSELECT max(revenue_timestamp) AS ultima_actualizacion FROM mart"
+
+UNPRICED_TRAFFIC_SQL = _with_mart() + """
+SELECT organization_code, organization_name, country, product, CAST(count(*) AS BIGINT) AS comunicaciones,
+       CAST(sum(units) AS DOUBLE) AS units
+FROM mart m
+WHERE NOT EXISTS (SELECT 1 FROM rate_card r WHERE r.organization_code = m.organization_code
+                  AND r.country = m.country AND r.product = m.product)
+GROUP BY organization_code, organization_name, country, product"""
+
+REVENUE_MART_SQL = _with_mart() + "\nSELECT * FROM mart"
