@@ -102,14 +102,16 @@ def _out(spark: SparkSession, out_dir: str | None, data_dir: str | None = None)
 def calls_detail_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the call detail table (latest record per call, classified) partitioned by created_date."""
     path = f"{_out(spark, out_dir, data_dir)}/calls_detail"
-    write_partitioned(calls_ops.calls_detail(call_records(spark, data_dir)), path, "created_date")
+    write_partitioned(calls_ops.calls_detail(call_records(spark, data_dir)), path, "created_date",
+                      cluster_by="conversation_id")
     return read_table(spark, path, schemas.CALLS_DETAIL)
 
 
 def messages_detail_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the message detail table (one row per communication) partitioned by created_date."""
     path = f"{_out(spark, out_dir, data_dir)}/messages_detail"
-    write_partitioned(messages_detail(wa_conversations(spark, data_dir)), path, "created_date")
+    write_partitioned(messages_detail(wa_conversations(spark, data_dir)), path, "created_date",
+                      cluster_by="communication_id")
     return read_table(spark, path, schemas.MESSAGES_DETAIL)
 
 
@@ -131,7 +133,8 @@ def revenue_mart_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     detail_calls = calls_ops.from_detail(read_table(spark, f"{base}/calls_detail", schemas.CALLS_DETAIL))
     detail_messages = read_table(spark, f"{base}/messages_detail", schemas.MESSAGES_DETAIL)
     path = f"{base}/revenue_mart"
-    write_partitioned(build_mart(detail_calls, detail_messages, card), path, "revenue_month")
+    write_partitioned(build_mart(detail_calls, detail_messages, card), path, "revenue_month",
+                      cluster_by="communication_unique_id")
     return read_table(spark, path, schemas.REVENUE_MART)
 
 

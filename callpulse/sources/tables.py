@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_col: str, cluster_by: str | None = None,
+                      mode: str = "overwrite") -> None:
     """Write ``df`` partitioned by ``partition_col``; a rerun replaces the table instead of appending.
 
-    Rows are sorted by the partition column inside each task so every task keeps one open file at a
-    time and writes one file per partition value it holds; no extra shuffle is added.
+    With ``cluster_by`` the rows are first range-partitioned on (partition_col, cluster_by): Spark
+    samples the keys and cuts contiguous, equally sized ranges, so each task writes one or two
+    partition values (few, large files) and a busy day is split over several tasks instead of one.
+    Without it, each task writes one file per partition value it holds (no extra shuffle).
     """
+    if cluster_by is not None:
+        df = df.repartitionByRange(partition_col, cluster_by)
     (df.sortWithinPartitions(partition_col)
        .write.mode(mode)
        .partitionBy(partition_col)

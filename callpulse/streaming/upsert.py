@@ -97,7 +97,7 @@ def upsert(spark: SparkSession, new_rows: DataFrame, path: str, key: list[str],
     ready = staged(spark, staging_path, schema, partition_cols)
     if ready is None:
         content, touched = merged_content(spark, new_rows, path, key, version, partition_cols, schema)
-        stage(content, touched, staging_path, partition_cols)
+        stage(content.repartitionByRange(*partition_cols, *key), touched, staging_path, partition_cols)
         ready = staged(spark, staging_path, schema, partition_cols)
     content, touched = ready
     apply(content, touched, path, partition_cols)
