@@ -8,7 +8,7 @@ from callpulse.operators.calls import CALLS_DETAIL_SQL
 from callpulse.operators.daily import DAILY_TO_MINUTE_METRICS_SQL
 from callpulse.operators.messages import MESSAGES_DETAIL_SQL
 from callpulse.operators.rate_card import RATE_CARD_LOAD_SQL, RATE_CARD_LOOKUP_SQL
-from callpulse.plans import charts, detectors, revenue
+from callpulse.plans import charts, detectors, hourly, revenue
 
 
 def oracle_queries() -> dict[str, str]:
@@ -55,4 +55,9 @@ def oracle_queries() -> dict[str, str]:
         "current_quality": detectors.CURRENT_QUALITY_SQL,
         "current_short_call": detectors.CURRENT_SHORT_CALL_SQL,
         "current_duration": detectors.CURRENT_DURATION_SQL,
+        "hourly_volume": hourly.HOURLY_VOLUME_SQL,
+        "hourly_completion": hourly.HOURLY_COMPLETION_SQL,
+        "hourly_quality": hourly.HOURLY_QUALITY_SQL,
+        "hourly_short_call": hourly.HOURLY_SHORT_CALL_SQL,
+        "hourly_duration": hourly.HOURLY_DURATION_SQL,
     }

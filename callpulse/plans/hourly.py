@@ -103,3 +103,81 @@ def hourly_check(calls: DataFrame, as_of, metric: str, lookback_days: int = 14)
                  (F.col("v") - F.coalesce(b, F.lit(0.0))).cast("double").alias(f"change_{comp}"),
                  z.cast("double").alias(f"z_score_{comp}"), sev.alias(f"severity_{comp}")]
     return display.select(*cols).orderBy(F.col("eval_hour").desc(), "organization_name", "country")
+
+
+# Reference SQL (DuckDB) of the hourly checks at the default evaluation instant and lookback 14 days.
+_HOURLY_VALUE_SQL = {
+    "volume": ("CAST(total_calls AS DOUBLE)", "true"),
+    "completion": ("round(completed_calls / total_calls, 4)", "total_calls >= 5"),
+    "quality": ("round(good_calls / completed_calls, 4)", "completed_calls >= 5"),
+    "short_call": ("round(short_calls / completed_calls, 4)", "completed_calls >= 5"),
+    "duration": ("round(duration_sum / duration_calls, 2)", "duration_calls >= 5"),
+}
+
+
+def _hourly_rated_sql(x: str, direction: str) -> str:
+    if direction == "down":
+        return f"CASE WHEN {x} < -2.5 THEN 'CRITICAL' WHEN {x} < -2.0 THEN 'WARNING' ELSE 'FINE' END"
+    if direction == "up":
+        return f"CASE WHEN {x} > 2.5 THEN 'CRITICAL' WHEN {x} > 2.0 THEN 'WARNING' ELSE 'FINE' END"
+    return f"CASE WHEN abs({x}) > 2.5 THEN 'CRITICAL' WHEN abs({x}) > 2.0 THEN 'WARNING' ELSE 'FINE' END"
+
+
+def hourly_check_sql(metric: str, lookback_days: int = 14) -> str:
+    from callpulse.operators.calls import CALLS_SQL
+    from callpulse.operators.daily import CLOCK_SQL
+    value, minimum = _HOURLY_VALUE_SQL[metric]
+    _, _, avg_round, direction, rounded = HOURLY_POLICIES[metric]
+    cols = []
+    for comp, base, sd, n, n_min in (("dod", "b_dod", "sd_all", "n_all", DOD_MIN_SAMPLES),
+                                     ("wow", "b_wow", "sd_wd", "n_wd", WEEKDAY_MIN_SAMPLES),
+                                     ("30d", "avg_wd", "sd_wd", "n_wd", WEEKDAY_MIN_SAMPLES)):
+        z = f"CASE WHEN {sd} <> 0 THEN round((v - {base}) / {sd}, 2) END"
+        ratio = z if rounded else f"(v - {base}) / NULLIF({sd}, 0)"
+        cols += [f"{base} AS baseline_{comp}", f"v - coalesce({base}, 0) AS change_{comp}", f"{z} AS z_score_{comp}",
+                 f"CASE WHEN {base} IS NULL OR {n} < {n_min} THEN 'INSUFFICIENT_DATA' "
+                 f"ELSE {_hourly_rated_sql(ratio, direction)} END AS severity_{comp}"]
+    return "WITH" + ",".join([CALLS_SQL, CLOCK_SQL]) + f""",
+hourly AS (
+    SELECT organization_code, country, created_date, hour_of_day, created_hour, count(*) AS total_calls,
+           count(*) FILTER (WHERE call_classification IN ('good_calls', 'short_calls', 'completed')) AS completed_calls,
+           count(*) FILTER (WHERE call_classification = 'good_calls') AS good_calls,
+           count(*) FILTER (WHERE call_classification = 'short_calls') AS short_calls,
+           count(*) FILTER (WHERE call_classification IN ('good_calls', 'short_calls', 'completed')
+                              AND call_duration_seconds IS NOT NULL) AS duration_calls,
+           sum(call_duration_seconds) FILTER (WHERE call_classification IN ('good_calls', 'short_calls', 'completed')
+                                                AND call_duration_seconds IS NOT NULL) AS duration_sum,
+           list(DISTINCT organization_name) AS names
+    FROM calls, clock
+    WHERE created_date >= clock.d - {lookback_days} AND created_hour < clock.hour0
+    GROUP BY organization_code, country, created_date, hour_of_day, created_hour
+),
+vals AS (SELECT *, {value} AS v FROM hourly WHERE {minimum}),
+hist AS (SELECT vals.* FROM vals, clock WHERE created_date < clock.d),
+sa AS (SELECT organization_code, country, hour_of_day, count(v) AS n_all, round(stddev_pop(v), 2) AS sd_all
+       FROM hist GROUP BY ALL),
+sw AS (SELECT organization_code, country, hour_of_day, dayofweek(created_date) AS wd, count(v) AS n_wd,
+              round(avg(v), {avg_round}) AS avg_wd, round(stddev_pop(v), 2) AS sd_wd FROM hist GROUP BY ALL),
+disp AS (SELECT vals.*, unnest(names) AS organization_name FROM vals, clock WHERE created_date >= clock.d - 7),
+joined AS (
+    SELECT disp.*, b1.v AS b_dod, b7.v AS b_wow, sa.n_all, sa.sd_all, sw.n_wd, sw.avg_wd, sw.sd_wd
+    FROM disp
+    LEFT JOIN vals b1 ON b1.organization_code = disp.organization_code AND b1.country = disp.country
+         AND b1.hour_of_day = disp.hour_of_day AND b1.created_date = disp.created_date - 1
+    LEFT JOIN vals b7 ON b7.organization_code = disp.organization_code AND b7.country = disp.country
+         AND b7.hour_of_day = disp.hour_of_day AND b7.created_date = disp.created_date - 7
+    LEFT JOIN sa ON sa.organization_code = disp.organization_code AND sa.country = disp.country
+         AND sa.hour_of_day = disp.hour_of_day
+    LEFT JOIN sw ON sw.organization_code = disp.organization_code AND sw.country = disp.country
+         AND sw.hour_of_day = disp.hour_of_day AND sw.wd = dayofweek(disp.created_date)
+)
+SELECT created_hour AS eval_hour, organization_code, organization_name, country, v AS current_value,
+       {', '.join(cols)}
+FROM joined"""
+
+
+HOURLY_VOLUME_SQL = hourly_check_sql("volume")
+HOURLY_COMPLETION_SQL = hourly_check_sql("completion")
+HOURLY_QUALITY_SQL = hourly_check_sql("quality")
+HOURLY_SHORT_CALL_SQL = hourly_check_sql("short_call")
+HOURLY_DURATION_SQL = hourly_check_sql("duration")
