@@ -116,3 +116,19 @@ def test_grid_equals_single_instant_tables(spark, incident_calls):
 
 def test_policies_cover_five_metrics():
     assert set(POLICIES) == {"volume", "completion", "quality", "short_call", "duration"}
+
+
+def test_feed_written_twice_keeps_one_copy(spark, incident_calls):
+    import tempfile
+
+    from callpulse.plans.alerts import alert_feed_rows, read_feed, write_feed
+    path = tempfile.mkdtemp(prefix="feed-") + "/feed"
+    daily = daily_to_minute(incident_calls, AS_OF)
+    for _ in range(2):
+        write_feed(spark, alert_feed_rows(daily), [AS_OF], path)
+    rows = read_feed(spark, path, [AS_OF]).collect()
+    assert sorted((r["metric"], r["organization_code"], r["main_severity"]) for r in rows) == [
+        ("duration", "org-c", "CRITICAL"), ("volume", "org-a", "CRITICAL")]
+    later = AS_OF + dt.timedelta(minutes=5)
+    write_feed(spark, alert_feed_rows(daily_to_minute(incident_calls, later)), [later], path)
+    assert read_feed(spark, path).count() == 4
