@@ -206,3 +206,111 @@ def duration_sigma(calls: DataFrame, as_of) -> DataFrame:
                        F.col("duration_calls").cast("bigint"), F.col("avg_duration").cast("double"),
                        "dur_mu", "dur_sigma", sev.alias("severity"), direction.alias("anomaly_type"))
                .orderBy("created_hour", "organization_name", "country"))
+
+
+# Reference SQL (DuckDB) at the default evaluation instant; percentiles are exact (linear interpolation).
+def _prefix(*fragments: str) -> str:
+    from callpulse.operators.calls import CALLS_SQL
+    from callpulse.operators.daily import CLOCK_SQL
+    return "WITH" + ",".join([CALLS_SQL, CLOCK_SQL, *fragments])
+
+
+_FAMILY = "call_classification IN ('good_calls', 'short_calls', 'completed')"
+
+BASELINE_STATS_SQL = _prefix() + f""",
+scoped AS (SELECT calls.* FROM calls, clock WHERE created_date BETWEEN clock.d - 30 AND clock.d - 1),
+hour_rates AS (
+    SELECT organization_code, country, hour_of_day, created_date,
+           count(*) FILTER (WHERE {_FAMILY}) AS completed,
+           count(*) FILTER (WHERE call_classification = 'short_calls') AS short
+    FROM scoped GROUP BY ALL HAVING count(*) FILTER (WHERE {_FAMILY}) > 0
+),
+short_stats AS (
+    SELECT organization_code, country, hour_of_day, avg(short / completed) AS short_mu,
+           stddev_pop(short / completed) AS short_sigma, quantile_cont(short / completed, 0.95) AS short_p95
+    FROM hour_rates GROUP BY ALL
+),
+dur_stats AS (
+    SELECT organization_code, country, hour_of_day, avg(call_duration_seconds) AS dur_mu,
+           stddev_pop(call_duration_seconds) AS dur_sigma, quantile_cont(call_duration_seconds, 0.95) AS dur_p95
+    FROM scoped WHERE {_FAMILY} AND call_duration_seconds IS NOT NULL GROUP BY ALL
+)
+SELECT organization_code, country, hour_of_day, short_mu, short_sigma, short_p95,
+       CAST(dur_mu AS DOUBLE) AS dur_mu, dur_sigma, CAST(dur_p95 AS DOUBLE) AS dur_p95
+FROM short_stats FULL OUTER JOIN dur_stats USING (organization_code, country, hour_of_day)"""
+
+HOURLY_QUALITY_RATIO_SQL = _prefix() + f""",
+today AS (
+    SELECT organization_code, organization_name, country, created_hour, hour_of_day,
+           count(*) FILTER (WHERE {_FAMILY}) AS completed, count(*) FILTER (WHERE call_classification = 'good_calls') AS good
+    FROM calls, clock
+    WHERE created_date = clock.d AND created_hour < clock.hour0 AND hour_of_day BETWEEN 6 AND 23
+    GROUP BY ALL HAVING count(*) FILTER (WHERE {_FAMILY}) >= 20
+),
+week_ago AS (
+    SELECT organization_code, country, hour_of_day,
+           count(*) FILTER (WHERE call_classification = 'good_calls') / count(*) FILTER (WHERE {_FAMILY}) AS baseline
+    FROM calls, clock
+    WHERE created_date = clock.d - 7 AND hour_of_day BETWEEN 6 AND 23
+    GROUP BY ALL HAVING count(*) FILTER (WHERE {_FAMILY}) >= 20
+)
+SELECT created_hour, organization_code, organization_name, country, good / completed AS quality, baseline,
+       (good / completed) / baseline AS ratio,
+       CASE WHEN (good / completed) / baseline < 0.70 THEN 'CRITICAL'
+            WHEN (good / completed) / baseline < 0.90 THEN 'WARNING' ELSE 'FINE' END AS severity
+FROM today JOIN week_ago USING (organization_code, country, hour_of_day) WHERE baseline <> 0"""
+
+
+def _daily_fragment() -> str:
+    from callpulse.operators.daily import DAILY_SQL
+    return DAILY_SQL
+
+
+def _dual_severity(a: str, b: str) -> str:
+    return (f"CASE WHEN {a} < 0.70 AND {b} < 0.70 THEN 'CRITICAL' WHEN {a} < 0.90 AND {b} < 0.90 THEN 'WARNING' "
+            f"ELSE 'FINE' END")
+
+
+DAILY_QUALITY_DUAL_SQL = _prefix(_daily_fragment()) + """,
+per_code AS (
+    SELECT organization_code, country, created_date, sum(good_calls) / sum(completed_calls) AS q
+    FROM daily GROUP BY ALL HAVING sum(completed_calls) >= 50
+),
+stats AS (
+    SELECT organization_code, country, max(q) FILTER (WHERE created_date = clock.d - 1) AS q_yday,
+           avg(q) FILTER (WHERE created_date BETWEEN clock.d - 30 AND clock.d - 1) AS q_mean,
+           count(q) FILTER (WHERE created_date BETWEEN clock.d - 30 AND clock.d - 1) AS n_days
+    FROM per_code, clock GROUP BY organization_code, country
+),
+today AS (
+    SELECT organization_code, organization_name, country, good_calls / completed_calls AS quality_today
+    FROM daily, clock WHERE created_date = clock.d AND completed_calls >= 50
+),
+ratios AS (
+    SELECT organization_code, organization_name, country, quality_today,
+           quality_today / NULLIF(q_yday, 0) AS r1,
+           CASE WHEN n_days >= 20 THEN quality_today / NULLIF(q_mean, 0) END AS r2
+    FROM today JOIN stats USING (organization_code, country)
+)
+SELECT organization_code, organization_name, country, quality_today, r1, r2, """ + _dual_severity("r1", "r2") + """ AS severity
+FROM ratios WHERE r1 IS NOT NULL AND r2 IS NOT NULL"""
+
+DAILY_VOLUME_DUAL_SQL = _prefix(_daily_fragment()) + """,
+per_code AS (SELECT organization_code, country, created_date, sum(total_calls) AS v FROM daily GROUP BY ALL),
+stats AS (
+    SELECT organization_code, country, max(v) FILTER (WHERE created_date = clock.d - 7) AS v_week,
+           avg(v) FILTER (WHERE created_date BETWEEN clock.d - 30 AND clock.d - 1
+                            AND dayofweek(created_date) = dayofweek(clock.d)) AS v_mean,
+           count(v) FILTER (WHERE created_date BETWEEN clock.d - 30 AND clock.d - 1
+                              AND dayofweek(created_date) = dayofweek(clock.d)) AS n_wd
+    FROM per_code, clock GROUP BY organization_code, country
+),
+ratios AS (
+    SELECT d.organization_code, d.organization_name, d.country, CAST(d.total_calls AS BIGINT) AS total_today,
+           d.total_calls / NULLIF(s.v_week, 0) AS r1,
+           CASE WHEN s.n_wd >= 3 THEN d.total_calls / NULLIF(s.v_mean, 0) END AS r2
+    FROM daily d JOIN stats s USING (organization_code, country), clock
+    WHERE d.created_date = clock.d AND hour(clock.as_of) >= 13
+)
+SELECT organization_code, organization_name, country, total_today, r1, r2, """ + _dual_severity("r1", "r2") + """ AS severity
+FROM ratios WHERE r1 IS NOT NULL AND r2 IS NOT NULL"""
