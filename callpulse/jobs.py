@@ -26,7 +26,12 @@ from callpulse.operators import calls as calls_ops
 from callpulse.operators.mart import build_mart
 from callpulse.operators.messages import messages_detail
 from callpulse.operators.rate_card import rate_card, rate_card_lookup as lookup_rates, split_rate_card
-from callpulse.plans import revenue
+from callpulse.operators import daily as daily_ops
+from callpulse.operators import detectors as detector_ops
+from callpulse.plans import alerts, boards, charts, hourly, legacy, revenue
+from callpulse.plans import detectors as detector_views
+from callpulse.streaming import jobs as streams
+from callpulse.streaming.refresh import refresh_mart
 from callpulse.session import materialize, use_utc, work_dir
 from callpulse.sources.raw import (read_call_records, read_price_list, read_wa_conversations, stream_path,
                                    table_path)
@@ -256,26 +261,23 @@ def unpriced_traffic(spark, data_dir) -> DataFrame:
 
 def daily_table(spark, data_dir, as_of=None) -> DataFrame:
     """The daily-to-minute table at ``as_of`` (default: snapshot time)."""
-    from callpulse.operators.daily import daily_to_minute
-    return daily_to_minute(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of))
+    return daily_ops.daily_to_minute(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of))
 
 
 def daily_to_minute_metrics(spark, data_dir, as_of=None) -> DataFrame:
-    from callpulse.operators.daily import daily_to_minute_metrics as publish
-    return publish(daily_table(spark, data_dir, as_of))
+    return daily_ops.daily_to_minute_metrics(daily_table(spark, data_dir, as_of))
 
 
 def detector_terms(spark, data_dir, as_of=None, metric: str | None = None) -> DataFrame:
     """Terms of one metric, or of all five when ``metric`` is None."""
-    from callpulse.operators.detectors import METRICS, detector_terms_view
-    metrics = METRICS if metric is None else (metric,)
-    return detector_terms_view(materialize(spark, daily_table(spark, data_dir, as_of)), metrics)
+    metrics = detector_ops.METRICS if metric is None else (metric,)
+    return detector_ops.detector_terms_view(materialize(spark, daily_table(spark, data_dir, as_of)), metrics)
 
 
 def _current(metric):
     def job(spark, data_dir, as_of=None) -> DataFrame:
         from callpulse.plans.detectors import current_summary
-        return current_summary(daily_table(spark, data_dir, as_of), metric)
+        return detector_views.current_summary(daily_table(spark, data_dir, as_of), metric)
     job.__name__ = f"current_{metric}"
     job.__doc__ = f"Live {metric} check per organization and country against the three baselines."
     return job
@@ -291,7 +293,7 @@ current_duration = _current("duration")
 def _single(metric, comparison, name):
     def job(spark, data_dir, as_of=None) -> DataFrame:
         from callpulse.plans.detectors import single_baseline
-        return single_baseline(daily_table(spark, data_dir, as_of), metric, comparison)
+        return detector_views.single_baseline(daily_table(spark, data_dir, as_of), metric, comparison)
     job.__name__ = name
     job.__doc__ = f"Single-baseline {metric} check ({comparison}) with the reason when data are insufficient."
     return job
@@ -317,7 +319,7 @@ duration_vs_weekday_mean = _single("duration", "30d", "duration_vs_weekday_mean"
 def _alert(metric, name):
     def job(spark, data_dir, as_of=None) -> DataFrame:
         from callpulse.plans.detectors import consensus_alert
-        return consensus_alert(daily_table(spark, data_dir, as_of), metric).drop("evaluated_at")
+        return detector_views.consensus_alert(daily_table(spark, data_dir, as_of), metric).drop("evaluated_at")
     job.__name__ = name
     job.__doc__ = f"Consensus {metric} alert: rows only where all three comparisons agree on WARNING or CRITICAL."
     return job
@@ -332,28 +334,25 @@ alert_call_duration_anomaly = _alert("duration", "alert_call_duration_anomaly")
 
 def alert_feed(spark, data_dir, as_of=None, feed_path: str | None = None) -> DataFrame:
     """Consensus alerts of all five metrics at ``as_of``, written idempotently to the feed table."""
-    from callpulse.plans.alerts import alert_feed_rows, read_feed, write_feed
     clock = _clock(spark, data_dir, as_of)
     path = feed_path or f"{_out(spark, None, data_dir)}/alert_feed"
     daily = materialize(spark, daily_table(spark, data_dir, clock))
-    write_feed(spark, alert_feed_rows(daily), [clock.as_of], path)
-    return read_feed(spark, path, [clock.as_of])
+    alerts.write_feed(spark, alerts.alert_feed_rows(daily), [clock.as_of], path)
+    return alerts.read_feed(spark, path, [clock.as_of])
 
 
 def alert_backfill(spark, data_dir, start=None, end=None, step: int = 5, feed_path: str | None = None) -> DataFrame:
     """Replay the feed for every instant start, start+step min, … ≤ end (default: the last day up to
     the snapshot time), in one Spark job, writing each instant's rows to the feed table."""
-    from callpulse.operators.daily import daily_to_minute_grid, evaluation_grid
-    from callpulse.plans.alerts import alert_feed_rows, read_feed, write_feed
     end_clock = _clock(spark, data_dir, end)
     start_at = Clock.of(start).as_of if start is not None else end_clock.as_of - dt.timedelta(days=1)
-    grid = evaluation_grid(spark, start_at, end_clock.as_of, step)
+    grid = daily_ops.evaluation_grid(spark, start_at, end_clock.as_of, step)
     n = int((end_clock.as_of - start_at).total_seconds() // (step * 60))
     instants = [start_at + dt.timedelta(minutes=step * i) for i in range(n + 1)]
-    daily = materialize(spark, daily_to_minute_grid(metric_calls(spark, data_dir), grid))
+    daily = materialize(spark, daily_ops.daily_to_minute_grid(metric_calls(spark, data_dir), grid))
     path = feed_path or f"{_out(spark, None, data_dir)}/alert_feed"
-    write_feed(spark, alert_feed_rows(daily), instants, path)
-    return (read_feed(spark, path, instants)
+    alerts.write_feed(spark, alerts.alert_feed_rows(daily), instants, path)
+    return (alerts.read_feed(spark, path, instants)
             .select("evaluated_at", "metric", "organization_code", "organization_name", "country", "main_severity")
             .orderBy("evaluated_at", "metric", "organization_name", "country"))
 
@@ -361,31 +360,26 @@ def alert_backfill(spark, data_dir, start=None, end=None, step: int = 5, feed_pa
 # ------------------------------------------------------------------------------- charts and bases
 
 def hourly_heatmap(spark, data_dir, as_of=None, organization_name: str | None = None, start=None, end=None):
-    from callpulse.plans.charts import heatmap
     name = organization_name or _largest_organization(spark, data_dir)
-    return heatmap(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of), name, start, end)
+    return charts.heatmap(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of), name, start, end)
 
 
 def completed_heatmap(spark, data_dir, as_of=None, organization_name: str | None = None, start=None, end=None):
-    from callpulse.plans.charts import heatmap
     name = organization_name or _largest_organization(spark, data_dir)
-    return heatmap(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of), name, start, end,
+    return charts.heatmap(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of), name, start, end,
                    completed_only=True)
 
 
 def all_orgs_heatmap(spark, data_dir, as_of=None, start=None, end=None):
-    from callpulse.plans.charts import heatmap
-    return heatmap(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of), None, start, end)
+    return charts.heatmap(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of), None, start, end)
 
 
 def current_base(spark, data_dir, as_of=None):
-    from callpulse.plans.charts import current_base as build
-    return build(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of))
+    return charts.current_base(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of))
 
 
 def hourly_base(spark, data_dir, as_of=None):
-    from callpulse.plans.charts import hourly_base as build
-    return build(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of))
+    return charts.hourly_base(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of))
 
 
 # ------------------------------------------------------------------------------------ hourly checks
@@ -393,7 +387,7 @@ def hourly_base(spark, data_dir, as_of=None):
 def _hourly(metric):
     def job(spark, data_dir, as_of=None, lookback_days: int = 14) -> DataFrame:
         from callpulse.plans.hourly import hourly_check
-        return hourly_check(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of), metric, lookback_days)
+        return hourly.hourly_check(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of), metric, lookback_days)
     job.__name__ = f"hourly_{metric}"
     job.__doc__ = f"Hour-by-hour {metric} check of the last seven days against three baselines."
     return job
@@ -409,33 +403,27 @@ hourly_duration = _hourly("duration")
 # ------------------------------------------------------------------------ earlier-generation alerts
 
 def hourly_quality_ratio(spark, data_dir, as_of=None):
-    from callpulse.plans import legacy
     return legacy.hourly_quality_ratio(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of))
 
 
 def daily_quality_dual(spark, data_dir, as_of=None):
-    from callpulse.plans import legacy
     return legacy.daily_quality_dual(daily_table(spark, data_dir, as_of))
 
 
 def daily_volume_dual(spark, data_dir, as_of=None):
-    from callpulse.plans import legacy
     clock = _clock(spark, data_dir, as_of)
     return legacy.daily_volume_dual(daily_table(spark, data_dir, clock), clock)
 
 
 def baseline_stats(spark, data_dir, as_of=None):
-    from callpulse.plans import legacy
     return legacy.baseline_stats(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of))
 
 
 def short_rate_sigma(spark, data_dir, as_of=None):
-    from callpulse.plans import legacy
     return legacy.short_rate_sigma(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of))
 
 
 def duration_sigma(spark, data_dir, as_of=None):
-    from callpulse.plans import legacy
     return legacy.duration_sigma(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of))
 
 
@@ -443,17 +431,15 @@ def duration_sigma(spark, data_dir, as_of=None):
 
 def org_health_board(spark, data_dir, as_of=None):
     """Current-month revenue and today's five consensus severities per organization name and country."""
-    from callpulse.plans.boards import org_health_board as build
     clock = _clock(spark, data_dir, as_of) if as_of is not None else Clock.of(
         snapshot_time(spark, data_dir, ("call_records", "wa_conversations")))
-    return build(mart(spark, data_dir), materialize(spark, daily_table(spark, data_dir, clock)), clock)
+    return boards.org_health_board(mart(spark, data_dir), materialize(spark, daily_table(spark, data_dir, clock)), clock)
 
 
 # ------------------------------------------------------------------------------ incremental jobs
 
 def revenue_mart_refresh(spark, data_dir, out_dir: str | None = None, up_to=None) -> DataFrame:
     """One refresh run of the stored mart from records ingested since the last committed run."""
-    from callpulse.streaming.refresh import refresh_mart
     base = _out(spark, out_dir, data_dir)
     return refresh_mart(spark, call_records(spark, data_dir), wa_conversations(spark, data_dir),
                         price_list(spark, data_dir), f"{base}/revenue_mart_incremental",
@@ -463,24 +449,22 @@ def revenue_mart_refresh(spark, data_dir, out_dir: str | None = None, up_to=None
 def stream_revenue_mart(spark, data_dir, out_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Run the mart stream over the raw files until it has caught up (``availableNow``) and return
     the mart table it maintains; a later run resumes from the stream checkpoint."""
-    from callpulse.streaming.jobs import read_mart, start_revenue_mart_stream
     base = _out(spark, out_dir, data_dir)
     use_utc(spark)
-    query = start_revenue_mart_stream(spark, stream_path(data_dir, "call_records"),
+    query = streams.start_revenue_mart_stream(spark, stream_path(data_dir, "call_records"),
                                       stream_path(data_dir, "wa_conversations"), rate_card(price_list(spark, data_dir)),
                                       f"{base}/revenue_mart_stream", f"{base}/revenue_mart_stream_checkpoint",
                                       trigger or {"availableNow": True})
     query.awaitTermination()
-    return read_mart(spark, f"{base}/revenue_mart_stream")
+    return streams.read_mart(spark, f"{base}/revenue_mart_stream")
 
 
 def stream_hourly_metrics(spark, data_dir, out_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Run the hourly count stream until caught up and return the counts per organization and hour."""
-    from callpulse.streaming.jobs import read_hourly_counts, start_hourly_metrics_stream
     base = _out(spark, out_dir, data_dir)
     use_utc(spark)
-    query = start_hourly_metrics_stream(spark, stream_path(data_dir, "call_records"), f"{base}/stream_current_calls",
+    query = streams.start_hourly_metrics_stream(spark, stream_path(data_dir, "call_records"), f"{base}/stream_current_calls",
                                         f"{base}/stream_hourly_counts", f"{base}/stream_hourly_checkpoint",
                                         trigger or {"availableNow": True})
     query.awaitTermination()
-    return read_hourly_counts(spark, f"{base}/stream_hourly_counts")
+    return streams.read_hourly_counts(spark, f"{base}/stream_hourly_counts")
