@@ -276,7 +276,6 @@ def detector_terms(spark, data_dir, as_of=None, metric: str | None = None) -> Da
 
 def _current(metric):
     def job(spark, data_dir, as_of=None) -> DataFrame:
-        from callpulse.plans.detectors import current_summary
         return detector_views.current_summary(daily_table(spark, data_dir, as_of), metric)
     job.__name__ = f"current_{metric}"
     job.__doc__ = f"Live {metric} check per organization and country against the three baselines."
@@ -292,7 +291,6 @@ current_duration = _current("duration")
 
 def _single(metric, comparison, name):
     def job(spark, data_dir, as_of=None) -> DataFrame:
-        from callpulse.plans.detectors import single_baseline
         return detector_views.single_baseline(daily_table(spark, data_dir, as_of), metric, comparison)
     job.__name__ = name
     job.__doc__ = f"Single-baseline {metric} check ({comparison}) with the reason when data are insufficient."
@@ -318,7 +316,6 @@ duration_vs_weekday_mean = _single("duration", "30d", "duration_vs_weekday_mean"
 
 def _alert(metric, name):
     def job(spark, data_dir, as_of=None) -> DataFrame:
-        from callpulse.plans.detectors import consensus_alert
         return detector_views.consensus_alert(daily_table(spark, data_dir, as_of), metric).drop("evaluated_at")
     job.__name__ = name
     job.__doc__ = f"Consensus {metric} alert: rows only where all three comparisons agree on WARNING or CRITICAL."
@@ -386,7 +383,6 @@ def hourly_base(spark, data_dir, as_of=None):
 
 def _hourly(metric):
     def job(spark, data_dir, as_of=None, lookback_days: int = 14) -> DataFrame:
-        from callpulse.plans.hourly import hourly_check
         return hourly.hourly_check(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of), metric, lookback_days)
     job.__name__ = f"hourly_{metric}"
     job.__doc__ = f"Hour-by-hour {metric} check of the last seven days against three baselines."

@@ -118,13 +118,20 @@ def daily_to_minute_metrics(daily: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB), as CTE fragments after the calls fragment: the default evaluation instant (the
 # newest call start) and the daily-to-minute table at that instant.
-CLOCK_SQL = """
+def clock_sql(as_of: str | None = None) -> str:
+    """The ``clock`` fragment: the given instant ('YYYY-MM-DD HH:MM:SS'), or the newest call start."""
+    source = ("(SELECT max(created_at AT TIME ZONE 'UTC') AS as_of FROM call_records)" if as_of is None
+              else f"(SELECT TIMESTAMP '{as_of}' AS as_of)")
+    return f"""
 clock AS (
     SELECT as_of, CAST(as_of AS DATE) AS d, hour(as_of) * 60 + minute(as_of) AS cut,
            date_trunc('hour', as_of) AS hour0
-    FROM (SELECT max(created_at AT TIME ZONE 'UTC') AS as_of FROM call_records)
+    FROM {source}
 )"""
 
+
+CLOCK_SQL = clock_sql()
+
 DAILY_SQL = """
 daily AS (
     SELECT organization_code, organization_name, country, created_date,

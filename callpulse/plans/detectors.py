@@ -320,13 +320,13 @@ _CONSENSUS_SQL = """CASE WHEN severity_dod = 'CRITICAL' AND severity_wow = 'CRIT
             ELSE 'FINE' END"""
 
 
-def _daily_prefix() -> str:
+def _daily_prefix(as_of: str | None = None) -> str:
     from callpulse.operators.calls import CALLS_SQL
-    from callpulse.operators.daily import CLOCK_SQL, DAILY_SQL
-    return "WITH" + ",".join([CALLS_SQL, CLOCK_SQL, DAILY_SQL])
+    from callpulse.operators.daily import DAILY_SQL, clock_sql
+    return "WITH" + ",".join([CALLS_SQL, clock_sql(as_of), DAILY_SQL])
 
 
-def current_summary_sql(metric: str) -> str:
+def current_summary_sql(metric: str, as_of: str | None = None) -> str:
     cols = ["evaluated_at", "organization_code", "organization_name", "country", "t AS current_value"]
     for comp, base in BASELINE_TERM.items():
         z = COMPARISONS[comp][1]
@@ -350,16 +350,16 @@ def current_summary_sql(metric: str) -> str:
                     "WHEN coalesce(z_dod, 0) + coalesce(z_wow, 0) + coalesce(z_30d, 0) < 0 THEN 'TOO_SHORT' "
                     "ELSE 'NORMAL' END AS anomaly_type")
     cols.append("main_severity")
-    return _daily_prefix() + terms_sql(metric) + f""",
+    return _daily_prefix(as_of) + terms_sql(metric) + f""",
 rated AS (SELECT *, {_severities_sql(metric, ('dod',))} FROM zs),
 judged AS (SELECT *, {_CONSENSUS_SQL} AS main_severity FROM rated)
 SELECT {', '.join(cols)} FROM judged"""
 
 
-def detector_terms_sql() -> str:
+def detector_terms_sql(as_of: str | None = None) -> str:
     parts = []
     for metric in POLICIES:
-        parts.append("(" + _daily_prefix() + terms_sql(metric) + f""",
+        parts.append("(" + _daily_prefix(as_of) + terms_sql(metric) + f""",
 rated AS (SELECT *, {_severities_sql(metric, ('dod', 'wow'))} FROM zs),
 judged AS (SELECT *, {_CONSENSUS_SQL} AS main_severity FROM rated)
 SELECT organization_code, organization_name, country, '{metric}' AS metric, CAST(t AS DOUBLE) AS t,
@@ -369,9 +369,74 @@ FROM judged)""")
     return "\nUNION ALL\n".join(parts)
 
 
+def _reason_sql(metric: str, comparison: str) -> str:
+    """First failing guard of a single-baseline check, in the order of ``_reason``."""
+    policy = POLICIES[metric]
+    base, _, n, n_min, base_ok = COMPARISONS[comparison]
+    sd = "sd_all" if comparison == "dod" else "sd_wd"
+    label = policy.few_label
+    steps = []
+    if policy.today_min is not None:
+        steps.append(("NOT today_ok", f"FEW_{label}_TODAY"))
+    steps.append((f"{base} IS NULL", "NO_BASELINE"))
+    no_variance = (f"{sd} IS NULL OR {sd} = 0", "NO_VARIANCE")
+    few_samples = (f"coalesce({n}, 0) < {n_min}", "FEW_SAMPLES")
+    if comparison == "30d":
+        steps += [few_samples, no_variance]
+    else:
+        if policy.today_min is not None:
+            steps.append((f"NOT {base_ok}", f"FEW_{label}_BASELINE"))
+        steps += [no_variance, few_samples]
+    return "CASE " + " ".join(f"WHEN {cond} THEN '{label_text}'" for cond, label_text in steps) + " ELSE 'OK' END"
+
+
+def single_baseline_sql(metric: str, comparison: str, as_of: str | None = None) -> str:
+    """Every column of ``single_baseline`` except the free-text ``alert_message``."""
+    policy = POLICIES[metric]
+    base, z, _, _, _ = COMPARISONS[comparison]
+    if metric == "volume":
+        change = f"t - coalesce({base}, 0)"
+    elif metric == "duration":
+        change = f"round(t - {base}, 1)"
+    else:
+        change = f"round((t - {base}) * 100, 1)"
+    pct = (f"CASE WHEN {base} <> 0 THEN round((t - {base}) * 100 / {base}, 1) END"
+           if metric in ("volume", "duration") else "NULL")
+    extra = (f", CASE WHEN {z} > 0 THEN 'TOO_LONG' WHEN {z} < 0 THEN 'TOO_SHORT' ELSE 'NORMAL' END AS anomaly_type"
+             if metric == "duration" else "")
+    return _daily_prefix(as_of) + terms_sql(metric) + f""",
+reasoned AS (SELECT *, {_reason_sql(metric, comparison)} AS insufficient_reason FROM zs)
+SELECT organization_code, organization_name, country, CAST(t AS DOUBLE) AS current_value,
+       CAST({base} AS DOUBLE) AS baseline_value, CAST({change} AS DOUBLE) AS change,
+       CAST({pct} AS DOUBLE) AS pct_change, CAST({z} AS DOUBLE) AS z_score,
+       CASE WHEN insufficient_reason <> 'OK' THEN 'INSUFFICIENT_DATA' ELSE {_rated_sql(z, policy.direction)} END
+           AS severity,
+       insufficient_reason{extra}
+FROM reasoned"""
+
+
+def consensus_alert_sql(metric: str, as_of: str | None = None) -> str:
+    """Every column of the consensus alert except the free-text ``alert_message``."""
+    extra = ""
+    if metric == "duration":
+        extra = (", CASE WHEN coalesce(z_dod, 0) + coalesce(z_wow, 0) + coalesce(z_30d, 0) > 0 "
+                 "THEN 'TOO_LONG' ELSE 'TOO_SHORT' END AS anomaly_type")
+    return _daily_prefix(as_of) + terms_sql(metric) + f""",
+rated AS (SELECT *, {_severities_sql(metric, ('dod', 'wow'))} FROM zs),
+judged AS (SELECT *, {_CONSENSUS_SQL} AS main_severity FROM rated)
+SELECT organization_code, organization_name, country, CAST(t AS DOUBLE) AS current_value,
+       CAST(z_dod AS DOUBLE) AS z_score_dod, CAST(z_wow AS DOUBLE) AS z_score_wow,
+       CAST(z_30d AS DOUBLE) AS z_score_30d, severity_dod, severity_wow, severity_30d, main_severity{extra}
+FROM judged WHERE main_severity IN ('CRITICAL', 'WARNING')"""
+
+
 CURRENT_VOLUME_SQL = current_summary_sql("volume")
 CURRENT_COMPLETION_SQL = current_summary_sql("completion")
 CURRENT_QUALITY_SQL = current_summary_sql("quality")
 CURRENT_SHORT_CALL_SQL = current_summary_sql("short_call")
 CURRENT_DURATION_SQL = current_summary_sql("duration")
 DETECTOR_TERMS_SQL = detector_terms_sql()
+# The single-baseline checks keyed by (metric, comparison) and the consensus alerts keyed by metric, at the
+# default evaluation instant; they leave out the alert text, whose wording is not fixed.
+SINGLE_BASELINE_SQL = {(m, c): single_baseline_sql(m, c) for m in POLICIES for c in COMPARISONS}
+CONSENSUS_ALERT_SQL = {m: consensus_alert_sql(m) for m in POLICIES}

@@ -7,9 +7,9 @@ import math
 import duckdb
 
 
-def duck(data_dir: str):
+def duck(data_dir: str, tables=("call_records", "wa_conversations", "price_list")):
     con = duckdb.connect()
-    for name in ("call_records", "wa_conversations", "price_list"):
+    for name in tables:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
     return con
 
