@@ -39,6 +39,40 @@ from callpulse.sources.tables import read_table, write_partitioned
 
 
 # ---------------------------------------------------------------------------------------------- inputs
+#
+# ``data_dir`` is either a folder of raw tables or a folder written by ``revenue_mart_build`` (call and
+# message detail partitioned by created_date, the rate card, the mart partitioned by revenue_month).
+# On built tables the reports and detectors skip the de-duplication shuffle of the raw history, and
+# their date filters prune partitions: a month-to-date card reads one month, a detector 31 days.
+
+BUILT_FOR = {"call_records": "calls_detail", "wa_conversations": "messages_detail", "price_list": "rate_card"}
+BUILT_SCHEMAS = {"calls_detail": schemas.CALLS_DETAIL, "messages_detail": schemas.MESSAGES_DETAIL,
+                 "rate_card": schemas.PRICE_LIST, "revenue_mart": schemas.REVENUE_MART}
+
+
+def built_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Path of the built table ``name`` inside ``data_dir``, or None if the folder holds no completed
+    table of that name. Only the commit marker of the write is looked up, so the check does not list
+    the table's partitions."""
+    path = f"{data_dir.rstrip('/')}/{name}"
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+    except Exception as exc:  # no such table: the folder holds raw tables
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+    return path
+
+
+def _newest_day(detail: DataFrame) -> DataFrame:
+    """Rows of the newest ``created_date`` partition of a built detail table, found from the file
+    listing, so the latest created_at is read from one day instead of the whole history."""
+    days = {part.split("=", 1)[1] for f in detail.inputFiles() for part in f.split("/")
+            if part.startswith("created_date=")}
+    if not days:
+        return detail
+    return detail.filter(F.col("created_date") == F.lit(max(days)).cast("date"))
+
 
 def call_records(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
@@ -51,15 +85,29 @@ def wa_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    built = built_table(spark, data_dir, "rate_card")
+    if built is not None:
+        return read_table(spark, built, schemas.PRICE_LIST)
     return read_price_list(spark, table_path(data_dir, "price_list"))
 
 
+def _current_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Rows of a communication table with a created_at: the built detail when present, else the raw table."""
+    built = built_table(spark, data_dir, BUILT_FOR[name])
+    if built is not None:
+        use_utc(spark)
+        return read_table(spark, built, BUILT_SCHEMAS[BUILT_FOR[name]])
+    return {"call_records": call_records, "wa_conversations": wa_conversations}[name](spark, data_dir)
+
+
 def snapshot_time(spark: SparkSession, data_dir: str, tables=("call_records",)) -> dt.datetime:
-    """Latest created_at over the given raw tables: the "now" of a snapshot (one scalar to the driver)."""
-    readers = {"call_records": call_records, "wa_conversations": wa_conversations}
+    """Latest created_at over the given tables: the "now" of a snapshot (one scalar to the driver)."""
     latest = None
     for name in tables:
-        text = (readers[name](spark, data_dir)
+        rows = _current_rows(spark, data_dir, name)
+        if built_table(spark, data_dir, BUILT_FOR[name]) is not None:
+            rows = _newest_day(rows)
+        text = (rows
                 .agg(F.date_format(F.max("created_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("t"))
                 .first()["t"])
         if text is not None:
@@ -82,11 +130,19 @@ def _revenue_date(spark, data_dir, as_of) -> dt.date:
 
 def metric_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current, classified calls with narrow columns (the input of every call metric)."""
+    built = built_table(spark, data_dir, "calls_detail")
+    if built is not None:
+        use_utc(spark)
+        return calls_ops.from_detail(read_table(spark, built, schemas.CALLS_DETAIL))
     return calls_ops.metric_calls(call_records(spark, data_dir))
 
 
 def mart(spark: SparkSession, data_dir: str, keep_ingested_at: bool = False) -> DataFrame:
-    """The revenue mart as a plan over the raw tables (not written)."""
+    """The revenue mart: the stored one when ``data_dir`` holds it, else a plan over the raw tables."""
+    built = built_table(spark, data_dir, "revenue_mart")
+    if built is not None and not keep_ingested_at:
+        use_utc(spark)
+        return read_table(spark, built, schemas.REVENUE_MART)
     return build_mart(metric_calls(spark, data_dir),
                       messages_detail(wa_conversations(spark, data_dir)),
                       rate_card(price_list(spark, data_dir)),
@@ -225,7 +281,7 @@ def mart_health(spark, data_dir, since=None) -> DataFrame:
 
 def _largest_organization(spark, data_dir) -> str:
     """Name with the most call records: the default organization of single-organization views."""
-    row = (call_records(spark, data_dir).groupBy("organization_name").count()
+    row = (_current_rows(spark, data_dir, "call_records").groupBy("organization_name").count()
            .orderBy(F.col("count").desc(), F.col("organization_name")).first())
     if row is None:
         raise ValueError(f"no call records in {data_dir}; pass organization_name explicitly")
