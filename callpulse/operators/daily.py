@@ -118,9 +118,11 @@ def daily_to_minute_metrics(daily: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB), as CTE fragments after the calls fragment: the default evaluation instant (the
 # newest call start) and the daily-to-minute table at that instant.
-def clock_sql(as_of: str | None = None) -> str:
-    """The ``clock`` fragment: the given instant ('YYYY-MM-DD HH:MM:SS'), or the newest call start."""
-    source = ("(SELECT max(created_at AT TIME ZONE 'UTC') AS as_of FROM call_records)" if as_of is None
+def clock_sql(as_of: str | None = None, tables: tuple[str, ...] = ("call_records",)) -> str:
+    """The ``clock`` fragment: the given instant ('YYYY-MM-DD HH:MM:SS'), or the newest start of a
+    communication in ``tables``."""
+    newest = " UNION ALL ".join(f"SELECT created_at AT TIME ZONE 'UTC' AS t FROM {name}" for name in tables)
+    source = (f"(SELECT max(t) AS as_of FROM ({newest}))" if as_of is None
               else f"(SELECT TIMESTAMP '{as_of}' AS as_of)")
     return f"""
 clock AS (

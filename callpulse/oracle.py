@@ -8,7 +8,7 @@ from callpulse.operators.calls import CALLS_DETAIL_SQL
 from callpulse.operators.daily import DAILY_TO_MINUTE_METRICS_SQL
 from callpulse.operators.messages import MESSAGES_DETAIL_SQL
 from callpulse.operators.rate_card import RATE_CARD_LOAD_SQL, RATE_CARD_LOOKUP_SQL
-from callpulse.plans import charts, detectors, hourly, legacy, revenue
+from callpulse.plans import boards, charts, detectors, hourly, legacy, revenue
 
 
 def oracle_queries() -> dict[str, str]:
@@ -64,4 +64,5 @@ def oracle_queries() -> dict[str, str]:
         "hourly_quality_ratio": legacy.HOURLY_QUALITY_RATIO_SQL,
         "daily_quality_dual": legacy.DAILY_QUALITY_DUAL_SQL,
         "daily_volume_dual": legacy.DAILY_VOLUME_DUAL_SQL,
+        "org_health_board": boards.ORG_HEALTH_BOARD_SQL,
     }

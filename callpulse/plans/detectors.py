@@ -320,13 +320,14 @@ _CONSENSUS_SQL = """CASE WHEN severity_dod = 'CRITICAL' AND severity_wow = 'CRIT
             ELSE 'FINE' END"""
 
 
-def _daily_prefix(as_of: str | None = None) -> str:
+def _daily_prefix(as_of: str | None = None, clock_tables: tuple[str, ...] = ("call_records",)) -> str:
     from callpulse.operators.calls import CALLS_SQL
     from callpulse.operators.daily import DAILY_SQL, clock_sql
-    return "WITH" + ",".join([CALLS_SQL, clock_sql(as_of), DAILY_SQL])
+    return "WITH" + ",".join([CALLS_SQL, clock_sql(as_of, clock_tables), DAILY_SQL])
 
 
-def current_summary_sql(metric: str, as_of: str | None = None) -> str:
+def current_summary_sql(metric: str, as_of: str | None = None,
+                        clock_tables: tuple[str, ...] = ("call_records",)) -> str:
     cols = ["evaluated_at", "organization_code", "organization_name", "country", "t AS current_value"]
     for comp, base in BASELINE_TERM.items():
         z = COMPARISONS[comp][1]
@@ -350,7 +351,7 @@ def current_summary_sql(metric: str, as_of: str | None = None) -> str:
                     "WHEN coalesce(z_dod, 0) + coalesce(z_wow, 0) + coalesce(z_30d, 0) < 0 THEN 'TOO_SHORT' "
                     "ELSE 'NORMAL' END AS anomaly_type")
     cols.append("main_severity")
-    return _daily_prefix(as_of) + terms_sql(metric) + f""",
+    return _daily_prefix(as_of, clock_tables) + terms_sql(metric) + f""",
 rated AS (SELECT *, {_severities_sql(metric, ('dod',))} FROM zs),
 judged AS (SELECT *, {_CONSENSUS_SQL} AS main_severity FROM rated)
 SELECT {', '.join(cols)} FROM judged"""
