@@ -3,7 +3,8 @@ every instant of a range (a backfill), written idempotently to a feed table.
 
 The feed table is partitioned by evaluation day. Writing instants replaces exactly their rows: the
 existing rows of the touched days minus the replaced instants, plus the new rows, are materialized
-with ``checkpoint()`` (so the source files are no longer read) and written over the day partitions.
+with ``checkpoint()`` (so the source files are no longer read) and written over the day partitions in
+one job (dynamic partition overwrite).
 A rerun for the same instants therefore never adds copies, and an instant that no longer has alerts
 loses its old rows.
 """
@@ -73,9 +74,14 @@ def write_feed(spark: SparkSession, rows: DataFrame, instants: list[dt.datetime]
         kept = old.filter(F.col("eval_day").isin(days) & ~replaced).select(*FEED_COLUMNS, "eval_day")
         new = kept.unionByName(new)
     content = new.checkpoint(eager=True)
+    # one write replaces every touched day that keeps rows (dynamic partition overwrite) ...
+    (content.repartition("eval_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("eval_day").parquet(path))
+    # ... and a day left without alerts is replaced by an empty file, which that write cannot produce
+    filled = {r["eval_day"] for r in content.select("eval_day").distinct().collect()}
     for day in days:
-        (content.filter(F.col("eval_day") == F.lit(day)).drop("eval_day")
-                .coalesce(1).write.mode("overwrite").parquet(f"{path}/eval_day={day.isoformat()}"))
+        if day not in filled:
+            content.limit(0).drop("eval_day").write.mode("overwrite").parquet(f"{path}/eval_day={day.isoformat()}")
 
 
 def read_feed(spark: SparkSession, path: str, instants: list[dt.datetime] | None = None) -> DataFrame:

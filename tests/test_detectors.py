@@ -132,3 +132,16 @@ def test_feed_written_twice_keeps_one_copy(spark, incident_calls):
     later = AS_OF + dt.timedelta(minutes=5)
     write_feed(spark, alert_feed_rows(daily_to_minute(incident_calls, later)), [later], path)
     assert read_feed(spark, path).count() == 4
+
+
+def test_feed_rewrite_without_alerts_clears_the_instant(spark, incident_calls):
+    import tempfile
+
+    from callpulse.plans.alerts import alert_feed_rows, read_feed, write_feed
+    path = tempfile.mkdtemp(prefix="feed-") + "/feed"
+    rows = alert_feed_rows(daily_to_minute(incident_calls, AS_OF))
+    write_feed(spark, rows, [AS_OF], path)
+    assert read_feed(spark, path, [AS_OF]).count() == 2
+    write_feed(spark, rows.limit(0), [AS_OF], path)
+    assert read_feed(spark, path, [AS_OF]).count() == 0
+    assert read_feed(spark, path).count() == 0
