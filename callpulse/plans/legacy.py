@@ -209,15 +209,15 @@ def duration_sigma(calls: DataFrame, as_of) -> DataFrame:
 
 
 # Reference SQL (DuckDB) at the default evaluation instant; percentiles are exact (linear interpolation).
-def _prefix(*fragments: str) -> str:
+def _prefix(*fragments: str, as_of: str | None = None) -> str:
     from callpulse.operators.calls import CALLS_SQL
-    from callpulse.operators.daily import CLOCK_SQL
-    return "WITH" + ",".join([CALLS_SQL, CLOCK_SQL, *fragments])
+    from callpulse.operators.daily import clock_sql
+    return "WITH" + ",".join([CALLS_SQL, clock_sql(as_of), *fragments])
 
 
 _FAMILY = "call_classification IN ('good_calls', 'short_calls', 'completed')"
 
-BASELINE_STATS_SQL = _prefix() + f""",
+_STATS_FRAGMENTS = f"""
 scoped AS (SELECT calls.* FROM calls, clock WHERE created_date BETWEEN clock.d - 30 AND clock.d - 1),
 hour_rates AS (
     SELECT organization_code, country, hour_of_day, created_date,
@@ -234,10 +234,58 @@ dur_stats AS (
     SELECT organization_code, country, hour_of_day, avg(call_duration_seconds) AS dur_mu,
            stddev_pop(call_duration_seconds) AS dur_sigma, quantile_cont(call_duration_seconds, 0.95) AS dur_p95
     FROM scoped WHERE {_FAMILY} AND call_duration_seconds IS NOT NULL GROUP BY ALL
-)
-SELECT organization_code, country, hour_of_day, short_mu, short_sigma, short_p95,
-       CAST(dur_mu AS DOUBLE) AS dur_mu, dur_sigma, CAST(dur_p95 AS DOUBLE) AS dur_p95
-FROM short_stats FULL OUTER JOIN dur_stats USING (organization_code, country, hour_of_day)"""
+),
+stats AS (
+    SELECT organization_code, country, hour_of_day, short_mu, short_sigma, short_p95,
+           CAST(dur_mu AS DOUBLE) AS dur_mu, dur_sigma, CAST(dur_p95 AS DOUBLE) AS dur_p95
+    FROM short_stats FULL OUTER JOIN dur_stats USING (organization_code, country, hour_of_day)
+)"""
+
+def baseline_stats_sql(as_of: str | None = None) -> str:
+    return _prefix(_STATS_FRAGMENTS, as_of=as_of) + "\nSELECT * FROM stats"
+
+
+BASELINE_STATS_SQL = baseline_stats_sql()
+
+_TODAY_HOURS = f"""
+hours AS (
+    SELECT organization_code, organization_name, country, created_hour, hour_of_day,
+           count(*) FILTER (WHERE {_FAMILY}) AS completed_calls,
+           count(*) FILTER (WHERE call_classification = 'short_calls') AS short_calls,
+           count(*) FILTER (WHERE {_FAMILY} AND call_duration_seconds IS NOT NULL) AS duration_calls,
+           avg(call_duration_seconds) FILTER (WHERE {_FAMILY} AND call_duration_seconds IS NOT NULL) AS avg_duration
+    FROM calls, clock WHERE created_date = clock.d AND created_hour < clock.hour0 GROUP BY ALL
+)"""
+
+
+def short_rate_sigma_sql(as_of: str | None = None) -> str:
+    return _prefix(_STATS_FRAGMENTS, _TODAY_HOURS, as_of=as_of) + """
+SELECT created_hour, organization_code, organization_name, country, CAST(completed_calls AS BIGINT) AS completed_calls,
+       short_calls / completed_calls AS short_rate, short_mu, short_sigma, short_p95,
+       CASE WHEN short_mu IS NULL THEN 'INSUFFICIENT_DATA'
+            WHEN short_calls / completed_calls > short_mu + 3 * short_sigma
+                 OR short_calls / completed_calls > short_p95 * 1.2 THEN 'CRITICAL'
+            WHEN short_calls / completed_calls > short_mu + 2 * short_sigma THEN 'WARNING'
+            ELSE 'FINE' END AS severity
+FROM hours LEFT JOIN stats USING (organization_code, country, hour_of_day) WHERE completed_calls >= 10"""
+
+
+def duration_sigma_sql(as_of: str | None = None) -> str:
+    return _prefix(_STATS_FRAGMENTS, _TODAY_HOURS, as_of=as_of) + """
+SELECT created_hour, organization_code, organization_name, country, CAST(duration_calls AS BIGINT) AS duration_calls,
+       avg_duration, dur_mu, dur_sigma,
+       CASE WHEN dur_mu IS NULL OR dur_sigma IS NULL THEN 'INSUFFICIENT_DATA'
+            WHEN abs(avg_duration - dur_mu) > 3 * dur_sigma THEN 'CRITICAL'
+            WHEN abs(avg_duration - dur_mu) > 2 * dur_sigma THEN 'WARNING' ELSE 'FINE' END AS severity,
+       CASE WHEN avg_duration > dur_mu THEN 'TOO_LONG' WHEN avg_duration < dur_mu THEN 'TOO_SHORT'
+            ELSE 'NORMAL' END AS anomaly_type
+FROM hours LEFT JOIN stats USING (organization_code, country, hour_of_day) WHERE duration_calls >= 10"""
+
+
+# The two sigma alerts at the default evaluation instant; their output has no fixed published shape, so
+# they serve the tests only.
+SHORT_RATE_SIGMA_SQL = short_rate_sigma_sql()
+DURATION_SIGMA_SQL = duration_sigma_sql()
 
 HOURLY_QUALITY_RATIO_SQL = _prefix() + f""",
 today AS (
