@@ -23,6 +23,7 @@ from callpulse import schemas
 from callpulse.functions.clock import Clock, as_date
 from callpulse.functions.filters import Filters
 from callpulse.operators import calls as calls_ops
+from callpulse.operators.joins import is_small
 from callpulse.operators.mart import build_mart
 from callpulse.operators.messages import messages_detail
 from callpulse.operators.rate_card import rate_card, rate_card_lookup as lookup_rates, split_rate_card
@@ -102,20 +103,17 @@ def _current_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def snapshot_time(spark: SparkSession, data_dir: str, tables=("call_records",)) -> dt.datetime:
     """Latest created_at over the given tables: the "now" of a snapshot (one scalar to the driver)."""
-    latest = None
+    stamps = None
     for name in tables:
         rows = _current_rows(spark, data_dir, name)
         if built_table(spark, data_dir, BUILT_FOR[name]) is not None:
             rows = _newest_day(rows)
-        text = (rows
-                .agg(F.date_format(F.max("created_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("t"))
-                .first()["t"])
-        if text is not None:
-            value = dt.datetime.fromisoformat(text)
-            latest = value if latest is None or value > latest else latest
-    if latest is None:
+        rows = rows.select("created_at")
+        stamps = rows if stamps is None else stamps.unionByName(rows)
+    text = stamps.agg(F.date_format(F.max("created_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("t")).first()["t"]
+    if text is None:
         raise ValueError(f"no records in {data_dir}; pass as_of explicitly")
-    return latest
+    return dt.datetime.fromisoformat(text)
 
 
 def _clock(spark, data_dir, as_of) -> Clock:
@@ -143,10 +141,11 @@ def mart(spark: SparkSession, data_dir: str, keep_ingested_at: bool = False) ->
     if built is not None and not keep_ingested_at:
         use_utc(spark)
         return read_table(spark, built, schemas.REVENUE_MART)
+    prices = price_list(spark, data_dir)
     return build_mart(metric_calls(spark, data_dir),
                       messages_detail(wa_conversations(spark, data_dir)),
-                      rate_card(price_list(spark, data_dir)),
-                      keep_ingested_at=keep_ingested_at)
+                      rate_card(prices),
+                      keep_ingested_at=keep_ingested_at, card_is_small=is_small(prices))
 
 
 def _out(spark: SparkSession, out_dir: str | None, data_dir: str | None = None) -> str:

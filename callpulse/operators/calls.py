@@ -26,9 +26,9 @@ def latest_per_key(df: DataFrame, key: str, order_col: str = "ingested_at") -> D
 
 
 def with_time_keys(df: DataFrame, ts: str = "created_at") -> DataFrame:
-    return (df.withColumn("created_date", F.to_date(F.col(ts)))
-              .withColumn("created_hour", F.date_trunc("hour", F.col(ts)))
-              .withColumn("hour_of_day", F.hour(F.col(ts))))
+    return df.withColumns({"created_date": F.to_date(F.col(ts)),
+                           "created_hour": F.date_trunc("hour", F.col(ts)),
+                           "hour_of_day": F.hour(F.col(ts))})
 
 
 def classify(df: DataFrame) -> DataFrame:

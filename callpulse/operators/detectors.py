@@ -112,16 +112,14 @@ def detector_terms(daily: DataFrame, policy: Policy) -> DataFrame:
     today = (stats.filter(F.size("names_today") > 0)
                   .select(*CODE_KEYS, *stat_cols, F.explode("names_today").alias("r"))
                   .select(*CODE_KEYS, *stat_cols, "r.*"))
-    terms = (today.withColumn("t", policy.value())
-                  .withColumn("t_min_count", F.col(today_min_col))
-                  .withColumn("t_good", F.col("good_calls"))
-                  .withColumn("t_short", F.col("short_calls")))
-    return (terms.withColumn("z_dod", z_score(F.col("t"), F.col("y"), F.col("sd_all")))
-                 .withColumn("z_wow", z_score(F.col("t"), F.col("w"), F.col("sd_wd")))
-                 .withColumn("z_30d", z_score(F.col("t"), F.col("avg_wd"), F.col("sd_wd")))
-                 .withColumn("today_ok", _min_ok(policy, "t_min_count"))
-                 .withColumn("y_ok", _min_ok(policy, "y_min_count"))
-                 .withColumn("w_ok", _min_ok(policy, "w_min_count")))
+    terms = today.withColumns({"t": policy.value(), "t_min_count": F.col(today_min_col),
+                               "t_good": F.col("good_calls"), "t_short": F.col("short_calls")})
+    return terms.withColumns({"z_dod": z_score(F.col("t"), F.col("y"), F.col("sd_all")),
+                              "z_wow": z_score(F.col("t"), F.col("w"), F.col("sd_wd")),
+                              "z_30d": z_score(F.col("t"), F.col("avg_wd"), F.col("sd_wd")),
+                              "today_ok": _min_ok(policy, "t_min_count"),
+                              "y_ok": _min_ok(policy, "y_min_count"),
+                              "w_ok": _min_ok(policy, "w_min_count")})
 
 
 def _min_ok(policy: Policy, col: str) -> Column:
@@ -181,9 +179,8 @@ def severity(policy: Policy, comparison: str, check_baseline_min: bool) -> Colum
 def with_consensus(terms: DataFrame, policy: Policy, baseline_min_for: tuple[str, ...]) -> DataFrame:
     """Add severity_dod/_wow/_30d and main_severity; ``baseline_min_for`` lists the comparisons whose
     baseline day must also meet the minimum."""
-    out = terms
-    for comp in ("dod", "wow", "30d"):
-        out = out.withColumn(f"severity_{comp}", severity(policy, comp, comp in baseline_min_for))
+    out = terms.withColumns({f"severity_{comp}": severity(policy, comp, comp in baseline_min_for)
+                             for comp in ("dod", "wow", "30d")})
     return out.withColumn("main_severity", consensus(F.col("severity_dod"), F.col("severity_wow"),
                                                      F.col("severity_30d")))
 

@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def is_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``dim`` has at most ``max_rows`` rows. The count runs on the dimension only (a small
+    scan that stops after ``max_rows + 1`` rows), never on the fact side."""
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, small: bool | None = None) -> DataFrame:
     """``F.broadcast(dim)`` if its row count is proven small, else ``dim`` unchanged.
 
-    The count runs on the dimension only (a small scan), never on the fact side.
+    ``small`` passes a check already made, e.g. on a table that ``dim`` is a filter of.
     """
-    rows = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if rows <= max_rows else dim
+    if small is None:
+        small = is_small(dim, max_rows)
+    return F.broadcast(dim) if small else dim

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from callpulse import schemas
 from callpulse.functions.calendar import calendar_columns
 from callpulse.functions.calls import billed_minutes
-from callpulse.operators.joins import bounded_broadcast
+from callpulse.operators.joins import bounded_broadcast, is_small
 from callpulse.operators.rate_card import RATE_KEY
 
 MONEY = "decimal(18,4)"
@@ -40,9 +40,9 @@ def call_is_billable(classification: Column) -> Column:
     return F.coalesce(flag, F.lit(False))
 
 
-def price_calls(calls: DataFrame, card: DataFrame) -> DataFrame:
+def price_calls(calls: DataFrame, card: DataFrame, card_is_small: bool | None = None) -> DataFrame:
     """Mart rows of calls. ``calls`` has the narrow call columns (see ``operators.calls``)."""
-    prices = bounded_broadcast(_price_columns(card, "PHONE_CALL"))
+    prices = bounded_broadcast(_price_columns(card, "PHONE_CALL"), small=card_is_small)
     joined = calls.withColumn("product", F.lit("PHONE_CALL")).join(prices, RATE_KEY, "left")
     units = F.coalesce(billed_minutes(F.col("call_duration_seconds")), F.lit(0)).cast(MONEY)
     unit_price = F.coalesce(F.col("unit_cost"), _zero())
@@ -62,9 +62,9 @@ def price_calls(calls: DataFrame, card: DataFrame) -> DataFrame:
     )
 
 
-def price_messages(messages: DataFrame, card: DataFrame) -> DataFrame:
+def price_messages(messages: DataFrame, card: DataFrame, card_is_small: bool | None = None) -> DataFrame:
     """Mart rows of WhatsApp communications; ``messages`` is the message detail."""
-    prices = bounded_broadcast(_price_columns(card, "WHATSAPP_MESSAGE"))
+    prices = bounded_broadcast(_price_columns(card, "WHATSAPP_MESSAGE"), small=card_is_small)
     joined = messages.withColumn("product", F.lit("WHATSAPP_MESSAGE")).join(prices, RATE_KEY, "left")
     units = F.col("billing_messages").cast(MONEY)
     unit_price = F.coalesce(F.col("unit_cost"), _zero())
@@ -85,23 +85,24 @@ def price_messages(messages: DataFrame, card: DataFrame) -> DataFrame:
 
 
 def with_calendar(priced: DataFrame) -> DataFrame:
-    date = F.to_date(F.col("revenue_timestamp"))
-    out = (priced.withColumn("revenue_date", date)
-                 .withColumn("revenue_hour", F.hour("revenue_timestamp"))
-                 .withColumn("items", F.lit(1))
-                 .withColumn("currency", F.lit("USD")))
-    for name, col in calendar_columns(F.col("revenue_date")).items():
-        out = out.withColumn(name, col)
-    return out
+    out = priced.withColumns({"revenue_date": F.to_date(F.col("revenue_timestamp")),
+                              "revenue_hour": F.hour("revenue_timestamp"),
+                              "items": F.lit(1),
+                              "currency": F.lit("USD")})
+    return out.withColumns(calendar_columns(F.col("revenue_date")))
 
 
-def build_mart(calls: DataFrame, messages: DataFrame, card: DataFrame, keep_ingested_at: bool = False) -> DataFrame:
+def build_mart(calls: DataFrame, messages: DataFrame, card: DataFrame, keep_ingested_at: bool = False,
+               card_is_small: bool | None = None) -> DataFrame:
     """Union of priced calls and priced messages with calendar columns, in the mart's column order.
 
     ``keep_ingested_at`` keeps the arrival time of the source record, which incremental refreshes use
-    to decide which version of a row is newer.
+    to decide which version of a row is newer. ``card_is_small`` passes a size check already made.
     """
-    mart = with_calendar(price_calls(calls, card).unionByName(price_messages(messages, card)))
+    # one size check for both products, since each price table is a filter of the card; a caller may pass
+    # the check made on the raw price list, of which the card is a subset
+    small = is_small(card) if card_is_small is None else card_is_small
+    mart = with_calendar(price_calls(calls, card, small).unionByName(price_messages(messages, card, small)))
     cols = schemas.names(schemas.REVENUE_MART) + (["ingested_at"] if keep_ingested_at else [])
     return mart.select(*cols)
 

@@ -140,14 +140,16 @@ def single_baseline(daily: DataFrame, metric: str, comparison: str) -> DataFrame
     else:
         change = F.round((t - base) * F.lit(100.0), 1)
         pct = F.lit(None).cast("double")
-    out = (terms.withColumn("insufficient_reason", _reason(policy, comparison))
-                .withColumn("severity", F.when(F.col("insufficient_reason") != "OK", F.lit(INSUFFICIENT))
-                                         .otherwise(z_severity(z, policy.direction)))
-                .withColumn("current_value", t.cast("double"))
-                .withColumn("baseline_value", base.cast("double"))
-                .withColumn("change", change.cast("double"))
-                .withColumn("pct_change", pct)
-                .withColumn("z_score", z.cast("double")))
+    reason = _reason(policy, comparison)
+    out = terms.withColumns({
+        "insufficient_reason": reason,
+        "severity": F.when(reason != "OK", F.lit(INSUFFICIENT)).otherwise(z_severity(z, policy.direction)),
+        "current_value": t.cast("double"),
+        "baseline_value": base.cast("double"),
+        "change": change.cast("double"),
+        "pct_change": pct,
+        "z_score": z.cast("double"),
+    })
     extra = []
     if metric == "duration":
         out = out.withColumn("anomaly_type", F.when(z > 0, "TOO_LONG").when(z < 0, "TOO_SHORT").otherwise("NORMAL"))
