@@ -42,7 +42,8 @@ from callpulse.sources.tables import read_table, write_partitioned
 # ---------------------------------------------------------------------------------------------- inputs
 #
 # ``data_dir`` is either a folder of raw tables or a folder written by ``revenue_mart_build`` (call and
-# message detail partitioned by created_date, the rate card, the mart partitioned by revenue_month).
+# message detail partitioned by created_date, the rate card, the mart partitioned by revenue_month);
+# the raw tables are used when the folder holds them.
 # On built tables the reports and detectors skip the de-duplication shuffle of the raw history, and
 # their date filters prune partitions: a month-to-date card reads one month, a detector 31 days.
 
@@ -85,30 +86,47 @@ def wa_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_wa_conversations(spark, table_path(data_dir, "wa_conversations"))
 
 
+RAW_READERS = {"call_records": call_records, "wa_conversations": wa_conversations,
+               "price_list": lambda spark, data_dir: read_price_list(spark, table_path(data_dir, "price_list"))}
+
+
+def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """The raw table ``name`` of ``data_dir``, or None when the folder holds none (a folder of built
+    tables). A raw folder is therefore read exactly as before, with no lookup of built tables."""
+    try:
+        return RAW_READERS[name](spark, data_dir)
+    except Exception as exc:  # no such raw table
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+
+
+def _built(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    path = built_table(spark, data_dir, name)
+    if path is None:
+        raise ValueError(f"{data_dir} holds neither raw tables nor a built {name} table")
+    use_utc(spark)
+    return read_table(spark, path, BUILT_SCHEMAS[name])
+
+
 def price_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    built = built_table(spark, data_dir, "rate_card")
-    if built is not None:
-        return read_table(spark, built, schemas.PRICE_LIST)
-    return read_price_list(spark, table_path(data_dir, "price_list"))
+    raw = _raw(spark, data_dir, "price_list")
+    return raw if raw is not None else _built(spark, data_dir, "rate_card")
 
 
-def _current_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Rows of a communication table with a created_at: the built detail when present, else the raw table."""
-    built = built_table(spark, data_dir, BUILT_FOR[name])
-    if built is not None:
-        use_utc(spark)
-        return read_table(spark, built, BUILT_SCHEMAS[BUILT_FOR[name]])
-    return {"call_records": call_records, "wa_conversations": wa_conversations}[name](spark, data_dir)
+def _current_rows(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, bool]:
+    """Rows of a communication table with a created_at: the raw table, else the built detail; and
+    whether it is the built one."""
+    raw = _raw(spark, data_dir, name)
+    return (raw, False) if raw is not None else (_built(spark, data_dir, BUILT_FOR[name]), True)
 
 
 def snapshot_time(spark: SparkSession, data_dir: str, tables=("call_records",)) -> dt.datetime:
     """Latest created_at over the given tables: the "now" of a snapshot (one scalar to the driver)."""
     stamps = None
     for name in tables:
-        rows = _current_rows(spark, data_dir, name)
-        if built_table(spark, data_dir, BUILT_FOR[name]) is not None:
-            rows = _newest_day(rows)
-        rows = rows.select("created_at")
+        rows, built = _current_rows(spark, data_dir, name)
+        rows = (_newest_day(rows) if built else rows).select("created_at")
         stamps = rows if stamps is None else stamps.unionByName(rows)
     text = stamps.agg(F.date_format(F.max("created_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("t")).first()["t"]
     if text is None:
@@ -128,19 +146,16 @@ def _revenue_date(spark, data_dir, as_of) -> dt.date:
 
 def metric_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current, classified calls with narrow columns (the input of every call metric)."""
-    built = built_table(spark, data_dir, "calls_detail")
-    if built is not None:
-        use_utc(spark)
-        return calls_ops.from_detail(read_table(spark, built, schemas.CALLS_DETAIL))
-    return calls_ops.metric_calls(call_records(spark, data_dir))
+    raw = _raw(spark, data_dir, "call_records")
+    if raw is None:
+        return calls_ops.from_detail(_built(spark, data_dir, "calls_detail"))
+    return calls_ops.metric_calls(raw)
 
 
 def mart(spark: SparkSession, data_dir: str, keep_ingested_at: bool = False) -> DataFrame:
-    """The revenue mart: the stored one when ``data_dir`` holds it, else a plan over the raw tables."""
-    built = built_table(spark, data_dir, "revenue_mart")
-    if built is not None and not keep_ingested_at:
-        use_utc(spark)
-        return read_table(spark, built, schemas.REVENUE_MART)
+    """The revenue mart as a plan over the raw tables, or the stored one in a folder of built tables."""
+    if not keep_ingested_at and _raw(spark, data_dir, "call_records") is None:
+        return _built(spark, data_dir, "revenue_mart")
     prices = price_list(spark, data_dir)
     return build_mart(metric_calls(spark, data_dir),
                       messages_detail(wa_conversations(spark, data_dir)),
@@ -280,7 +295,7 @@ def mart_health(spark, data_dir, since=None) -> DataFrame:
 
 def _largest_organization(spark, data_dir) -> str:
     """Name with the most call records: the default organization of single-organization views."""
-    row = (_current_rows(spark, data_dir, "call_records").groupBy("organization_name").count()
+    row = (_current_rows(spark, data_dir, "call_records")[0].groupBy("organization_name").count()
            .orderBy(F.col("count").desc(), F.col("organization_name")).first())
     if row is None:
         raise ValueError(f"no call records in {data_dir}; pass organization_name explicitly")
