@@ -47,14 +47,20 @@ def _log(spark: SparkSession, state_path: str, run_id: str, high_water: str, pha
         f"{state_path}/runs")
 
 
-def run_log(spark: SparkSession, state_path: str) -> list[tuple[str, str, str]]:
-    log = read_if_exists(spark, f"{state_path}/runs", LOG_SCHEMA, "json")
-    return [] if log is None else [tuple(r) for r in log.collect()]
-
+def run_state(spark: SparkSession, state_path: str) -> tuple[str | None, list[tuple[str, str]]]:
+    """The high-water mark of the last committed run and the runs started but never committed.
 
-def committed_mark(entries) -> str | None:
-    marks = [hw for _, hw, phase in entries if phase == "committed"]
-    return max(marks) if marks else None
+    Both are computed by Spark over the log, so the driver receives one value and the few unfinished
+    runs, however many runs the log holds."""
+    log = read_if_exists(spark, f"{state_path}/runs", LOG_SCHEMA, "json")
+    if log is None:
+        return None, []
+    committed = log.filter(F.col("phase") == "committed")
+    mark = committed.agg(F.max("high_water").alias("m")).first()["m"]
+    pending = (log.filter(F.col("phase") == "started")
+                  .join(committed.select("run_id"), "run_id", "left_anti")
+                  .select("run_id", "high_water").distinct().orderBy("high_water").collect())
+    return mark, [(r["run_id"], r["high_water"]) for r in pending]
 
 
 def read_mart(spark: SparkSession, mart_path: str) -> DataFrame:
@@ -77,9 +83,7 @@ def refresh_mart(spark: SparkSession, call_records: DataFrame, wa_conversations:
 
     Returns the mart after the run.
     """
-    entries = run_log(spark, state_path)
-    done = {r for r, _, phase in entries if phase == "committed"}
-    pending = [(r, hw) for r, hw, phase in entries if phase == "started" and r not in done]
+    low, pending = run_state(spark, state_path)
     card = rate_card(price_list)
     for run_id, high_water in pending:
         # a run that stopped: if its merge was fully staged, finish replacing partitions and commit it;
@@ -88,8 +92,7 @@ def refresh_mart(spark: SparkSession, call_records: DataFrame, wa_conversations:
         if ready is not None:
             apply(*ready, mart_path, MART_PARTITIONS)
             _log(spark, state_path, run_id, high_water, "committed")
-            entries.append((run_id, high_water, "committed"))
-    low = committed_mark(entries)
+            low = high_water if low is None or high_water > low else low
     high = (up_to.strftime("%Y-%m-%d %H:%M:%S.%f") if isinstance(up_to, dt.datetime) else up_to) \
         if up_to is not None else _snapshot_mark(call_records, wa_conversations)
     if high is None or (low is not None and high <= low):

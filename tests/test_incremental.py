@@ -110,3 +110,29 @@ def test_backfill_rows_equal_single_instant_feeds(spark, sf001):
         got = sorted((r["metric"], r["organization_code"], r["main_severity"]) for r in backfill.filter(
             F.col("evaluated_at") == F.lit(instant.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")).collect())
         assert got == want
+
+
+def test_refresh_finishes_a_run_that_stopped_after_staging(spark, sf001):
+    """A run whose merge was staged but never applied nor committed is completed by the next run."""
+    from callpulse.streaming.refresh import (MART_KEY, MART_PARTITIONS, STORED_MART, _log, refresh_mart, run_state)
+    from callpulse.streaming.upsert import merged_content, stage
+    from callpulse.operators.calls import metric_calls
+    from callpulse.operators.mart import build_mart
+    from callpulse.operators.messages import messages_detail
+    from callpulse.operators.rate_card import rate_card
+
+    calls, messages, prices = (jobs.call_records(spark, sf001), jobs.wa_conversations(spark, sf001),
+                               jobs.price_list(spark, sf001))
+    base = tempfile.mkdtemp(prefix="refresh-stop-")
+    first, second = "2026-06-01 00:00:00.000000", "2026-11-20 00:00:00.000000"
+    refresh_mart(spark, calls, messages, prices, f"{base}/mart", f"{base}/state", up_to=first)
+    window = (F.col("ingested_at") > F.lit(first).cast("timestamp")) & (F.col("ingested_at") <= F.lit(second).cast("timestamp"))
+    rows = build_mart(metric_calls(calls.filter(window)), messages_detail(messages.filter(window)), rate_card(prices),
+                      keep_ingested_at=True)
+    _log(spark, f"{base}/state", "stopped-run", second, "started")
+    content, touched = merged_content(spark, rows, f"{base}/mart", MART_KEY, "ingested_at", MART_PARTITIONS, STORED_MART)
+    stage(content, touched, f"{base}/state/staging/stopped-run", MART_PARTITIONS)
+    assert run_state(spark, f"{base}/state") == (first, [("stopped-run", second)])
+    final = refresh_mart(spark, calls, messages, prices, f"{base}/mart", f"{base}/state")
+    assert run_state(spark, f"{base}/state")[1] == []
+    assert _rows(final) == _rows(jobs.mart(spark, sf001))
