@@ -227,8 +227,8 @@ def billable_rate(spark, data_dir, as_of=None, filters: Filters | None = None) -
     return revenue.billable_rate(mart(spark, data_dir), _revenue_date(spark, data_dir, as_of), filters)
 
 
-def yoy_rate(spark, data_dir, as_of=None, filters: Filters | None = None) -> DataFrame:
-    return revenue.yoy_rate(mart(spark, data_dir), _revenue_date(spark, data_dir, as_of), filters)
+def yoy_rate(spark, data_dir, as_of=None, filters: Filters | None = None, to_date: bool = False) -> DataFrame:
+    return revenue.yoy_rate(mart(spark, data_dir), _revenue_date(spark, data_dir, as_of), filters, to_date)
 
 
 def mom_rate(spark, data_dir, as_of=None, filters: Filters | None = None) -> DataFrame:
@@ -243,12 +243,12 @@ def revenue_kpi_board(spark, data_dir, as_of=None, filters: Filters | None = Non
     return revenue.revenue_kpi_board(mart(spark, data_dir), _revenue_date(spark, data_dir, as_of), filters)
 
 
-def mom_trend(spark, data_dir, as_of=None, filters: Filters | None = None) -> DataFrame:
-    return revenue.mom_trend(mart(spark, data_dir), _revenue_date(spark, data_dir, as_of), filters)
+def mom_trend(spark, data_dir, as_of=None, filters: Filters | None = None, cumulative: bool = False) -> DataFrame:
+    return revenue.mom_trend(mart(spark, data_dir), _revenue_date(spark, data_dir, as_of), filters, cumulative)
 
 
-def qoq_trend(spark, data_dir, as_of=None, filters: Filters | None = None) -> DataFrame:
-    return revenue.qoq_trend(mart(spark, data_dir), _revenue_date(spark, data_dir, as_of), filters)
+def qoq_trend(spark, data_dir, as_of=None, filters: Filters | None = None, cumulative: bool = False) -> DataFrame:
+    return revenue.qoq_trend(mart(spark, data_dir), _revenue_date(spark, data_dir, as_of), filters, cumulative)
 
 
 def revenue_by_org(spark, data_dir, as_of=None, filters: Filters | None = None) -> DataFrame:

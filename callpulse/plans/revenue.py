@@ -90,6 +90,8 @@ def _periods(as_of: dt.date) -> dict[str, Column]:
     return {
         "current_month": _month_to_date(as_of),
         "last_year_month": F.col("revenue_month") == F.lit(last_year_month),
+        "last_year_month_cut": (F.col("revenue_month") == F.lit(last_year_month))
+                               & (F.col("day_of_month") <= F.lit(as_of.day)),
         "prev_month_cut": (F.col("revenue_month") == F.lit(prev_month)) & (F.col("day_of_month") <= F.lit(as_of.day)),
         "current_quarter": _between("revenue_date", quarter, as_of) & (F.col("revenue_quarter") == F.lit(quarter)),
         "prev_quarter_cut": (F.col("revenue_quarter") == F.lit(prev_quarter))
@@ -105,9 +107,11 @@ def _growth(mart: DataFrame, as_of, filters, current: str, previous: str, name:
                   .select(_growth_pct(F.col("a"), F.col("b")).cast("double").alias(name)))
 
 
-def yoy_rate(mart: DataFrame, as_of, filters: Filters | None = None) -> DataFrame:
-    """Month so far against the whole same month one year before (no day cut-off on the old month)."""
-    return _growth(mart, as_of, filters, "current_month", "last_year_month", "yoy_pct")
+def yoy_rate(mart: DataFrame, as_of, filters: Filters | None = None, to_date: bool = False) -> DataFrame:
+    """Month so far against the whole same month one year before (no day cut-off on the old month);
+    with ``to_date`` the old month is cut at the same day of month, like the other growth cards."""
+    previous = "last_year_month_cut" if to_date else "last_year_month"
+    return _growth(mart, as_of, filters, "current_month", previous, "yoy_pct")
 
 
 def mom_rate(mart: DataFrame, as_of, filters: Filters | None = None) -> DataFrame:
@@ -147,19 +151,30 @@ def revenue_kpi_board(mart: DataFrame, as_of, filters: Filters | None = None) ->
     )
 
 
-def mom_trend(mart: DataFrame, as_of, filters: Filters | None = None) -> DataFrame:
-    """Per day of month: revenue of this month and of the previous month, days up to as_of's day."""
+def _running(trend: DataFrame, day: str, *values: str) -> DataFrame:
+    """Running totals of ``values`` in ``day`` order. The window has no partition key on purpose: it runs
+    over the aggregated trend, at most 92 rows, never over mart rows."""
+    w = Window.orderBy(day).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return trend.withColumns({v: F.sum(v).over(w) for v in values})
+
+
+def mom_trend(mart: DataFrame, as_of, filters: Filters | None = None, cumulative: bool = False) -> DataFrame:
+    """Per day of month: revenue of this month and of the previous month, days up to as_of's day;
+    with ``cumulative`` each day shows the month's running total instead."""
     as_of = as_date(as_of)
     p = _periods(as_of)
     scoped = apply_filters(mart, filters, "revenue_date").filter(p["current_month"] | p["prev_month_cut"])
-    return (scoped.groupBy("day_of_month")
-                  .agg(F.coalesce(_sum_double(cond=p["current_month"]), F.lit(0.0)).alias("revenue_mes_actual"),
-                       F.coalesce(_sum_double(cond=p["prev_month_cut"]), F.lit(0.0)).alias("revenue_mes_anterior"))
-                  .orderBy("day_of_month"))
+    trend = (scoped.groupBy("day_of_month")
+                   .agg(F.coalesce(_sum_double(cond=p["current_month"]), F.lit(0.0)).alias("revenue_mes_actual"),
+                        F.coalesce(_sum_double(cond=p["prev_month_cut"]), F.lit(0.0)).alias("revenue_mes_anterior")))
+    if cumulative:
+        trend = _running(trend, "day_of_month", "revenue_mes_actual", "revenue_mes_anterior")
+    return trend.orderBy("day_of_month")
 
 
-def qoq_trend(mart: DataFrame, as_of, filters: Filters | None = None) -> DataFrame:
-    """Per day of quarter: revenue of this quarter and of the previous one, days up to as_of's."""
+def qoq_trend(mart: DataFrame, as_of, filters: Filters | None = None, cumulative: bool = False) -> DataFrame:
+    """Per day of quarter: revenue of this quarter and of the previous one, days up to as_of's; with
+    ``cumulative`` each day shows the quarter's running total instead."""
     as_of = as_date(as_of)
     quarter = _quarter_start(as_of)
     prev_quarter = _add_months(quarter, -3)
@@ -168,10 +183,12 @@ def qoq_trend(mart: DataFrame, as_of, filters: Filters | None = None) -> DataFra
     cur = _between("revenue_date", quarter, as_of) & (F.col("revenue_quarter") == F.lit(quarter))
     prev = (F.col("revenue_quarter") == F.lit(prev_quarter)) & (doq <= F.lit(k))
     scoped = apply_filters(mart, filters, "revenue_date").filter(cur | prev)
-    return (scoped.groupBy(doq.cast("int").alias("day_of_quarter"))
-                  .agg(F.coalesce(_sum_double(cond=cur), F.lit(0.0)).alias("revenue_q_actual"),
-                       F.coalesce(_sum_double(cond=prev), F.lit(0.0)).alias("revenue_q_anterior"))
-                  .orderBy("day_of_quarter"))
+    trend = (scoped.groupBy(doq.cast("int").alias("day_of_quarter"))
+                   .agg(F.coalesce(_sum_double(cond=cur), F.lit(0.0)).alias("revenue_q_actual"),
+                        F.coalesce(_sum_double(cond=prev), F.lit(0.0)).alias("revenue_q_anterior")))
+    if cumulative:
+        trend = _running(trend, "day_of_quarter", "revenue_q_actual", "revenue_q_anterior")
+    return trend.orderBy("day_of_quarter")
 
 
 def revenue_by_org(mart: DataFrame, as_of, filters: Filters | None = None) -> DataFrame:

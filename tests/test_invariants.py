@@ -90,3 +90,30 @@ def test_single_baseline_agrees_with_live_summary(spark, incident_dir, name):
         assert row["severity"] == summary[key][COMPARISON_COLUMN[comparison]], key
         compared += 1
     assert compared > 0
+
+
+@pytest.mark.parametrize("report,day", [("mom_trend", "day_of_month"), ("qoq_trend", "day_of_quarter")])
+def test_cumulative_trend_is_the_running_total(spark, mart_and_date, report, day):
+    mart, as_of = mart_and_date
+    fn = getattr(revenue, report)
+    daily = fn(mart, as_of).collect()
+    running = fn(mart, as_of, cumulative=True).collect()
+    assert [r[day] for r in running] == [r[day] for r in daily]
+    totals = [0.0, 0.0]
+    for d, r in zip(daily, running):
+        totals = [totals[0] + d[1], totals[1] + d[2]]
+        assert math.isclose(r[1], totals[0], rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(r[2], totals[1], rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_year_over_year_to_date_cuts_last_year_at_the_same_day(spark, mart_and_date):
+    import datetime as dt
+    mart, _ = mart_and_date
+    as_of = dt.date(2026, 8, 20)     # August 2025 is in the data, so both months have revenue
+    a = revenue.mtd_revenue(mart, as_of).first()[0] or 0.0
+    b = (mart.filter((F.col("revenue_month") == F.lit(dt.date(2025, 8, 1))) & (F.col("day_of_month") <= 20))
+             .agg(F.sum(F.col("revenue").cast("double"))).first()[0])
+    got = revenue.yoy_rate(mart, as_of, to_date=True).first()["yoy_pct"]
+    assert got == round((a - b) * 100 / b, 1)
+    whole = revenue.yoy_rate(mart, as_of).first()["yoy_pct"]
+    assert whole != got
