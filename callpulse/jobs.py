@@ -452,8 +452,9 @@ def hourly_base(spark, data_dir, as_of=None):
 # ------------------------------------------------------------------------------------ hourly checks
 
 def _hourly(metric):
-    def job(spark, data_dir, as_of=None, lookback_days: int = 14) -> DataFrame:
-        return hourly.hourly_check(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of), metric, lookback_days)
+    def job(spark, data_dir, as_of=None, lookback_days: int = 14, extras: bool = False) -> DataFrame:
+        return hourly.hourly_check(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of), metric,
+                                   lookback_days, extras)
     job.__name__ = f"hourly_{metric}"
     job.__doc__ = f"Hour-by-hour {metric} check of the last seven days against three baselines."
     return job

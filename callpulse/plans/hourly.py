@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from callpulse.functions.calls import COMPLETED_FAMILY, count_if
 from callpulse.functions.clock import Clock
-from callpulse.operators.detectors import INSUFFICIENT, z_score, z_severity
+from callpulse.operators.detectors import INSUFFICIENT, consensus, z_score, z_severity
 
 HOUR_KEYS = ["organization_code", "country", "hour_of_day"]
 DISPLAY_DAYS = 7
@@ -63,8 +63,11 @@ def hourly_counts(calls: DataFrame, as_of, lookback_days: int) -> DataFrame:
         *[F.sum(c).alias(c) for c in sums], F.collect_set("organization_name").alias("names"))
 
 
-def hourly_check(calls: DataFrame, as_of, metric: str, lookback_days: int = 14) -> DataFrame:
-    """One row per closed hour of the last seven days and organization code, name and country."""
+def hourly_check(calls: DataFrame, as_of, metric: str, lookback_days: int = 14, extras: bool = False) -> DataFrame:
+    """One row per closed hour of the last seven days and organization code, name and country.
+
+    ``extras`` appends the columns the dashboards document beyond the published ones: eval_date,
+    hour_of_day and main_severity (the consensus of the three comparisons)."""
     clock = Clock.of(as_of)
     value, minimum, avg_round, direction, rounded = HOURLY_POLICIES[metric]
     counts = hourly_counts(calls, clock, lookback_days)
@@ -102,7 +105,13 @@ def hourly_check(calls: DataFrame, as_of, metric: str, lookback_days: int = 14)
         cols += [b.cast("double").alias(f"baseline_{comp}"),
                  (F.col("v") - F.coalesce(b, F.lit(0.0))).cast("double").alias(f"change_{comp}"),
                  z.cast("double").alias(f"z_score_{comp}"), sev.alias(f"severity_{comp}")]
-    return display.select(*cols).orderBy(F.col("eval_hour").desc(), "organization_name", "country")
+    if extras:
+        cols += [F.col("created_date").alias("eval_date"), F.col("hour_of_day").cast("int")]
+    out = display.select(*cols)
+    if extras:
+        out = out.withColumn("main_severity", consensus(F.col("severity_dod"), F.col("severity_wow"),
+                                                        F.col("severity_30d")))
+    return out.orderBy(F.col("eval_hour").desc(), "organization_name", "country")
 
 
 # Reference SQL (DuckDB) of the hourly checks at the default evaluation instant and lookback 14 days.

@@ -117,3 +117,18 @@ def test_year_over_year_to_date_cuts_last_year_at_the_same_day(spark, mart_and_d
     assert got == round((a - b) * 100 / b, 1)
     whole = revenue.yoy_rate(mart, as_of).first()["yoy_pct"]
     assert whole != got
+
+
+def test_hourly_extras_add_day_hour_and_consensus(spark, sf001):
+    plain = jobs.hourly_volume(spark, sf001, lookback_days=30)
+    extra = jobs.hourly_volume(spark, sf001, lookback_days=30, extras=True)
+    assert extra.columns == plain.columns + ["eval_date", "hour_of_day", "main_severity"]
+    rows = extra.collect()
+    assert rows
+    for r in rows:
+        assert r["eval_date"] == r["eval_hour"].date() and r["hour_of_day"] == r["eval_hour"].hour
+        sevs = (r["severity_dod"], r["severity_wow"], r["severity_30d"])
+        want = ("CRITICAL" if all(s == "CRITICAL" for s in sevs)
+                else "WARNING" if all(s in ("CRITICAL", "WARNING") for s in sevs) else "FINE")
+        assert r["main_severity"] == want
+    assert rows_of_spark(extra.drop("eval_date", "hour_of_day", "main_severity")) == rows_of_spark(plain)
