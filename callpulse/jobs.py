@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from callpulse import schemas
 from callpulse.functions.clock import Clock, as_date
-from callpulse.functions.filters import Filters
+from callpulse.functions.filters import Filters, apply_filters
 from callpulse.operators import calls as calls_ops
 from callpulse.operators.joins import is_small
 from callpulse.operators.mart import build_mart
@@ -329,24 +329,32 @@ def unpriced_traffic(spark, data_dir) -> DataFrame:
 
 # ----------------------------------------------------------------------------------- call detectors
 
-def daily_table(spark, data_dir, as_of=None) -> DataFrame:
+def filtered_calls(spark, data_dir, filters: Filters | None = None) -> DataFrame:
+    """Metric calls restricted by the organization-name and country filters of the call dashboards.
+
+    The filter applies to the one call scan every baseline is computed from, so today and the
+    baselines are filtered alike."""
+    return apply_filters(metric_calls(spark, data_dir), filters, columns=("organization_name", "country"))
+
+
+def daily_table(spark, data_dir, as_of=None, filters: Filters | None = None) -> DataFrame:
     """The daily-to-minute table at ``as_of`` (default: snapshot time)."""
-    return daily_ops.daily_to_minute(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of))
+    return daily_ops.daily_to_minute(filtered_calls(spark, data_dir, filters), _clock(spark, data_dir, as_of))
 
 
-def daily_to_minute_metrics(spark, data_dir, as_of=None) -> DataFrame:
-    return daily_ops.daily_to_minute_metrics(daily_table(spark, data_dir, as_of))
+def daily_to_minute_metrics(spark, data_dir, as_of=None, filters: Filters | None = None) -> DataFrame:
+    return daily_ops.daily_to_minute_metrics(daily_table(spark, data_dir, as_of, filters))
 
 
-def detector_terms(spark, data_dir, as_of=None, metric: str | None = None) -> DataFrame:
+def detector_terms(spark, data_dir, as_of=None, metric: str | None = None, filters: Filters | None = None) -> DataFrame:
     """Terms of one metric, or of all five when ``metric`` is None."""
     metrics = detector_ops.METRICS if metric is None else (metric,)
-    return detector_ops.detector_terms_view(materialize(spark, daily_table(spark, data_dir, as_of)), metrics)
+    return detector_ops.detector_terms_view(materialize(spark, daily_table(spark, data_dir, as_of, filters)), metrics)
 
 
 def _current(metric):
-    def job(spark, data_dir, as_of=None) -> DataFrame:
-        return detector_views.current_summary(daily_table(spark, data_dir, as_of), metric)
+    def job(spark, data_dir, as_of=None, filters: Filters | None = None) -> DataFrame:
+        return detector_views.current_summary(daily_table(spark, data_dir, as_of, filters), metric)
     job.__name__ = f"current_{metric}"
     job.__doc__ = f"Live {metric} check per organization and country against the three baselines."
     return job
@@ -360,8 +368,8 @@ current_duration = _current("duration")
 
 
 def _single(metric, comparison, name):
-    def job(spark, data_dir, as_of=None) -> DataFrame:
-        return detector_views.single_baseline(daily_table(spark, data_dir, as_of), metric, comparison)
+    def job(spark, data_dir, as_of=None, filters: Filters | None = None) -> DataFrame:
+        return detector_views.single_baseline(daily_table(spark, data_dir, as_of, filters), metric, comparison)
     job.__name__ = name
     job.__doc__ = f"Single-baseline {metric} check ({comparison}) with the reason when data are insufficient."
     return job
@@ -385,8 +393,8 @@ duration_vs_weekday_mean = _single("duration", "30d", "duration_vs_weekday_mean"
 
 
 def _alert(metric, name):
-    def job(spark, data_dir, as_of=None) -> DataFrame:
-        return detector_views.consensus_alert(daily_table(spark, data_dir, as_of), metric).drop("evaluated_at")
+    def job(spark, data_dir, as_of=None, filters: Filters | None = None) -> DataFrame:
+        return detector_views.consensus_alert(daily_table(spark, data_dir, as_of, filters), metric).drop("evaluated_at")
     job.__name__ = name
     job.__doc__ = f"Consensus {metric} alert: rows only where all three comparisons agree on WARNING or CRITICAL."
     return job
@@ -441,19 +449,20 @@ def all_orgs_heatmap(spark, data_dir, as_of=None, start=None, end=None):
     return charts.heatmap(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of), None, start, end)
 
 
-def current_base(spark, data_dir, as_of=None):
-    return charts.current_base(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of))
+def current_base(spark, data_dir, as_of=None, filters: Filters | None = None):
+    return charts.current_base(filtered_calls(spark, data_dir, filters), _clock(spark, data_dir, as_of))
 
 
-def hourly_base(spark, data_dir, as_of=None):
-    return charts.hourly_base(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of))
+def hourly_base(spark, data_dir, as_of=None, filters: Filters | None = None):
+    return charts.hourly_base(filtered_calls(spark, data_dir, filters), _clock(spark, data_dir, as_of))
 
 
 # ------------------------------------------------------------------------------------ hourly checks
 
 def _hourly(metric):
-    def job(spark, data_dir, as_of=None, lookback_days: int = 14, extras: bool = False) -> DataFrame:
-        return hourly.hourly_check(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of), metric,
+    def job(spark, data_dir, as_of=None, lookback_days: int = 14, extras: bool = False,
+            filters: Filters | None = None) -> DataFrame:
+        return hourly.hourly_check(filtered_calls(spark, data_dir, filters), _clock(spark, data_dir, as_of), metric,
                                    lookback_days, extras)
     job.__name__ = f"hourly_{metric}"
     job.__doc__ = f"Hour-by-hour {metric} check of the last seven days against three baselines."

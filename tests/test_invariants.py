@@ -132,3 +132,24 @@ def test_hourly_extras_add_day_hour_and_consensus(spark, sf001):
                 else "WARNING" if all(s in ("CRITICAL", "WARNING") for s in sevs) else "FINE")
         assert r["main_severity"] == want
     assert rows_of_spark(extra.drop("eval_date", "hour_of_day", "main_severity")) == rows_of_spark(plain)
+
+
+@pytest.mark.parametrize("name", ["current_volume", "current_quality", "volume_vs_last_week", "alert_volume_drop",
+                                  "current_base", "hourly_base", "hourly_completion", "daily_to_minute_metrics"])
+def test_call_filters_equal_prefiltered_calls(spark, incident_dir, tmp_path, name):
+    """A name and country filter gives what the same job gives on a call log holding only those calls."""
+    import pyarrow.compute as pc
+    table = _incident_records()
+    keep = pc.and_(pc.is_in(table["organization_name"], pa_values(["Alfa", "Gama"])),
+                   pc.is_in(table["country"], pa_values(["PE", "MX"])))
+    pq.write_table(table.filter(keep), tmp_path / "call_records.parquet")
+    job = getattr(jobs, name)
+    got = job(spark, incident_dir, as_of=AS_OF, filters=Filters(organization_name=["Alfa", "Gama"], country=["PE", "MX"]))
+    want = job(spark, str(tmp_path), as_of=AS_OF)
+    assert got.count() > 0
+    assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def pa_values(values):
+    import pyarrow as pa
+    return pa.array(values)
