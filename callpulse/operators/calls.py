@@ -19,7 +19,7 @@ def latest_per_key(df: DataFrame, key: str, order_col: str = "ingested_at") -> D
     """Keep the row with the greatest ``order_col`` per ``key``.
 
     One hash shuffle on ``key`` (a high-cardinality id, so no hot partition) and a sort inside each
-    partition; rows tied on (key, order_col) are copies by contract, so either may be kept.
+    partition; rows tied on (key, order_col) are copies of one delivery, so either may be kept.
     """
     w = Window.partitionBy(key).orderBy(F.col(order_col).desc())
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")

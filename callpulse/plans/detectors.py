@@ -355,8 +355,8 @@ def current_summary_sql(metric: str, as_of: str | None = None,
     cols.append("main_severity")
     return _daily_prefix(as_of, clock_tables) + terms_sql(metric) + f""",
 rated AS (SELECT *, {_severities_sql(metric, ('dod',))} FROM zs),
-judged AS (SELECT *, {_CONSENSUS_SQL} AS main_severity FROM rated)
-SELECT {', '.join(cols)} FROM judged"""
+agreed AS (SELECT *, {_CONSENSUS_SQL} AS main_severity FROM rated)
+SELECT {', '.join(cols)} FROM agreed"""
 
 
 def detector_terms_sql(as_of: str | None = None) -> str:
@@ -364,11 +364,11 @@ def detector_terms_sql(as_of: str | None = None) -> str:
     for metric in POLICIES:
         parts.append("(" + _daily_prefix(as_of) + terms_sql(metric) + f""",
 rated AS (SELECT *, {_severities_sql(metric, ('dod', 'wow'))} FROM zs),
-judged AS (SELECT *, {_CONSENSUS_SQL} AS main_severity FROM rated)
+agreed AS (SELECT *, {_CONSENSUS_SQL} AS main_severity FROM rated)
 SELECT organization_code, organization_name, country, '{metric}' AS metric, CAST(t AS DOUBLE) AS t,
        CAST(y AS DOUBLE) AS y, CAST(w AS DOUBLE) AS w, CAST(avg_wd AS DOUBLE) AS avg_wd, sd_all, sd_wd,
        CAST(n_all AS BIGINT) AS n_all, CAST(n_wd AS BIGINT) AS n_wd, z_dod, z_wow, z_30d, main_severity
-FROM judged)""")
+FROM agreed)""")
     return "\nUNION ALL\n".join(parts)
 
 
@@ -426,11 +426,11 @@ def consensus_alert_sql(metric: str, as_of: str | None = None) -> str:
                  "THEN 'TOO_LONG' ELSE 'TOO_SHORT' END AS anomaly_type")
     return _daily_prefix(as_of) + terms_sql(metric) + f""",
 rated AS (SELECT *, {_severities_sql(metric, ('dod', 'wow'))} FROM zs),
-judged AS (SELECT *, {_CONSENSUS_SQL} AS main_severity FROM rated)
+agreed AS (SELECT *, {_CONSENSUS_SQL} AS main_severity FROM rated)
 SELECT organization_code, organization_name, country, CAST(t AS DOUBLE) AS current_value,
        CAST(z_dod AS DOUBLE) AS z_score_dod, CAST(z_wow AS DOUBLE) AS z_score_wow,
        CAST(z_30d AS DOUBLE) AS z_score_30d, severity_dod, severity_wow, severity_30d, main_severity{extra}
-FROM judged WHERE main_severity IN ('CRITICAL', 'WARNING')"""
+FROM agreed WHERE main_severity IN ('CRITICAL', 'WARNING')"""
 
 
 CURRENT_VOLUME_SQL = current_summary_sql("volume")
