@@ -7,11 +7,19 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
+# Initial shuffle partitions of a cluster session. AQE can only merge partitions, never split them, so a
+# cluster starts high and AQE coalesces towards the advisory size: at 100 TB of call records the narrow
+# de-duplication shuffle is a few TB, i.e. thousands of 256 MB partitions; small inputs end up in a few.
+CLUSTER_INITIAL_PARTITIONS = 16384
+ADVISORY_PARTITION_SIZE = "256m"
+
+
 def build_session(app_name: str = "callpulse", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """A SparkSession with the settings every job of this library expects.
 
-    On a cluster pass no master (the launcher decides) and leave shuffle partitions to AQE.
+    On a cluster pass no master (the launcher decides): shuffles start at ``CLUSTER_INITIAL_PARTITIONS``
+    and AQE coalesces them. A local session keeps Spark's default unless ``shuffle_partitions`` is given.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -25,8 +33,12 @@ def build_session(app_name: str = "callpulse", master: str | None = None,
                .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
+    builder = builder.config("spark.sql.adaptive.advisoryPartitionSizeInBytes", ADVISORY_PARTITION_SIZE)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    elif not master:
+        builder = builder.config("spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+                                 str(CLUSTER_INITIAL_PARTITIONS))
     spark = builder.getOrCreate()
     use_utc(spark)
     return spark
