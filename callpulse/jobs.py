@@ -434,19 +434,26 @@ def alert_backfill(spark, data_dir, start=None, end=None, step: int = 5, feed_pa
 
 # ------------------------------------------------------------------------------- charts and bases
 
-def hourly_heatmap(spark, data_dir, as_of=None, organization_name: str | None = None, start=None, end=None):
+def _country_calls(spark, data_dir, country) -> DataFrame:
+    return filtered_calls(spark, data_dir, Filters(country=country) if country is not None else None)
+
+
+def hourly_heatmap(spark, data_dir, as_of=None, organization_name: str | None = None, start=None, end=None,
+                   country=None):
+    """``country``: one or more markets (default all)."""
     name = organization_name or _largest_organization(spark, data_dir)
-    return charts.heatmap(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of), name, start, end)
+    return charts.heatmap(_country_calls(spark, data_dir, country), _clock(spark, data_dir, as_of), name, start, end)
 
 
-def completed_heatmap(spark, data_dir, as_of=None, organization_name: str | None = None, start=None, end=None):
+def completed_heatmap(spark, data_dir, as_of=None, organization_name: str | None = None, start=None, end=None,
+                      country=None):
     name = organization_name or _largest_organization(spark, data_dir)
-    return charts.heatmap(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of), name, start, end,
+    return charts.heatmap(_country_calls(spark, data_dir, country), _clock(spark, data_dir, as_of), name, start, end,
                    completed_only=True)
 
 
-def all_orgs_heatmap(spark, data_dir, as_of=None, start=None, end=None):
-    return charts.heatmap(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of), None, start, end)
+def all_orgs_heatmap(spark, data_dir, as_of=None, start=None, end=None, country=None):
+    return charts.heatmap(_country_calls(spark, data_dir, country), _clock(spark, data_dir, as_of), None, start, end)
 
 
 def current_base(spark, data_dir, as_of=None, filters: Filters | None = None):

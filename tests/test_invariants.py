@@ -153,3 +153,10 @@ def test_call_filters_equal_prefiltered_calls(spark, incident_dir, tmp_path, nam
 def pa_values(values):
     import pyarrow as pa
     return pa.array(values)
+
+
+def test_heatmap_country_filter_keeps_only_those_markets(spark, sf001):
+    every = jobs.all_orgs_heatmap(spark, sf001)
+    countries = sorted({r["country"] for r in every.select("country").distinct().collect()})[:2]
+    picked = jobs.all_orgs_heatmap(spark, sf001, country=countries)
+    assert rows_of_spark(picked) == rows_of_spark(every.filter(F.col("country").isin(countries)))
