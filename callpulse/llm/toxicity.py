@@ -20,7 +20,7 @@ from callpulse.llm.textscan import Slice, slices, words
 SAMPLE_DOCS = 6_000  # labelled documents that the classifier is trained and calibrated on, at most, half of them toxic
 BUCKETS, WIDTH, FILTERS, SIZES = 1 << 15, 16, 16, (1, 2, 3)
 THRESHOLD = 0.7
-EPOCHS, BATCH, RATE = 10, 32, 0.05
+EPOCHS, BATCH, RATE = 14, 32, 0.05
 
 
 def tokens(part: Slice) -> tuple[np.ndarray, np.ndarray]:
@@ -30,12 +30,15 @@ def tokens(part: Slice) -> tuple[np.ndarray, np.ndarray]:
 
 
 class TextFilters:
-    """Embeddings, filters and output weights, trained by Adagrad on the filters' strongest responses."""
+    """Embeddings, filters and output weights, trained by Adagrad on the filters' strongest responses.
+
+    Embeddings start near zero, so that words without evidence hardly move a filter.
+    """
 
     def __init__(self, seed: int = 1) -> None:
         random = np.random.default_rng(seed)
-        self.embed = random.normal(0, 0.3, (BUCKETS, WIDTH)).astype(np.float32)
-        self.filters = [random.normal(0, 0.3, (size * WIDTH, FILTERS)).astype(np.float32) for size in SIZES]
+        self.embed = random.normal(0, 0.01, (BUCKETS, WIDTH)).astype(np.float32)
+        self.filters = [random.normal(0, 0.5, (size * WIDTH, FILTERS)).astype(np.float32) for size in SIZES]
         self.bias = np.zeros(len(SIZES) * FILTERS, dtype=np.float32)
         self.out = random.normal(0, 0.1, len(SIZES) * FILTERS + 1).astype(np.float32)
 
