@@ -95,15 +95,14 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = WINDOW_WO
         for batch in batches:
             found = batch.column("text").cast(pa.binary()).to_pylist()
             starts, ends = batch.column("starts").to_pylist(), batch.column("ends").to_pylist()
-            total, kept = [], []
-            for text, a, b in zip(found, starts, ends):
+            total, removed, kept = [], [], []
+            for text, a, b in zip(found, starts, ends):  # one text's words at a time
                 all_words = (text or b"").split()
+                left = [w for start, end in zip([0, *b], [*a, len(all_words)]) for w in all_words[start:end]] if a else all_words
                 total.append(len(all_words))
-                if a:
-                    all_words = [w for start, end in zip([0, *b], [*a, len(all_words)]) for w in all_words[start:end]]
-                kept.append(all_words)
-            removed = [n - len(k) for n, k in zip(total, kept)]
-            yield pa.RecordBatch.from_arrays([batch.column("given"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array([b" ".join(k) for k in kept], pa.binary())],
+                removed.append(len(all_words) - len(left))
+                kept.append(b" ".join(left))
+            yield pa.RecordBatch.from_arrays([batch.column("given"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary())],
                                              ["given", "n_words", "n_removed", "kept"])
 
     runs = removable(spark, docs, window)

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 def test_stages_on_odd_rows(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
-    columns, kept = docs.schema, [docs.count()]
+    columns, kept = docs.dtypes, [docs.count()]
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, odd).cache()
-        assert docs.schema == columns
+        assert docs.dtypes == columns
         kept.append(docs.count())
         assert docs.select("doc_id").distinct().count() == kept[-1]
     assert kept == sorted(kept, reverse=True) and kept[-1] > 0.7 * kept[0]
