@@ -1,7 +1,7 @@
 """Incremental refresh of a stored revenue mart from newly ingested records.
 
-Each run reads the records whose ``ingested_at`` is later than the high-water mark of the last
-committed run (and not later than this run's snapshot mark), prices them, and upserts their mart rows
+Each run reads the records whose ``ingested_at`` is later than the high-water mark of their source at
+the last committed run, prices them, and upserts their mart rows
 by (communication_unique_id, product): a later record of a call replaces its earlier row, a repeated
 record changes nothing. The run log is an append-only JSON table written by Spark next to the staging
 folders in the state folder; a run is committed only after its rows are in the mart, and a run that
@@ -36,31 +36,34 @@ STORED_MART = T.StructType(
     + [f for f in schemas.REVENUE_MART.fields if f.name in MART_PARTITIONS])
 LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
-    T.StructField("high_water", T.StringType()),
+    T.StructField("calls_mark", T.StringType()),
+    T.StructField("messages_mark", T.StringType()),
     T.StructField("phase", T.StringType()),
 ])
 STAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+Marks = tuple[str | None, str | None]
 
 
-def _log(spark: SparkSession, state_path: str, run_id: str, high_water: str, phase: str) -> None:
-    spark.createDataFrame([(run_id, high_water, phase)], LOG_SCHEMA).coalesce(1).write.mode("append").json(
+def _log(spark: SparkSession, state_path: str, run_id: str, marks: Marks, phase: str) -> None:
+    spark.createDataFrame([(run_id, *marks, phase)], LOG_SCHEMA).coalesce(1).write.mode("append").json(
         f"{state_path}/runs")
 
 
-def run_state(spark: SparkSession, state_path: str) -> tuple[str | None, list[tuple[str, str]]]:
-    """The high-water mark of the last committed run and the runs started but never committed.
+def run_state(spark: SparkSession, state_path: str) -> tuple[Marks, list[tuple[str, Marks]]]:
+    """The high-water marks of the committed runs and the runs started but never committed.
 
-    Both are computed by Spark over the log, so the driver receives one value and the few unfinished
+    Calls and messages have a mark each: either source may lag behind the other and still be read in full.
+    Both are computed by Spark over the log, so the driver receives two values and the few unfinished
     runs, however many runs the log holds."""
     log = read_if_exists(spark, f"{state_path}/runs", LOG_SCHEMA, "json")
     if log is None:
-        return None, []
+        return (None, None), []
     committed = log.filter(F.col("phase") == "committed")
-    mark = committed.agg(F.max("high_water").alias("m")).first()["m"]
+    marks = committed.agg(F.max("calls_mark"), F.max("messages_mark")).first()
     pending = (log.filter(F.col("phase") == "started")
                   .join(committed.select("run_id"), "run_id", "left_anti")
-                  .select("run_id", "high_water").distinct().orderBy("high_water").collect())
-    return mark, [(r["run_id"], r["high_water"]) for r in pending]
+                  .select("run_id", "calls_mark", "messages_mark").distinct().orderBy("calls_mark", "messages_mark").collect())
+    return tuple(marks), [(r["run_id"], (r["calls_mark"], r["messages_mark"])) for r in pending]
 
 
 def read_mart(spark: SparkSession, mart_path: str) -> DataFrame:
@@ -70,11 +73,22 @@ def read_mart(spark: SparkSession, mart_path: str) -> DataFrame:
     return stored.select(*schemas.names(schemas.REVENUE_MART))
 
 
-def _snapshot_mark(call_records: DataFrame, wa_conversations: DataFrame) -> str | None:
-    marks = (call_records.select(F.max("ingested_at").alias("m"))
-             .unionByName(wa_conversations.select(F.max("ingested_at").alias("m")))
-             .agg(F.date_format(F.max("m"), STAMP).alias("m")).first()["m"])
-    return marks
+def _mark(records: DataFrame, up_to: str | None) -> str | None:
+    """The latest ``ingested_at`` of a source, up to a given time."""
+    seen = records if up_to is None else records.filter(F.col("ingested_at") <= F.lit(up_to).cast("timestamp"))
+    return seen.agg(F.date_format(F.max("ingested_at"), STAMP).alias("m")).first()["m"]
+
+
+def _later(a: str | None, b: str | None) -> str | None:
+    return max(a or "", b or "") or None
+
+
+def _between(records: DataFrame, low: str | None, high: str | None) -> DataFrame:
+    """Records ingested after ``low`` and up to ``high``; none if the source has nothing yet."""
+    if high is None:
+        return records.limit(0)
+    recent = records.filter(F.col("ingested_at") <= F.lit(high).cast("timestamp"))
+    return recent if low is None else recent.filter(F.col("ingested_at") > F.lit(low).cast("timestamp"))
 
 
 def refresh_mart(spark: SparkSession, call_records: DataFrame, wa_conversations: DataFrame,
@@ -85,28 +99,21 @@ def refresh_mart(spark: SparkSession, call_records: DataFrame, wa_conversations:
     """
     low, pending = run_state(spark, state_path)
     card = rate_card(price_list)
-    for run_id, high_water in pending:
+    for run_id, marks in pending:
         # a run that stopped: if its merge was fully staged, finish replacing partitions and commit it;
         # otherwise nothing of it reached the mart and the next run covers its records again
         ready = staged(spark, f"{state_path}/staging/{run_id}", STORED_MART, MART_PARTITIONS)
         if ready is not None:
             apply(*ready, mart_path, MART_PARTITIONS)
-            _log(spark, state_path, run_id, high_water, "committed")
-            low = high_water if low is None or high_water > low else low
-    high = (up_to.strftime("%Y-%m-%d %H:%M:%S.%f") if isinstance(up_to, dt.datetime) else up_to) \
-        if up_to is not None else _snapshot_mark(call_records, wa_conversations)
-    if high is None or (low is not None and high <= low):
+            _log(spark, state_path, run_id, marks, "committed")
+            low = tuple(map(_later, low, marks))
+    cap = up_to.strftime("%Y-%m-%d %H:%M:%S.%f") if isinstance(up_to, dt.datetime) else up_to
+    high = tuple(_later(mark, _mark(records, cap)) for mark, records in zip(low, (call_records, wa_conversations)))
+    if high == low:
         return read_mart(spark, mart_path)
-
-    def window(df: DataFrame) -> DataFrame:
-        cond = F.col("ingested_at") <= F.lit(high).cast("timestamp")
-        if low is not None:
-            cond = cond & (F.col("ingested_at") > F.lit(low).cast("timestamp"))
-        return df.filter(cond)
-
-    rows = build_mart(metric_calls(window(call_records)), messages_detail(window(wa_conversations)), card,
-                      keep_ingested_at=True)
-    run_id = f"{high.replace(' ', 'T').replace(':', '')}-{uuid.uuid4().hex[:8]}"
+    rows = build_mart(metric_calls(_between(call_records, low[0], high[0])),
+                      messages_detail(_between(wa_conversations, low[1], high[1])), card, keep_ingested_at=True)
+    run_id = f"{max(filter(None, high)).replace(' ', 'T').replace(':', '')}-{uuid.uuid4().hex[:8]}"
     staging = f"{state_path}/staging/{run_id}"
     _log(spark, state_path, run_id, high, "started")
     upsert(spark, rows, mart_path, MART_KEY, "ingested_at", MART_PARTITIONS, STORED_MART, staging)

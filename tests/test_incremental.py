@@ -29,6 +29,17 @@ def test_refresh_in_steps_equals_full_build(spark, sf001):
     assert _rows(again) == _rows(final)
 
 
+def test_refresh_reads_messages_that_land_a_run_later_than_calls(spark, sf001):
+    calls, messages, prices = (jobs.call_records(spark, sf001), jobs.wa_conversations(spark, sf001),
+                               jobs.price_list(spark, sf001))
+    base = tempfile.mkdtemp(prefix="refresh-late-")
+    landed = messages.filter(F.col("ingested_at") <= F.lit("2026-11-01").cast("timestamp"))
+    refresh_mart(spark, calls, landed, prices, f"{base}/mart", f"{base}/state")
+    final = refresh_mart(spark, calls, messages, prices, f"{base}/mart", f"{base}/state")
+    assert landed.count() < messages.count()
+    assert _rows(final) == _rows(jobs.mart(spark, sf001))
+
+
 def _split_by_ingestion(spark, data_dir, name, folder, cuts):
     """Write a raw table as files in arrival order (records ingested in each interval), to feed a stream."""
     df = spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -129,10 +140,11 @@ def test_refresh_finishes_a_run_that_stopped_after_staging(spark, sf001):
     window = (F.col("ingested_at") > F.lit(first).cast("timestamp")) & (F.col("ingested_at") <= F.lit(second).cast("timestamp"))
     rows = build_mart(metric_calls(calls.filter(window)), messages_detail(messages.filter(window)), rate_card(prices),
                       keep_ingested_at=True)
-    _log(spark, f"{base}/state", "stopped-run", second, "started")
+    seen = run_state(spark, f"{base}/state")[0]
+    _log(spark, f"{base}/state", "stopped-run", (second, second), "started")
     content, touched = merged_content(spark, rows, f"{base}/mart", MART_KEY, "ingested_at", MART_PARTITIONS, STORED_MART)
     stage(content, touched, f"{base}/state/staging/stopped-run", MART_PARTITIONS)
-    assert run_state(spark, f"{base}/state") == (first, [("stopped-run", second)])
+    assert run_state(spark, f"{base}/state") == (seen, [("stopped-run", (second, second))])
     final = refresh_mart(spark, calls, messages, prices, f"{base}/mart", f"{base}/state")
     assert run_state(spark, f"{base}/state")[1] == []
     assert _rows(final) == _rows(jobs.mart(spark, sf001))
