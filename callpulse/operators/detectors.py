@@ -76,13 +76,14 @@ def detector_terms(daily: DataFrame, policy: Policy) -> DataFrame:
     """Terms of one metric per (evaluated_at, organization_code, organization_name, country) of today.
 
     A linear chain of aggregations over the daily table, so the call table is scanned once: the day
-    level sums names per (organization_code, country) and keeps today's per-name rows aside (a name
-    list per organization and day, i.e. one or two entries); the organization level computes all
-    baselines with conditional aggregates; today's names are exploded back at the end.
+    level sums names per (organization_code, country) and keeps today's names aside (one or two per
+    organization and day); the organization level computes today's value and all baselines with
+    conditional aggregates; today's names are exploded back at the end. An organization that carries
+    two names today is judged by all its calls, and both names get the same verdict.
     """
     d = F.col("created_date")
     e = F.col("eval_date")
-    names_today = F.collect_list(F.when(d == e, F.struct("organization_name", *COUNT_COLUMNS)))
+    names_today = F.collect_list(F.when(d == e, F.col("organization_name")))
     per_code = (daily.groupBy(*CODE_KEYS, "eval_date", "created_date")
                      .agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS], names_today.alias("names_today"))
                      .withColumn("v", policy.value())
@@ -94,6 +95,10 @@ def detector_terms(daily: DataFrame, policy: Policy) -> DataFrame:
     today_min_col = policy.today_min[0] if policy.today_min else "total_calls"
     stats = per_code.groupBy(*CODE_KEYS).agg(
         F.max(F.when(d == e, F.col("names_today"))).alias("names_today"),
+        F.max(F.when(d == e, F.col("v"))).alias("t"),
+        F.max(F.when(d == e, F.col(today_min_col))).alias("t_min_count"),
+        F.max(F.when(d == e, F.col("good_calls"))).alias("t_good"),
+        F.max(F.when(d == e, F.col("short_calls"))).alias("t_short"),
         F.max(F.when(yday, F.col("v"))).alias("y"),
         F.max(F.when(yday, F.col(today_min_col))).alias("y_min_count"),
         F.max(F.when(yday, F.col("good_calls"))).alias("y_good"),
@@ -109,11 +114,8 @@ def detector_terms(daily: DataFrame, policy: Policy) -> DataFrame:
         F.round(F.stddev_pop(F.when(weekday, F.col("v"))), policy.sd_round).alias("sd_wd"),
     )
     stat_cols = [c for c in stats.columns if c not in CODE_KEYS and c != "names_today"]
-    today = (stats.filter(F.size("names_today") > 0)
-                  .select(*CODE_KEYS, *stat_cols, F.explode("names_today").alias("r"))
-                  .select(*CODE_KEYS, *stat_cols, "r.*"))
-    terms = today.withColumns({"t": policy.value(), "t_min_count": F.col(today_min_col),
-                               "t_good": F.col("good_calls"), "t_short": F.col("short_calls")})
+    terms = (stats.filter(F.size("names_today") > 0)
+                  .select(*CODE_KEYS, *stat_cols, F.explode("names_today").alias("organization_name")))
     return terms.withColumns({"z_dod": z_score(F.col("t"), F.col("y"), F.col("sd_all")),
                               "z_wow": z_score(F.col("t"), F.col("w"), F.col("sd_wd")),
                               "z_30d": z_score(F.col("t"), F.col("avg_wd"), F.col("sd_wd")),

@@ -231,14 +231,13 @@ def _consensus_message(policy: Policy) -> Column:
 
 # Reference SQL (DuckDB) of the live summaries and the detector terms at the default evaluation instant,
 # generated from the same policies; used by the tests.
-def _value_sql(metric: str, prefix: str = "") -> str:
-    p = prefix
+def _value_sql(metric: str) -> str:
     return {
-        "volume": f"CAST({p}total_calls AS DOUBLE)",
-        "completion": f"round({p}completed_calls / NULLIF({p}total_calls, 0), 4)",
-        "quality": f"round({p}good_calls / NULLIF({p}completed_calls, 0), 4)",
-        "short_call": f"round({p}short_calls / NULLIF({p}completed_calls, 0), 4)",
-        "duration": f"round({p}duration_sum / NULLIF({p}duration_calls, 0), 2)",
+        "volume": f"CAST(total_calls AS DOUBLE)",
+        "completion": f"round(completed_calls / NULLIF(total_calls, 0), 4)",
+        "quality": f"round(good_calls / NULLIF(completed_calls, 0), 4)",
+        "short_call": f"round(short_calls / NULLIF(completed_calls, 0), 4)",
+        "duration": f"round(duration_sum / NULLIF(duration_calls, 0), 2)",
     }[metric]
 
 
@@ -279,9 +278,8 @@ stats AS (
 ),
 today AS (
     SELECT daily.organization_code, daily.organization_name, daily.country, clock.as_of AS evaluated_at,
-           {_value_sql(metric, 'daily.')} AS t, daily.{min_col} AS t_min, daily.good_calls AS t_good,
-           daily.short_calls AS t_short
-    FROM daily, clock WHERE daily.created_date = clock.d
+           vals.v AS t, vals.{min_col} AS t_min, vals.good_calls AS t_good, vals.short_calls AS t_short
+    FROM daily JOIN vals USING (organization_code, country, created_date), clock WHERE daily.created_date = clock.d
 ),
 zs AS (
     SELECT today.*, stats.* EXCLUDE (organization_code, country),

@@ -76,6 +76,11 @@ def _per_code_daily(daily: DataFrame) -> DataFrame:
         F.sum("good_calls").alias("good_calls"))
 
 
+def _names_today(daily: DataFrame) -> DataFrame:
+    """Names that an organization's calls carry today; each gets the verdict on all its calls."""
+    return daily.filter(F.col("created_date") == F.col("eval_date")).select("organization_code", "organization_name", "country")
+
+
 def daily_quality_dual(daily: DataFrame) -> DataFrame:
     """Today's quality against yesterday (r1) and against the 30-day mean (r2); both must be low."""
     per_code = _per_code_daily(daily).filter(F.col("completed_calls") >= QUALITY_DAY_MIN_COMPLETED)
@@ -85,12 +90,9 @@ def daily_quality_dual(daily: DataFrame) -> DataFrame:
     stats = per_code.groupBy("organization_code", "country").agg(
         F.max(F.when(d == F.date_sub(e, 1), q)).alias("q_yday"),
         F.avg(F.when(hist, q)).alias("q_mean"),
-        F.count(F.when(hist, q)).alias("n_days"))
-    today = (daily.filter(F.col("created_date") == F.col("eval_date"))
-                  .filter(F.col("completed_calls") >= QUALITY_DAY_MIN_COMPLETED)
-                  .select("organization_code", "organization_name", "country",
-                          (F.col("good_calls") / F.col("completed_calls")).alias("quality_today")))
-    out = (today.join(stats, ["organization_code", "country"])
+        F.count(F.when(hist, q)).alias("n_days"),
+        F.max(F.when(d == e, q)).alias("quality_today"))
+    out = (_names_today(daily).join(stats.filter(F.col("quality_today").isNotNull()), ["organization_code", "country"])
                 .withColumn("r1", _safe_div(F.col("quality_today"), F.col("q_yday")))
                 .withColumn("r2", F.when(F.col("n_days") >= QUALITY_MIN_HISTORY_DAYS,
                                          _safe_div(F.col("quality_today"), F.col("q_mean"))))
@@ -110,11 +112,9 @@ def daily_volume_dual(daily: DataFrame, as_of) -> DataFrame:
     stats = per_code.groupBy("organization_code", "country").agg(
         F.max(F.when(d == F.date_sub(e, 7), F.col("total_calls"))).alias("v_week"),
         F.avg(F.when(weekday, F.col("total_calls"))).alias("v_mean"),
-        F.count(F.when(weekday, F.col("total_calls"))).alias("n_wd"))
-    today = (daily.filter(F.col("created_date") == F.col("eval_date"))
-                  .select("organization_code", "organization_name", "country",
-                          F.col("total_calls").alias("total_today")))
-    out = (today.join(stats, ["organization_code", "country"])
+        F.count(F.when(weekday, F.col("total_calls"))).alias("n_wd"),
+        F.max(F.when(d == e, F.col("total_calls"))).alias("total_today"))
+    out = (_names_today(daily).join(stats, ["organization_code", "country"])
                 .withColumn("r1", _safe_div(F.col("total_today").cast("double"), F.col("v_week").cast("double")))
                 .withColumn("r2", F.when(F.col("n_wd") >= VOLUME_MIN_WEEKDAYS,
                                          _safe_div(F.col("total_today").cast("double"), F.col("v_mean"))))
@@ -331,8 +331,8 @@ stats AS (
     FROM per_code, clock GROUP BY organization_code, country
 ),
 today AS (
-    SELECT organization_code, organization_name, country, good_calls / completed_calls AS quality_today
-    FROM daily, clock WHERE created_date = clock.d AND completed_calls >= 50
+    SELECT organization_code, organization_name, country, q AS quality_today
+    FROM daily JOIN per_code USING (organization_code, country, created_date), clock WHERE created_date = clock.d
 ),
 ratios AS (
     SELECT organization_code, organization_name, country, quality_today,
@@ -354,11 +354,11 @@ stats AS (
     FROM per_code, clock GROUP BY organization_code, country
 ),
 ratios AS (
-    SELECT d.organization_code, d.organization_name, d.country, CAST(d.total_calls AS BIGINT) AS total_today,
-           d.total_calls / NULLIF(s.v_week, 0) AS r1,
-           CASE WHEN s.n_wd >= 3 THEN d.total_calls / NULLIF(s.v_mean, 0) END AS r2
-    FROM daily d JOIN stats s USING (organization_code, country), clock
-    WHERE d.created_date = clock.d AND hour(clock.as_of) >= 13
+    SELECT organization_code, organization_name, country, CAST(v AS BIGINT) AS total_today,
+           v / NULLIF(v_week, 0) AS r1, CASE WHEN n_wd >= 3 THEN v / NULLIF(v_mean, 0) END AS r2
+    FROM daily JOIN per_code USING (organization_code, country, created_date)
+               JOIN stats USING (organization_code, country), clock
+    WHERE created_date = clock.d AND hour(clock.as_of) >= 13
 )
 SELECT organization_code, organization_name, country, total_today, r1, r2, """ + _dual_severity("r1", "r2") + """ AS severity
 FROM ratios WHERE r1 IS NOT NULL AND r2 IS NOT NULL"""

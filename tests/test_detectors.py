@@ -114,6 +114,14 @@ def test_grid_equals_single_instant_tables(spark, incident_calls):
         assert sorted(map(tuple, sel.select(*cols).collect())) == sorted(map(tuple, one.collect()))
 
 
+def test_a_day_of_renaming_is_judged_by_all_calls(spark):
+    """100 to 116 calls a day before, 104 yesterday; today 60 + 50 under two names is 110 calls: nothing unusual."""
+    history = [("o1", "Old", "PE", back, 100 + back * 7 % 17 if back > 1 else 104, "good_calls", 60) for back in range(1, 31)]
+    calls = _calls(spark, history + [("o1", "Old", "PE", 0, 60, "good_calls", 60), ("o1", "New", "PE", 0, 50, "good_calls", 60)])
+    rows = current_summary(daily_to_minute(calls, AS_OF), "volume").collect()
+    assert {(r.organization_name, r.current_value, r.severity_dod, r.main_severity) for r in rows} == {("Old", 110.0, "FINE", "FINE"), ("New", 110.0, "FINE", "FINE")}
+
+
 def test_policies_cover_five_metrics():
     assert set(POLICIES) == {"volume", "completion", "quality", "short_call", "duration"}
 
