@@ -24,7 +24,7 @@ from callpulse.llm.storage import stored
 from callpulse.llm.textscan import Slice, as_long, byte_sums, lists, mix, slices, sliding_min, span_hashes, window_hashes, within
 
 MATCH_BYTES = 400
-STEPS = (16, 1)  # suffixes in a block at the levels after the first
+STEPS = (32, 4, 1)  # suffixes in a block at the levels after the first
 BUCKET_ROWS = 1_000_000
 BLOCK = "doc_id bigint, at bigint, n int, core bigint, whole bigint"
 
