@@ -165,8 +165,8 @@ def _single_message(policy: Policy, comparison: str) -> Column:
     who = text(F.col("organization_name"), " (", F.col("country"), ")")
     reason_text = F.element_at(F.create_map(*[x for k, v in REASON_ES.items() for x in (F.lit(k), F.lit(v))]),
                                F.col("insufficient_reason"))
-    insufficient = text("DATOS INSUFICIENTES: ", who, " - ", policy.label_es, " contra ",
-                        BASELINE_LABEL_ES[comparison], ": ", reason_text, ".")
+    insufficient = text(who, ": ", policy.label_es, " aún sin comparar con ",
+                        BASELINE_LABEL_ES[comparison], " (", reason_text, ").")
     if policy.name == "volume":
         delta = text(fmt_signed(F.col("change"), 0), " llamadas, ", fmt_signed(F.col("pct_change"), 1), "%")
     elif policy.name == "duration":
@@ -222,10 +222,10 @@ def _consensus_message(policy: Policy) -> Column:
     if policy.name == "duration":
         kind = text(policy.label_es, F.when(F.col("anomaly_type") == "TOO_LONG", F.lit(" demasiado alta"))
                     .otherwise(F.lit(" demasiado baja")))
-    critical = text("CRÍTICO: ", who, " - ", kind, " anómala confirmada en las tres comparaciones. ", detail,
-                    " Acción requerida: revisar el servicio de llamadas.")
-    warning = text("ADVERTENCIA: ", who, " - ", kind, " fuera de rango en las tres comparaciones. ", detail,
-                   " Monitorear de cerca.")
+    critical = text(who, ": ", kind, " muy lejos de lo habitual. ", detail,
+                    " Compruebe ahora si las llamadas salen y se atienden.")
+    warning = text(who, ": ", kind, " se aparta de lo habitual. ", detail,
+                   " Si sigue así en la próxima evaluación, avise al equipo de telefonía.")
     return F.when(F.col("main_severity") == CRITICAL, critical).otherwise(warning)
 
 
