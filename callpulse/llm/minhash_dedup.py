@@ -82,6 +82,12 @@ def tables(sets: DataFrame) -> DataFrame:
     return left.select("doc_id", F.explode("x").alias("x"), "y").select("doc_id", "x", F.explode("y").alias("y")).select(F.xxhash64("x", "y").alias("key"), "doc_id")
 
 
+def distinct_tables(rows: DataFrame) -> DataFrame:
+    """Rows of the tables of two or more documents, one table for each set of documents: others would give the same pairs again."""
+    members = rows.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("members")).where("n > 1")
+    return rows.join(members.groupBy("n", "members").agg(F.min("key").alias("key")).select("key"), "key")
+
+
 def near_in_size(percent: int, a: str, b: str) -> Column:
     """Whether two sets of these sizes can be similar enough at all."""
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
@@ -143,7 +149,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = SHINGLE_WO
     classes = stored(spark, found.select("doc_id", "n_shingles", "a", "b").join(same, ["n_shingles", "a", "b"], "left")
                      .select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")), "classes")
     sizes = classes.where("doc_id = class_id AND n_shingles > 0").select("doc_id", "n_shingles")
-    keys = stored(spark, tables(found.join(sizes.select("doc_id"), "doc_id")).join(sizes, "doc_id"), "tables")
+    rows = stored(spark, tables(found.join(sizes.select("doc_id"), "doc_id")), "rows")
+    keys = stored(spark, distinct_tables(rows).join(sizes, "doc_id"), "tables")
     links = confirm(spark, docs, stars(keys, F.struct("n_shingles", "doc_id"), percent), size, percent)
     joined = connected_components(spark, links)
     for turn in itertools.count():
