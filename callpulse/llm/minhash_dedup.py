@@ -6,8 +6,9 @@ one key of each side; at a similarity of 0.8 all but about one pair in 50,000 do
 before pairs are formed, so documents without near-duplicates cost 44 rows, not 484.
 
 In a table every document is compared with one leader, the one with the fewest shingles: among documents that share a passage
-and little else, whoever is similar to any other is similar to the smallest. Tables whose documents are then still in several
-components go another round. Small ones compare all documents of different components. Large ones take another leader, and
+and little else, whoever is similar to any other is similar to the smallest. A share of the tables comes first, which joins most
+copies; of the others, only those whose documents are still in several components follow. Tables that are not settled by then
+go another round. Small ones compare all documents of different components. Large ones take another leader, and
 rounds go on until none finds a link. So no group grows to all its pairs.
 """
 
@@ -31,6 +32,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 BAND = 4  # minhashes in a band key
 BANDS = 22  # band keys on each side
+FIRST_SHARE = 8  # one table in so many comes first
 SMALL_TABLE = 64  # documents that a table may compare pair by pair
 
 
@@ -102,10 +104,10 @@ def stars(rows: DataFrame, order: Column, percent: int) -> DataFrame:
             .select(F.least("doc_id", "first.doc_id").alias("a"), F.greatest("doc_id", "first.doc_id").alias("b")).distinct())
 
 
-def unsettled(keys: DataFrame, joined: DataFrame) -> DataFrame:
-    """Rows of the tables of three or more documents in several components, with the component and the table's size ``n``."""
+def unsettled(keys: DataFrame, joined: DataFrame, least: int = 3) -> DataFrame:
+    """Rows of the tables of ``least`` or more documents in several components, with the component and the table's size ``n``."""
     rows = keys.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y")).where("n > 2 AND x < y")
+    mixed = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y")).where((F.col("n") >= least) & (F.col("x") < F.col("y")))
     return rows.join(mixed.select("key", "n"), "key")
 
 
@@ -151,7 +153,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = SHINGLE_WO
     sizes = classes.where("doc_id = class_id AND n_shingles > 0").select("doc_id", "n_shingles")
     rows = stored(spark, tables(found.join(sizes.select("doc_id"), "doc_id")), "rows")
     keys = stored(spark, distinct_tables(rows).join(sizes, "doc_id"), "tables")
-    links = confirm(spark, docs, stars(keys, F.struct("n_shingles", "doc_id"), percent), size, percent)
+    smallest = F.struct("n_shingles", "doc_id")
+    links = confirm(spark, docs, stars(keys.where(F.pmod("key", F.lit(FIRST_SHARE)) == 0), smallest, percent), size, percent)
+    rest = stored(spark, unsettled(keys, connected_components(spark, links), least=2), "rest")
+    links = links.union(confirm(spark, docs, stars(rest, smallest, percent), size, percent))
     joined = connected_components(spark, links)
     for turn in itertools.count():
         rows = stored(spark, unsettled(keys, joined), "unsettled")
