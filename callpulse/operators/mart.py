@@ -84,6 +84,22 @@ def price_messages(messages: DataFrame, card: DataFrame, card_is_small: bool | N
     )
 
 
+def repriced(mart: DataFrame, card: DataFrame) -> DataFrame:
+    """The mart rows that ``card`` prices differently from what they carry, with their new prices."""
+    prices = card.select(*RATE_KEY, "unit_cost", "conversation_cost", "bill_good_calls", "bill_short_calls", "bill_completed")
+    is_call = F.col("product") == F.lit("PHONE_CALL")
+    unit_price = F.coalesce(F.col("unit_cost"), _zero())
+    fee = F.when(is_call, _zero()).otherwise(F.coalesce(F.col("conversation_cost"), _zero()))
+    billable = ~is_call | call_is_billable(F.col("call_classification"))
+    new = {"is_billable": billable, "unit_price": unit_price.cast(MONEY),
+           "revenue": F.when(billable, fee + F.col("units") * unit_price).otherwise(_zero()).cast(MONEY)}
+    joined = mart.join(bounded_broadcast(prices), RATE_KEY, "left").withColumns({f"new_{c}": v for c, v in new.items()})
+    same = F.lit(True)
+    for c in new:
+        same = same & F.col(c).eqNullSafe(F.col(f"new_{c}"))
+    return joined.filter(~same).select(*[F.col(f"new_{c}").alias(c) if c in new else F.col(c) for c in mart.columns])
+
+
 def with_calendar(priced: DataFrame) -> DataFrame:
     out = priced.withColumns({"revenue_date": F.to_date(F.col("revenue_timestamp")),
                               "revenue_hour": F.hour("revenue_timestamp"),

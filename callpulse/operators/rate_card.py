@@ -23,6 +23,13 @@ def rate_card(price_list: DataFrame) -> DataFrame:
     return split_rate_card(price_list)[0]
 
 
+def changed_rates(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Keys that were added, removed or priced differently between two rate cards."""
+    terms = [*RATE_KEY, "unit_cost", "conversation_cost", "bill_good_calls", "bill_short_calls", "bill_completed"]
+    old, new = before.select(*terms), after.select(*terms)
+    return old.subtract(new).union(new.subtract(old)).select(*RATE_KEY).distinct()
+
+
 def rate_card_lookup(card: DataFrame, organization_name: str) -> DataFrame:
     """Rate rows of one organization name, compared exactly (case and white space count)."""
     return card.filter(F.col("organization_name") == F.lit(organization_name))

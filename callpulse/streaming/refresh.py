@@ -5,8 +5,9 @@ the last committed run, prices them, and upserts their mart rows
 by (communication_unique_id, product): a later record of a call replaces its earlier row, a repeated
 record changes nothing. The run log is an append-only JSON table written by Spark next to the staging
 folders in the state folder; a run is committed only after its rows are in the mart, and a run that
-stopped half-way is finished from its staged content on the next start. After any sequence of runs
-that has seen all input, the mart equals a full build on the same input.
+stopped half-way is finished from its staged content on the next start. A run also reprices stored rows
+whose rates changed since the last run; the state folder keeps the rate cards used. After any sequence
+of runs that has seen all input, the mart equals a full build on the same input.
 
 The stored mart is partitioned by revenue_month and revenue_date, so a run rewrites only the days its
 records touch while month predicates still prune.
@@ -23,9 +24,10 @@ from pyspark.sql import types as T
 
 from callpulse import schemas
 from callpulse.operators.calls import metric_calls
-from callpulse.operators.mart import build_mart
+from callpulse.operators.joins import bounded_broadcast
+from callpulse.operators.mart import build_mart, repriced
 from callpulse.operators.messages import messages_detail
-from callpulse.operators.rate_card import rate_card
+from callpulse.operators.rate_card import RATE_KEY, changed_rates, rate_card
 from callpulse.streaming.upsert import apply, read_if_exists, staged, upsert
 
 MART_KEY = ["communication_unique_id", "product"]
@@ -40,6 +42,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("messages_mark", T.StringType()),
     T.StructField("phase", T.StringType()),
 ])
+USED_CARDS = T.StructType([*schemas.PRICE_LIST.fields, T.StructField("turn", T.IntegerType())])
 STAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 Marks = tuple[str | None, str | None]
 
@@ -91,6 +94,26 @@ def _between(records: DataFrame, low: str | None, high: str | None) -> DataFrame
     return recent if low is None else recent.filter(F.col("ingested_at") > F.lit(low).cast("timestamp"))
 
 
+def _last_card(spark: SparkSession, state_path: str) -> tuple[int, DataFrame | None]:
+    """The newest rate card in the state folder and its number; (0, None) if there is none."""
+    cards = read_if_exists(spark, f"{state_path}/rate_cards", USED_CARDS)
+    turn = None if cards is None else cards.agg(F.max("turn")).first()[0]
+    return (0, None) if turn is None else (turn, cards.filter(F.col("turn") == turn).drop("turn"))
+
+
+def _mispriced(spark: SparkSession, mart_path: str, card: DataFrame, changed: DataFrame | None) -> DataFrame | None:
+    """Stored rows with new prices, where the card gives other ones; None if there are none.
+
+    ``changed`` limits the search to these rate keys; without it all rows are compared."""
+    stored = read_if_exists(spark, mart_path, STORED_MART)
+    if stored is None:
+        return None
+    if changed is not None:
+        stored = stored.join(bounded_broadcast(changed), RATE_KEY, "left_semi")
+    rows = repriced(stored, card)
+    return None if rows.isEmpty() else rows
+
+
 def refresh_mart(spark: SparkSession, call_records: DataFrame, wa_conversations: DataFrame,
                  price_list: DataFrame, mart_path: str, state_path: str, up_to=None) -> DataFrame:
     """One refresh run; ``up_to`` caps the records this run may see (default: all ingested so far).
@@ -99,6 +122,7 @@ def refresh_mart(spark: SparkSession, call_records: DataFrame, wa_conversations:
     """
     low, pending = run_state(spark, state_path)
     card = rate_card(price_list)
+    resumed = False
     for run_id, marks in pending:
         # a run that stopped: if its merge was fully staged, finish replacing partitions and commit it;
         # otherwise nothing of it reached the mart and the next run covers its records again
@@ -107,15 +131,25 @@ def refresh_mart(spark: SparkSession, call_records: DataFrame, wa_conversations:
             apply(*ready, mart_path, MART_PARTITIONS)
             _log(spark, state_path, run_id, marks, "committed")
             low = tuple(map(_later, low, marks))
+            resumed = True
     cap = up_to.strftime("%Y-%m-%d %H:%M:%S.%f") if isinstance(up_to, dt.datetime) else up_to
     high = tuple(_later(mark, _mark(records, cap)) for mark, records in zip(low, (call_records, wa_conversations)))
-    if high == low:
+    turn, last = _last_card(spark, state_path)
+    # the rows of a run finished just now may carry prices of a card that was never saved: compare them all
+    changed = None if last is None or resumed else changed_rates(last, card)
+    new_prices = changed is None or not changed.isEmpty()
+    stale = _mispriced(spark, mart_path, card, changed) if new_prices else None
+    if high == low and stale is None:
         return read_mart(spark, mart_path)
     rows = build_mart(metric_calls(_between(call_records, low[0], high[0])),
                       messages_detail(_between(wa_conversations, low[1], high[1])), card, keep_ingested_at=True)
+    if stale is not None:
+        rows = rows.unionByName(stale)
     run_id = f"{max(filter(None, high)).replace(' ', 'T').replace(':', '')}-{uuid.uuid4().hex[:8]}"
     staging = f"{state_path}/staging/{run_id}"
     _log(spark, state_path, run_id, high, "started")
     upsert(spark, rows, mart_path, MART_KEY, "ingested_at", MART_PARTITIONS, STORED_MART, staging)
+    if new_prices:
+        card.withColumn("turn", F.lit(turn + 1)).write.mode("append").parquet(f"{state_path}/rate_cards")
     _log(spark, state_path, run_id, high, "committed")
     return read_mart(spark, mart_path)

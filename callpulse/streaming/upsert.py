@@ -28,8 +28,8 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType, fmt: st
         raise
 
 
-def latest(df: DataFrame, key: list[str], version: str) -> DataFrame:
-    w = Window.partitionBy(*key).orderBy(F.col(version).desc())
+def latest(df: DataFrame, key: list[str], *version: str) -> DataFrame:
+    w = Window.partitionBy(*key).orderBy(*[F.col(v).desc() for v in version])
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
@@ -45,7 +45,8 @@ def merged_content(spark: SparkSession, new_rows: DataFrame, path: str, key: lis
     replaced_parts = stored.join(new_keys, key, "left_semi").select(*partition_cols)
     touched = fresh.select(*partition_cols).unionByName(replaced_parts).distinct()
     kept = stored.join(touched, partition_cols, "left_semi")
-    return latest(kept.unionByName(fresh), key, version), touched
+    both = kept.withColumn("_is_new", F.lit(False)).unionByName(fresh.withColumn("_is_new", F.lit(True)))
+    return latest(both, key, version, "_is_new").drop("_is_new"), touched
 
 
 def stage(content: DataFrame, touched: DataFrame, staging_path: str, partition_cols: list[str]) -> None:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from callpulse.operators.daily import daily_to_minute, daily_to_minute_grid, evaluation_grid
 from callpulse.operators.detectors import POLICIES, consensus, z_score, z_severity
 from callpulse.plans.detectors import consensus_alert, current_summary, single_baseline
+from callpulse.plans.hourly import hourly_check
+from callpulse.plans.legacy import daily_quality_dual, daily_volume_dual, hourly_quality_ratio
 
 AS_OF = dt.datetime(2026, 11, 30, 18, 30, 15)   # a Monday
 
@@ -122,6 +124,56 @@ def test_a_day_of_renaming_is_judged_by_all_calls(spark):
     assert {(r.organization_name, r.current_value, r.severity_dod, r.main_severity) for r in rows} == {("Old", 110.0, "FINE", "FINE"), ("New", 110.0, "FINE", "FINE")}
 
 
+def _hour(metric, back, value):
+    """Made-up calls of one organization in the first hour of a day, for which the metric has this value (rates: of 50)."""
+    if metric == "volume":
+        return [("o1", "Uno", "PE", back, value, "good_calls", 60)]
+    if metric == "duration":
+        return [("o1", "Uno", "PE", back, 20, "good_calls", value)]
+    rest = "voicemail" if metric == "completion" else "short_calls"
+    return [("o1", "Uno", "PE", back, value, "good_calls", 60), ("o1", "Uno", "PE", back, 50 - value, rest, 60)]
+
+
+@pytest.mark.parametrize("metric,usual,today,current,zs,severities", [
+    ("volume", (45, 40), 34, 34.0, (-2.4, -2.4, -3.6), ("WARNING", "WARNING", "CRITICAL")),
+    ("completion", (45, 40), 34, 0.68, (-2.4, -2.4, -3.4), ("WARNING", "WARNING", "CRITICAL")),
+    ("quality", (45, 40), 34, 0.68, (-2.4, -2.4, -3.4), ("WARNING", "WARNING", "CRITICAL")),
+    ("short_call", (45, 40), 34, 0.32, (2.4, 2.4, 3.4), ("WARNING", "WARNING", "CRITICAL")),
+    ("duration", (110, 100), 112, 112.0, (2.4, 2.4, 1.4), ("WARNING", "WARNING", "FINE")),
+])
+def test_hourly_checks_rate_an_hour_against_three_baselines(spark, metric, usual, today, current, zs, severities):
+    """Even days back have the first usual value, odd ones the second: yesterday and last week the second, weekdays both."""
+    plan = [row for back in range(1, 29) for row in _hour(metric, back, usual[back % 2])] + _hour(metric, 0, today)
+    calls = _calls(spark, plan)
+    row = hourly_check(calls, AS_OF, metric, lookback_days=30).first()
+    assert row["eval_hour"] == dt.datetime(2026, 11, 30) and row["current_value"] == pytest.approx(current)
+    assert tuple(row[f"z_score_{c}"] for c in ("dod", "wow", "30d")) == zs
+    assert tuple(row[f"severity_{c}"] for c in ("dod", "wow", "30d")) == severities
+    short = hourly_check(calls, AS_OF, metric, lookback_days=14).first()  # two weekdays are too few
+    assert (short["severity_dod"], short["severity_wow"], short["severity_30d"]) == (severities[0], "INSUFFICIENT_DATA", "INSUFFICIENT_DATA")
+
+
+def test_dual_alerts_need_both_ratios_low(spark):
+    """90 of 100 calls a day are good. Today o1 has 30 good calls of 60 and o2 has 72 of 100."""
+    plan = [(code, code, "PE", back, n, cls, 60) for code in ("o1", "o2") for back in range(1, 31)
+            for n, cls in ((90, "good_calls"), (10, "short_calls"))]
+    plan += [("o1", "o1", "PE", 0, 30, "good_calls", 60), ("o1", "o1", "PE", 0, 30, "short_calls", 60),
+             ("o2", "o2", "PE", 0, 72, "good_calls", 60), ("o2", "o2", "PE", 0, 28, "short_calls", 60)]
+    daily = daily_to_minute(_calls(spark, plan), AS_OF)
+    quality = [(r.organization_code, round(r.r1, 4), round(r.r2, 4), r.severity) for r in daily_quality_dual(daily).collect()]
+    assert quality == [("o1", 0.5556, 0.5556, "CRITICAL"), ("o2", 0.8, 0.8, "WARNING")]
+    volume = [(r.organization_code, r.total_today, r.r1, r.r2, r.severity) for r in daily_volume_dual(daily, AS_OF).collect()]
+    assert volume == [("o1", 60, 0.6, 0.6, "CRITICAL"), ("o2", 100, 1.0, 1.0, "FINE")]
+
+
+def test_hourly_quality_ratio_against_last_week(spark):
+    calls = _calls(spark, _hour("quality", 7, 45) + _hour("quality", 0, 25))
+    at_seven = calls.withColumns({"created_hour": F.col("created_hour") + F.expr("INTERVAL 7 HOURS"), "hour_of_day": F.lit(7)})
+    rows = [(r.quality, r.baseline, round(r.ratio, 4), r.severity) for r in hourly_quality_ratio(at_seven, AS_OF).collect()]
+    assert rows == [(0.5, 0.9, 0.5556, "CRITICAL")]
+    assert hourly_quality_ratio(calls, AS_OF).count() == 0  # the same calls at night
+
+
 def test_policies_cover_five_metrics():
     assert set(POLICIES) == {"volume", "completion", "quality", "short_call", "duration"}
 

@@ -40,6 +40,17 @@ def test_refresh_reads_messages_that_land_a_run_later_than_calls(spark, sf001):
     assert _rows(final) == _rows(jobs.mart(spark, sf001))
 
 
+def test_refresh_reprices_stored_rows_after_a_price_change(spark, sf001):
+    calls, messages, prices = (jobs.call_records(spark, sf001), jobs.wa_conversations(spark, sf001),
+                               jobs.price_list(spark, sf001))
+    base = tempfile.mkdtemp(prefix="refresh-prices-")
+    other = prices.withColumns({"unit_cost": (F.col("unit_cost") * 2).cast(prices.schema["unit_cost"].dataType),
+                                "bill_short_calls": ~F.col("bill_short_calls")})
+    before = _rows(refresh_mart(spark, calls, messages, other, f"{base}/mart", f"{base}/state"))
+    final = _rows(refresh_mart(spark, calls, messages, prices, f"{base}/mart", f"{base}/state"))
+    assert final == _rows(jobs.mart(spark, sf001)) != before
+
+
 def _split_by_ingestion(spark, data_dir, name, folder, cuts):
     """Write a raw table as files in arrival order (records ingested in each interval), to feed a stream."""
     df = spark.read.parquet(f"{data_dir}/{name}.parquet")
