@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -267,24 +268,30 @@ def monthly_product_summary(spark, data_dir, filters: Filters | None = None) ->
     return revenue.monthly_product_summary(mart(spark, data_dir), filters)
 
 
-def total_revenue(spark, data_dir, start=None, end=None) -> DataFrame:
-    return revenue.total_revenue(mart(spark, data_dir), Filters(start=start, end=end))
+def _between(start, end, filters: Filters | None) -> Filters:
+    """``filters`` with the dates that are given."""
+    filters = filters or Filters()
+    return replace(filters, start=start or filters.start, end=end or filters.end)
 
 
-def daily_revenue(spark, data_dir, start=None, end=None) -> DataFrame:
-    return revenue.daily_revenue(mart(spark, data_dir), Filters(start=start, end=end))
+def total_revenue(spark, data_dir, start=None, end=None, filters: Filters | None = None) -> DataFrame:
+    return revenue.total_revenue(mart(spark, data_dir), _between(start, end, filters))
 
 
-def monthly_revenue(spark, data_dir, start=None, end=None) -> DataFrame:
-    return revenue.monthly_revenue(mart(spark, data_dir), Filters(start=start, end=end))
+def daily_revenue(spark, data_dir, start=None, end=None, filters: Filters | None = None) -> DataFrame:
+    return revenue.daily_revenue(mart(spark, data_dir), _between(start, end, filters))
 
 
-def quarterly_revenue(spark, data_dir, start=None, end=None) -> DataFrame:
-    return revenue.quarterly_revenue(mart(spark, data_dir), Filters(start=start, end=end))
+def monthly_revenue(spark, data_dir, start=None, end=None, filters: Filters | None = None) -> DataFrame:
+    return revenue.monthly_revenue(mart(spark, data_dir), _between(start, end, filters))
 
 
-def weekly_revenue(spark, data_dir, start=None, end=None) -> DataFrame:
-    return revenue.weekly_revenue(mart(spark, data_dir), Filters(start=start, end=end))
+def quarterly_revenue(spark, data_dir, start=None, end=None, filters: Filters | None = None) -> DataFrame:
+    return revenue.quarterly_revenue(mart(spark, data_dir), _between(start, end, filters))
+
+
+def weekly_revenue(spark, data_dir, start=None, end=None, filters: Filters | None = None) -> DataFrame:
+    return revenue.weekly_revenue(mart(spark, data_dir), _between(start, end, filters))
 
 
 def mart_health(spark, data_dir, since=None) -> DataFrame:
@@ -485,29 +492,29 @@ hourly_duration = _hourly("duration")
 
 # ------------------------------------------------------------------------ earlier-generation alerts
 
-def hourly_quality_ratio(spark, data_dir, as_of=None):
-    return legacy.hourly_quality_ratio(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of))
+def hourly_quality_ratio(spark, data_dir, as_of=None, filters: Filters | None = None):
+    return legacy.hourly_quality_ratio(filtered_calls(spark, data_dir, filters), _clock(spark, data_dir, as_of))
 
 
-def daily_quality_dual(spark, data_dir, as_of=None):
-    return legacy.daily_quality_dual(daily_table(spark, data_dir, as_of))
+def daily_quality_dual(spark, data_dir, as_of=None, filters: Filters | None = None):
+    return legacy.daily_quality_dual(daily_table(spark, data_dir, as_of, filters))
 
 
-def daily_volume_dual(spark, data_dir, as_of=None):
+def daily_volume_dual(spark, data_dir, as_of=None, filters: Filters | None = None):
     clock = _clock(spark, data_dir, as_of)
-    return legacy.daily_volume_dual(daily_table(spark, data_dir, clock), clock)
+    return legacy.daily_volume_dual(daily_table(spark, data_dir, clock, filters), clock)
 
 
-def baseline_stats(spark, data_dir, as_of=None):
-    return legacy.baseline_stats(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of))
+def baseline_stats(spark, data_dir, as_of=None, filters: Filters | None = None):
+    return legacy.baseline_stats(filtered_calls(spark, data_dir, filters), _clock(spark, data_dir, as_of))
 
 
-def short_rate_sigma(spark, data_dir, as_of=None):
-    return legacy.short_rate_sigma(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of))
+def short_rate_sigma(spark, data_dir, as_of=None, filters: Filters | None = None):
+    return legacy.short_rate_sigma(filtered_calls(spark, data_dir, filters), _clock(spark, data_dir, as_of))
 
 
-def duration_sigma(spark, data_dir, as_of=None):
-    return legacy.duration_sigma(metric_calls(spark, data_dir), _clock(spark, data_dir, as_of))
+def duration_sigma(spark, data_dir, as_of=None, filters: Filters | None = None):
+    return legacy.duration_sigma(filtered_calls(spark, data_dir, filters), _clock(spark, data_dir, as_of))
 
 
 # -------------------------------------------------------------------------------------------- boards

@@ -40,6 +40,16 @@ def test_filter_equals_prefiltered_mart(spark, mart_and_date, report):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
+@pytest.mark.parametrize("report", ["total_revenue", "daily_revenue", "monthly_revenue", "quarterly_revenue", "weekly_revenue"])
+def test_filters_of_revenue_by_period_equal_prefiltered_mart(spark, sf001, mart_and_date, report):
+    mart, _ = mart_and_date
+    name, country = _busiest(mart)
+    start = "2026-03-01"
+    got = getattr(jobs, report)(spark, sf001, start=start, filters=Filters(organization_name=name, country=country))
+    own = mart.filter((F.col("organization_name") == name) & (F.col("country") == country) & (F.col("revenue_date") >= start))
+    assert rows_of_spark(got) == rows_of_spark(getattr(revenue, report)(own))
+
+
 def test_product_and_date_filters_equal_prefiltered_mart(spark, mart_and_date):
     mart, as_of = mart_and_date
     calls_only = mart.filter(F.col("product") == "PHONE_CALL")
@@ -135,7 +145,8 @@ def test_hourly_extras_add_day_hour_and_consensus(spark, sf001):
 
 
 @pytest.mark.parametrize("name", ["current_volume", "current_quality", "volume_vs_last_week", "alert_volume_drop",
-                                  "current_base", "hourly_base", "hourly_completion", "daily_to_minute_metrics"])
+                                  "current_base", "hourly_base", "hourly_completion", "daily_to_minute_metrics",
+                                  "daily_volume_dual", "baseline_stats"])
 def test_call_filters_equal_prefiltered_calls(spark, incident_dir, tmp_path, name):
     """A name and country filter gives what the same job gives on a call log holding only those calls."""
     import pyarrow.compute as pc
