@@ -55,8 +55,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document; fold 1 of 3 is held out from learning."""
     docs = documents(spark, data_dir, "doc_id", "text", "lang")
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.fit(spark, docs.where(fold(3) != 1).join(labels, "doc_id"))
+    model = toxicity.fit(spark, docs.where(fold(3) != 1), spark.read.parquet(f"{data_dir}/labels.parquet"))
     scores = toxicity.predict(spark, docs, model)
     return scores.select("doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
 

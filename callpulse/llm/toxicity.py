@@ -137,20 +137,22 @@ class Classifier:
         return THRESHOLD * p / t if p < t else THRESHOLD + (1 - THRESHOLD) * (p - t) / (1 - t)
 
 
-def fit(spark: SparkSession, labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Classifier | None:
-    """Train on (doc_id, text, lang, toxic). Rows without a label or text are left out; None if a class is missing.
+def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Classifier | None:
+    """Train on the texts of ``docs`` (doc_id, text, lang) that ``labels`` (doc_id, toxic) marks 0 or 1; None if a class is missing.
 
-    At most about ``sample_docs`` documents, half of each class and chosen by a hash of the id, reach the driver. ``lang`` teaches
-    the model that tells languages apart and nothing else.
+    At most about ``sample_docs`` documents, half of each class and chosen by a hash of the id, reach the driver. They are chosen
+    before their texts are read, so no text is shuffled. ``lang`` teaches the model that tells languages apart and nothing else.
     """
-    labelled = labelled.where("toxic IS NOT NULL AND text IS NOT NULL")
+    docs = docs.where("text IS NOT NULL")
+    labelled = docs.select("doc_id").join(labels.where("toxic IS NOT NULL").select("doc_id", "toxic"), "doc_id")
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if not sizes.get(0) or not sizes.get(1):
         return None
     share = {k: min(1.0, sample_docs / 2 / sizes[k]) for k in (0, 1)}
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) <= F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]) * 1_000_003
-    rows = labelled.where(chosen).select("doc_id", "text", "toxic").toPandas().sort_values("doc_id")
-    _, languages = language.fit(spark, labelled.select("doc_id", "text", "lang"), 1_000)
+    sample = F.broadcast(labelled.where(chosen).distinct())  # about sample_docs ids
+    rows = docs.join(sample, "doc_id").select("doc_id", "text", "toxic").toPandas().sort_values("doc_id")
+    _, languages = language.fit(spark, docs.select("doc_id", "text", "lang"), 1_000)
     return Classifier(rows["text"].tolist(), rows["toxic"].to_numpy(dtype=np.float32), share[0] / share[1], languages)
 
 

@@ -225,7 +225,7 @@ def test_toxicity_on_held_out_documents(spark, sf001):
 
 
 def test_toxicity_without_labels(spark, docs):
-    assert toxicity.fit(spark, docs.withColumn("toxic", F.lit(0))) is None
+    assert toxicity.fit(spark, docs, docs.select("doc_id", F.lit(0).alias("toxic"))) is None
     assert toxicity.predict(spark, docs, None).where("score <> 0").isEmpty()
 
 
