@@ -8,17 +8,18 @@ before pairs are formed, so documents without near-duplicates cost 44 rows, not
 In a table every document is compared with one leader, the one with the fewest shingles: among documents that share a passage
 and little else, whoever is similar to any other is similar to the smallest. A share of the tables comes first, which joins most
 copies; of the others, only those whose documents are still in several components follow. Tables that are not settled by then
-go another round. Small ones compare all documents of different components. Large ones take another leader, and
-rounds go on until none finds a link. So no group grows to all its pairs.
+compare all their documents of different components: small ones as pairs of rows. Large ones, such as those of many texts on
+one template, are gathered by their main component, and the documents outside it meet the whole gathering in blocks, whose
+shingle sets are compared in memory. So every pair that meets in a table is linked, or found too different, or already connected.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,9 @@ MIN_PERCENT = 80
 BAND = 4  # minhashes in a band key
 BANDS = 22  # band keys on each side
 FIRST_SHARE = 8  # one table in so many comes first
-SMALL_TABLE = 64  # documents that a table may compare pair by pair
+SMALL_TABLE = 64  # documents that a table may compare as pairs of rows
+BLOCK = 1 << 17  # shingles in a block of documents from large tables
+DOC_WEIGHT = 64  # shingles that a document counts for besides its own, so that blocks of short texts stay small
 
 
 def shingle_sets(part: Slice, size: int) -> list[np.ndarray]:
@@ -117,6 +120,53 @@ def crossings(rows: DataFrame, percent: int) -> DataFrame:
     return rows.join(other, "key").where("doc_id < b AND component <> other").where(near_in_size(percent, "n_shingles", "m")).select(F.col("doc_id").alias("a"), "b")
 
 
+def gatherings(rows: DataFrame) -> DataFrame:
+    """(main, doc_id, component, n_shingles): documents of large tables, once for each main component of their tables."""
+    parts = rows.groupBy("key", "component").agg(F.count("*").alias("n"))
+    main = parts.groupBy("key").agg(F.max_by("component", F.struct("n", -F.col("component"))).alias("main"))
+    return rows.join(main, "key").select("main", "doc_id", "component", "n_shingles").distinct()
+
+
+def block_links(spark: SparkSession, docs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between the components of large tables: at least one for any two components that have a similar pair in a table."""
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column(1)):
+                sets = shingle_sets(part, size)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, len(part)), lists(as_long(np.concatenate(sets)), np.array([len(s) for s in sets]))], ["doc_id", "shingles"])
+
+    def compare(block: pa.Table) -> pa.Table:
+        (ids, groups, counts, flat), (other_ids, other_groups, other_counts, other_flat) = (
+            (*(side[name].to_numpy() for name in ("doc_id", "component", "n_shingles")), side["shingles"].combine_chunks().flatten().to_numpy())
+            for side in (block.filter(block["outside"]), block.filter(pc.invert(block["outside"]))))
+        links = {}
+        if len(ids) and len(other_ids):
+            known, codes = np.unique(other_flat, return_inverse=True)
+            at = np.minimum(np.searchsorted(known, flat), len(known) - 1)
+            at[known[at] != flat] = len(known)
+            ends, starts = np.cumsum(counts), np.cumsum(other_counts) - other_counts
+            for i, end in enumerate(ends.tolist()):
+                has = np.zeros(len(known) + 1, dtype=np.int32)
+                has[at[end - counts[i]:end]] = 1
+                common = np.add.reduceat(has[codes], starts)
+                near = np.flatnonzero((100 * common >= percent * (counts[i] + other_counts - common)) & (other_groups != groups[i]))
+                for group, first in zip(*np.unique(other_groups[near], return_index=True)):
+                    links.setdefault((groups[i], group), (ids[i], other_ids[near[first]]))
+        return pa.table({"a": pa.array([a for a, _ in links.values()], pa.int64()), "b": pa.array([b for _, b in links.values()], pa.int64())})
+
+    members = stored(spark, gatherings(rows), "gatherings")
+    wanted = stored(spark, members.select("doc_id").distinct(), "wanted")
+    sets = stored(spark, docs.select("doc_id", "text").join(bounded_broadcast(wanted, BROADCAST_DOCS), "doc_id").mapInArrow(shingles, "doc_id bigint, shingles array<bigint>"), "sets")
+    weight, outside = F.col("n_shingles") + DOC_WEIGHT, F.col("component") != F.col("main")
+    blocks = members.groupBy("main").agg(*[F.ceil(F.sum(w) / BLOCK).alias(name) for name, w in (("n_rows", F.when(outside, weight)), ("n_columns", weight))])
+    placed = members.join(blocks, "main").join(sets, "doc_id").withColumn("hash", F.xxhash64("doc_id"))
+    columns = ["main", "doc_id", "component", "n_shingles", "shingles"]
+    row, column = F.pmod("hash", "n_rows"), F.pmod("hash", "n_columns")
+    down = placed.select(*columns, F.lit(False).alias("outside"), column.alias("column"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_rows") - 1)).alias("row"))
+    across = placed.where(outside).select(*columns, F.lit(True).alias("outside"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_columns") - 1)).alias("column"), row.alias("row"))
+    return stored(spark, down.unionByName(across).groupBy("main", "row", "column").applyInArrow(compare, "a bigint, b bigint"), "links")
+
+
 def confirm(spark: SparkSession, docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose shingle sets have at least ``percent`` of their union in common."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,16 +207,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = SHINGLE_WO
     links = confirm(spark, docs, stars(keys.where(F.pmod("key", F.lit(FIRST_SHARE)) == 0), smallest, percent), size, percent)
     rest = stored(spark, unsettled(keys, connected_components(spark, links), least=2), "rest")
     links = links.union(confirm(spark, docs, stars(rest, smallest, percent), size, percent))
+    rows = stored(spark, unsettled(keys, connected_components(spark, links)), "unsettled")
+    links = links.union(confirm(spark, docs, crossings(rows.where(F.col("n") <= SMALL_TABLE), percent).distinct(), size, percent))
+    links = links.union(block_links(spark, docs, rows.where(F.col("n") > SMALL_TABLE), size, percent))
     joined = connected_components(spark, links)
-    for turn in itertools.count():
-        rows = stored(spark, unsettled(keys, joined), "unsettled")
-        pairs = stars(rows.where(F.col("n") > SMALL_TABLE), F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id"), percent)
-        if turn == 0:
-            pairs = pairs.union(crossings(rows.where(F.col("n") <= SMALL_TABLE), percent)).distinct()
-        more = confirm(spark, docs, pairs, size, percent)
-        if more.isEmpty():
-            break
-        links = links.union(more)
-        joined = connected_components(spark, links)
     return (classes.join(joined.withColumnRenamed("id", "class_id"), "class_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id")))

@@ -193,6 +193,14 @@ def test_near_duplicates_equal_all_pairs(spark, docs, texts, none):
     assert minhash_dedup.near_duplicates(spark, none).count() == 0
 
 
+def test_near_duplicates_among_many_texts_on_one_template(spark):
+    # made-up texts of 150 common shingles and 20 of their own: 0.789 similar, and 0.809 where two texts share two more
+    template = [f"common{i}" for i in range(153)]
+    rows = [(i, " ".join(template + [f"pair{i // 2}a", f"pair{i // 2}b"] + [f"own{i}x{k}" for k in range(18)])) for i in range(600)]
+    found = by_id(minhash_dedup.near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), size=4))
+    assert {i: r.component_id for i, r in found.items()} == {i: i - i % 2 for i in range(600)}
+
+
 def test_linked_vectors_equal_all_pairs(spark):
     random_ = np.random.default_rng(5)
     centres = random_.normal(size=(12, 16))
