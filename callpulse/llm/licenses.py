@@ -1,12 +1,14 @@
 """Licence recognition by sentences, with DataFrame functions only.
 
-Texts are split into sentences, and normalised sentences that belong to a known licence text get its identifier. A document's
+Known sentences of licence texts are looked for wherever a sentence or a line starts, and each found gets its identifier. Case,
+punctuation, line breaks and comment marks within a sentence do not matter. A document's
 sequence of identifiers is then matched against rules, longest first: a rule fires where its identifiers follow one another.
 What a rule has used is not used again by a later one.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -42,7 +44,7 @@ RULES = [
     ("BSD-2-Clause", ["bsd-grant"]),
     ("CC-BY-NC-4.0", ["cc-by-nc"]), ("CC-BY-4.0", ["cc-by"]), ("CC-BY-SA-4.0", ["cc-by-sa"]),
 ]
-# Every sentence above holds one of these; other texts need no splitting.
+# Every sentence above holds one of these; other texts need no search.
 HINTS = ["licens", "permission", "redistribut", "warrant"]
 
 
@@ -51,17 +53,22 @@ def normalised(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
-def sentences(text: Column) -> Column:
-    """Sentences end at a line break, or at . ! ? : ; before a space. A notice wrapped over lines is joined first."""
-    joined = F.regexp_replace(text, r"(?<=[^.!?:;\s])[ \t]*\r?\n[ \t]*(?=[a-z(\"])", " ")
-    return F.split(joined, r"(?<=[.!?:;])\s+|\n+")
+def marked(text: Column) -> Column:
+    """The text in lower case, with a bar for every line break and every . ! ? : ; before a space, and spaces for other marks."""
+    ends = F.regexp_replace(F.replace(F.lower(text), F.lit("|"), F.lit(" ")), r"[.!?:;]+(?=[\s\"')*]|$)|[\r\n]+", "|")
+    return F.concat(F.lit("|"), F.regexp_replace(ends, r"[^\p{L}\p{N}|]+", " "), F.lit("|"))
+
+
+def sentence_pattern() -> str:
+    """Any known sentence between two bars of a marked text; bars may also stand between its words, where lines are wrapped."""
+    spelled = ["[ |]+".join(re.findall(r"[^\W_]+", sentence.lower())) for sentence in SENTENCES.values()]
+    return rf"(?<=\| ?)(?:{'|'.join(spelled)})(?= ?\|)"
 
 
 def identifiers(text: Column) -> Column:
     """Identifiers of the licence sentences of a text, in their order."""
     known = F.create_map(*[x for name, sentence in SENTENCES.items() for x in (normalised(F.lit(sentence)), F.lit(name))])
-    return F.filter(F.transform(F.filter(sentences(text), lambda s: reduce(Column.__or__, [F.lower(s).contains(h) for h in HINTS])),
-                                lambda s: F.try_element_at(known, normalised(s))), lambda x: x.isNotNull())
+    return F.transform(F.regexp_extract_all(marked(text), F.lit(sentence_pattern()), F.lit(0)), lambda s: F.try_element_at(known, normalised(s)))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -245,3 +246,33 @@ def test_license_sentences(spark, none):
     assert {i: r.licenses for i, r in found.items()} == {1: ["MIT"], 2: ["Apache-2.0"], 3: ["CC-BY-NC-4.0", "MIT"], 4: [], 5: [], 6: []}
     assert found[2].sentences == ["apache-header", "apache-comply"]
     assert licenses.scan_licenses(none).count() == 0
+
+
+NOTICES = {
+    "MIT": licenses.SENTENCES["mit-grant"] + "\n\n" + licenses.SENTENCES["mit-notice"] + "\n\nTHE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED.",
+    "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at\n\n"
+                  "http://www.apache.org/licenses/LICENSE-2.0",
+    "GPL-3.0-or-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, "
+                        "either version 3 of the License, or (at your option) any later version.\n\nThis program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; "
+                        "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.",
+    "BSD-2-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n\n"
+                    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+}
+NOTICES["BSD-3-Clause"] = NOTICES["BSD-2-Clause"] + "\n\n3. " + licenses.SENTENCES["bsd-endorse"]
+
+
+def test_license_notices_wrapped_and_commented(spark):
+    # made-up files that start with a standard notice
+    cases = [(name, mark, width) for name in NOTICES for mark in ("", "# ", " * ", "// ") for width in (40, 71, 2000)]
+    files = []
+    for i, (name, mark, width) in enumerate(cases):
+        lines = [line for part in NOTICES[name].split("\n\n") for line in [*textwrap.wrap(part, width), ""]]
+        files.append((i, "\n".join([f"{mark}Copyright 2020 Some Author", mark, *[mark + line for line in lines], "", "x = 1"])))
+    found = by_id(licenses.scan_licenses(spark.createDataFrame(files, "doc_id bigint, text string")))
+    assert [(case, found[i].licenses) for i, case in enumerate(cases)] == [(case, [case[0]]) for case in cases]
+
+
+def test_every_license_rule_fires(spark):
+    rules = [(i, "\n".join(licenses.SENTENCES[s] for s in sequence)) for i, (_, sequence) in enumerate(licenses.RULES)]
+    found = by_id(licenses.scan_licenses(spark.createDataFrame(rules, "doc_id bigint, text string")))
+    assert [found[i].licenses for i, _ in rules] == [[name] for name, _ in licenses.RULES]
