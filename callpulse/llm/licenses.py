@@ -31,9 +31,24 @@ SENTENCES = {
     "cc-by-nc": "Licensed under CC BY-NC 4.0.",
     "cc-by": "Licensed under CC BY 4.0.",
     "cc-by-sa": "Licensed under CC BY-SA 4.0.",
+    "cc0": "Licensed under CC0 1.0.",
+    "cc0-title": "CC0 1.0 Universal",
+    "cc0-copy": "You should have received a copy of the CC0 Public Domain Dedication along with this software.",
+    "gpl2-work": "This work is licensed under the GNU General Public License, version 2.",
+    "gpl2-only": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.",
+    "gpl2-free": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "lgpl21-free": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    "lgpl3-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "agpl3-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "mpl2-subject": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "unlicense-free": "This is free and unencumbered software released into the public domain.",
+    "rights-reserved": "All rights reserved.",
 }
-# Licence, and the identifiers that show it in this order.
+# Licence, and the identifiers that show it in this order. The BSD licences' own copyright line says that all rights are reserved.
 RULES = [
+    ("BSD-3-Clause", ["rights-reserved", "bsd-grant", "bsd-endorse"]), ("BSD-2-Clause", ["rights-reserved", "bsd-grant"]),
     ("MIT", ["mit-grant", "mit-notice"]),
     ("Apache-2.0", ["apache-header", "apache-comply"]),
     ("GPL-3.0-or-later", ["gpl-free", "gpl-warranty"]),
@@ -43,9 +58,14 @@ RULES = [
     ("GPL-3.0-or-later", ["gpl-free"]), ("GPL-3.0-only", ["gpl3-work"]),
     ("BSD-2-Clause", ["bsd-grant"]),
     ("CC-BY-NC-4.0", ["cc-by-nc"]), ("CC-BY-4.0", ["cc-by"]), ("CC-BY-SA-4.0", ["cc-by-sa"]),
+    ("CC0-1.0", ["cc0"]), ("CC0-1.0", ["cc0-title"]), ("CC0-1.0", ["cc0-copy"]),
+    ("GPL-2.0-only", ["gpl2-work"]), ("GPL-2.0-only", ["gpl2-only"]), ("GPL-2.0-or-later", ["gpl2-free"]),
+    ("LGPL-2.1-or-later", ["lgpl21-free"]), ("LGPL-3.0-or-later", ["lgpl3-free"]), ("AGPL-3.0-or-later", ["agpl3-free"]),
+    ("MPL-2.0", ["mpl2-subject"]), ("ISC", ["isc-grant"]), ("ISC", ["isc-grant-and"]), ("Unlicense", ["unlicense-free"]),
+    ("All rights reserved", ["rights-reserved"]),
 ]
 # Every sentence above holds one of these; other texts need no search.
-HINTS = ["licens", "permission", "redistribut", "warrant"]
+HINTS = ["licens", "permission", "redistribut", "warrant", "cc0", "unencumbered", "reserved"]
 
 
 def normalised(text: Column) -> Column:

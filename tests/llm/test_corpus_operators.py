@@ -276,3 +276,19 @@ def test_every_license_rule_fires(spark):
     rules = [(i, "\n".join(licenses.SENTENCES[s] for s in sequence)) for i, (_, sequence) in enumerate(licenses.RULES)]
     found = by_id(licenses.scan_licenses(spark.createDataFrame(rules, "doc_id bigint, text string")))
     assert [found[i].licenses for i, _ in rules] == [[name] for name, _ in licenses.RULES]
+
+
+def test_common_licenses_are_known(spark):
+    # made-up files with one notice each
+    notices = {
+        "All rights reserved": "Copyright 2020 Some Author. All rights reserved.",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this file, ...",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "CC0-1.0": "Creative Commons Legal Code\n\nCC0 1.0 Universal\n",
+        "GPL-2.0-or-later": licenses.SENTENCES["gpl-free"].replace("version 3", "version 2"),
+        "AGPL-3.0-or-later": licenses.SENTENCES["gpl-free"].replace("GNU General", "GNU Affero General"),
+        "LGPL-3.0-or-later": licenses.SENTENCES["gpl-free"].replace("GNU General", "GNU Lesser General"),
+        "BSD-2-Clause": "Copyright 2020 Some Author\nAll rights reserved.\n\n" + NOTICES["BSD-2-Clause"],
+    }
+    found = by_id(licenses.scan_licenses(spark.createDataFrame(list(enumerate(notices.values())), "doc_id bigint, text string")))
+    assert [found[i].licenses for i in range(len(notices))] == [[name] for name in notices]
