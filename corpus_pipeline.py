@@ -28,8 +28,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, or so mixed that no language has a fair share."""
+    """Drop documents without a letter, or so mixed that no language has a fair share.
+
+    Without any labelled document no language can be learned, and only those without a letter go.
+    """
     names, model = language.fit(spark, docs.select("doc_id", "text", "lang"))
+    if not names:
+        return without(spark, docs, docs.where(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))))
     told = language.predict(spark, docs, names, model)
     return without(spark, docs, told.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("share") < MIN_LANGUAGE_SHARE)))
 

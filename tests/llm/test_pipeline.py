@@ -22,3 +22,9 @@ def test_empty_corpus(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, odd).count() == 0
+
+
+def test_corpus_without_languages_stays(spark):
+    texts = ["plain words", "слова", "12 34 !!", "", None]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id bigint, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.language_id(spark, docs, "").collect()) == [0, 1]
