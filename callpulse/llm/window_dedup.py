@@ -1,8 +1,9 @@
 """Removal of word passages that an earlier document already has.
 
-Windows grow level by level. At the first level every 13-word window is represented by one of its 4-word windows; only those
-found in several documents are extended. The next level joins pairs of 8-word windows into the full 13 words. Whatever is
-repeated at that length is removed from every document but the one with the smallest id.
+Windows are tested for repetition at two lengths. First every 13-word window is represented by one of its 4-word windows; only
+those found in several documents go on, and are tested at the full 13 words. The hash of 13 words is made from two overlapping
+windows of 8, which are not tested themselves. Whatever is repeated at 13 words is removed from every document but the one with
+the smallest id.
 """
 
 from __future__ import annotations
