@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callpulse.llm import bpe, host_rules, language, licenses, minhash_dedup, packing, suffix_dedup, toxicity, vector_links, window_dedup
+from callpulse.llm import bpe, fill_middle, host_rules, language, licenses, minhash_dedup, packing, suffix_dedup, token_counts, toxicity, vector_links, window_dedup
 from callpulse.llm.storage import documents
 
 
@@ -16,6 +16,11 @@ def rank_file(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def piece_model(tokenizer_dir: str | None = None) -> str:
+    """The subword model in a folder of tokenizer files, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def fold(of: int) -> Column:
     """A document's fold: the CRC of its id, as text, modulo the number of folds."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of
@@ -81,3 +86,17 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document, by shingles of four words."""
     groups = minhash_dedup.near_duplicates(spark, documents(spark, data_dir, "doc_id", "text"), size=4)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut for filling in its middle, with digests of the transformed text and of the one restored from it."""
+    made = fill_middle.fill_in_middle(documents(spark, data_dir, "doc_id", "text"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(fill_middle.restored(F.col("output"), F.col("form")).cast("binary"), 256).alias("restored_sha256"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 4096) -> DataFrame:
+    """Size of every document in bytes and subword tokens, and whether it exceeds a context of ``limit`` tokens."""
+    docs = documents(spark, data_dir, "doc_id", "text")
+    return (token_counts.token_counts(spark, docs, piece_model(tokenizer_dir))
+            .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))

@@ -91,6 +91,11 @@ def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(out[:n], out[width - reach:width - reach + n]) if reach < width else out
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are a space or one of the controls from tab to carriage return."""
+    return _SPACE[data]
+
+
 def lower_bytes(data: np.ndarray) -> np.ndarray:
     """The bytes with A-Z in lower case."""
     return _LOWER[data]
