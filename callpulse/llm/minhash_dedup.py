@@ -5,12 +5,11 @@ collection: 22 + 22 keys make 484 tables, for the minhashes of 44 bands. A pair
 one key of each side; at a similarity of 0.8 all but about one pair in 50,000 do. Keys that only one document has are dropped
 before pairs are formed, so documents without near-duplicates cost 44 rows, not 484.
 
-In a table every document is compared with one leader, the one with the fewest shingles: among documents that share a passage
-and little else, whoever is similar to any other is similar to the smallest. A share of the tables comes first, which joins most
-copies; of the others, only those whose documents are still in several components follow. Tables that are not settled by then
-compare all their documents of different components: small ones as pairs of rows. Large ones, such as those of many texts on
-one template, are gathered by their main component, and the documents outside it meet the whole gathering in blocks, whose
-shingle sets are compared in memory. So every pair that meets in a table is linked, or found too different, or already connected.
+In a table every document is compared with one leader. A share of the tables comes first, led by the document with the fewest
+shingles: among documents that share a passage and little else, whoever is similar to any other is similar to the smallest. Of the
+others, only those whose documents are still in several components follow, led by the document that is in most tables, the centre
+of a family of texts on one template. Documents of tables that are not settled by then are compared by their rarest shingles, of
+which any two similar sets share one. So every similar pair that meets in a table is linked or already connected.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +32,6 @@ MIN_PERCENT = 80
 BAND = 4  # minhashes in a band key
 BANDS = 22  # band keys on each side
 FIRST_SHARE = 8  # one table in so many comes first
-SMALL_TABLE = 64  # documents that a table may compare as pairs of rows
-BLOCK = 1 << 17  # shingles in a block of documents from large tables
-DOC_WEIGHT = 64  # shingles that a document counts for besides its own, so that blocks of short texts stay small
 
 
 def shingle_sets(part: Slice, size: int) -> list[np.ndarray]:
@@ -101,8 +96,8 @@ def near_in_size(percent: int, a: str, b: str) -> Column:
 def stars(rows: DataFrame, order: Column, percent: int) -> DataFrame:
     """Pairs (a, b) of every table's first document by ``order`` and each of the others, unless they are joined already."""
     component = F.col("component") if "component" in rows.columns else F.col("doc_id")
-    rows = rows.select("key", "doc_id", "n_shingles", component.alias("component"))
-    first = rows.groupBy("key").agg(F.min_by(F.struct("doc_id", "n_shingles", "component"), order).alias("first"), F.count("*").alias("n")).where("n > 1")
+    rows = rows.select("key", "doc_id", "n_shingles", component.alias("component"), order.alias("order"))
+    first = rows.groupBy("key").agg(F.min_by(F.struct("doc_id", "n_shingles", "component"), "order").alias("first"), F.count("*").alias("n")).where("n > 1")
     return (rows.join(first, "key").where("component <> first.component").where(near_in_size(percent, "n_shingles", "first.n_shingles"))
             .select(F.least("doc_id", "first.doc_id").alias("a"), F.greatest("doc_id", "first.doc_id").alias("b")).distinct())
 
@@ -114,57 +109,44 @@ def unsettled(keys: DataFrame, joined: DataFrame, least: int = 3) -> DataFrame:
     return rows.join(mixed.select("key", "n"), "key")
 
 
-def crossings(rows: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b) of documents in different components of a table; for small tables."""
-    other = rows.select("key", F.col("doc_id").alias("b"), F.col("component").alias("other"), F.col("n_shingles").alias("m"))
-    return rows.join(other, "key").where("doc_id < b AND component <> other").where(near_in_size(percent, "n_shingles", "m")).select(F.col("doc_id").alias("a"), "b")
+def rare_first(spark: SparkSession, docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """(doc_id, component, n, place, shingle): the rarest shingles of each member, of which two similar sets share at least one.
 
-
-def gatherings(rows: DataFrame) -> DataFrame:
-    """(main, doc_id, component, n_shingles): documents of large tables, once for each main component of their tables."""
-    parts = rows.groupBy("key", "component").agg(F.count("*").alias("n"))
-    main = parts.groupBy("key").agg(F.max_by("component", F.struct("n", -F.col("component"))).alias("main"))
-    return rows.join(main, "key").select("main", "doc_id", "component", "n_shingles").distinct()
-
-
-def block_links(spark: SparkSession, docs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) between the components of large tables: at least one for any two components that have a similar pair in a table."""
+    Rarity counts among the members. A set of n shingles may miss n - percent * n / 100 of them in another and still be similar, so
+    one more than that is enough. Shingles that no other member has keep their place but are left out.
+    """
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(1)):
                 sets = shingle_sets(part, size)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, len(part)), lists(as_long(np.concatenate(sets)), np.array([len(s) for s in sets]))], ["doc_id", "shingles"])
 
-    def compare(block: pa.Table) -> pa.Table:
-        (ids, groups, counts, flat), (other_ids, other_groups, other_counts, other_flat) = (
-            (*(side[name].to_numpy() for name in ("doc_id", "component", "n_shingles")), side["shingles"].combine_chunks().flatten().to_numpy())
-            for side in (block.filter(block["outside"]), block.filter(pc.invert(block["outside"]))))
-        links = {}
-        if len(ids) and len(other_ids):
-            known, codes = np.unique(other_flat, return_inverse=True)
-            at = np.minimum(np.searchsorted(known, flat), len(known) - 1)
-            at[known[at] != flat] = len(known)
-            ends, starts = np.cumsum(counts), np.cumsum(other_counts) - other_counts
-            for i, end in enumerate(ends.tolist()):
-                has = np.zeros(len(known) + 1, dtype=np.int32)
-                has[at[end - counts[i]:end]] = 1
-                common = np.add.reduceat(has[codes], starts)
-                near = np.flatnonzero((100 * common >= percent * (counts[i] + other_counts - common)) & (other_groups != groups[i]))
-                for group, first in zip(*np.unique(other_groups[near], return_index=True)):
-                    links.setdefault((groups[i], group), (ids[i], other_ids[near[first]]))
-        return pa.table({"a": pa.array([a for a, _ in links.values()], pa.int64()), "b": pa.array([b for _, b in links.values()], pa.int64())})
-
-    members = stored(spark, gatherings(rows), "gatherings")
-    wanted = stored(spark, members.select("doc_id").distinct(), "wanted")
-    sets = stored(spark, docs.select("doc_id", "text").join(bounded_broadcast(wanted, BROADCAST_DOCS), "doc_id").mapInArrow(shingles, "doc_id bigint, shingles array<bigint>"), "sets")
-    weight, outside = F.col("n_shingles") + DOC_WEIGHT, F.col("component") != F.col("main")
-    blocks = members.groupBy("main").agg(*[F.ceil(F.sum(w) / BLOCK).alias(name) for name, w in (("n_rows", F.when(outside, weight)), ("n_columns", weight))])
-    placed = members.join(blocks, "main").join(sets, "doc_id").withColumn("hash", F.xxhash64("doc_id"))
-    columns = ["main", "doc_id", "component", "n_shingles", "shingles"]
-    row, column = F.pmod("hash", "n_rows"), F.pmod("hash", "n_columns")
-    down = placed.select(*columns, F.lit(False).alias("outside"), column.alias("column"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_rows") - 1)).alias("row"))
-    across = placed.where(outside).select(*columns, F.lit(True).alias("outside"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_columns") - 1)).alias("column"), row.alias("row"))
-    return stored(spark, down.unionByName(across).groupBy("main", "row", "column").applyInArrow(compare, "a bigint, b bigint"), "links")
+    texts = docs.select("doc_id", "text").join(bounded_broadcast(members.select("doc_id"), BROADCAST_DOCS), "doc_id")
+    rows = stored(spark, texts.mapInArrow(shingles, "doc_id bigint, shingles array<bigint>"), "sets").select("doc_id", F.explode("shingles").alias("shingle"))
+    counted = rows.join(rows.groupBy("shingle").agg(F.count("*").alias("n_docs")), "shingle")
+    ordered = counted.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("n_docs", "shingle"))).alias("rare")).withColumn("n", F.size("rare"))
+    kept = F.slice("rare", F.lit(1), F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1)
+    return (ordered.select("doc_id", "n", F.posexplode(kept).alias("place", "rare")).where("rare.n_docs > 1")
+            .join(members.select("doc_id", "component"), "doc_id").select("doc_id", "component", "n", "place", "rare.shingle"))
+
+
+def crossings(spark: SparkSession, docs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents of unsettled tables, in different components, that can be similar: no similar pair is left out.
+
+    If the first shingle that two sets share, rarest first, has place i in one of them, they share at most n - i. Of a big family
+    nearly all documents are in one component by now; it is compared with those outside it only, not with itself.
+    """
+    members = stored(spark, rows.select("doc_id", "component").distinct(), "members")
+    rare = stored(spark, rare_first(spark, docs, members, size, percent), "rare")
+    parts = rare.groupBy("shingle", "component").agg(F.count("*").alias("n_docs"), F.min("n").alias("least"))
+    held = parts.groupBy("shingle").agg(F.max_by("component", F.struct("n_docs", "component")).alias("main"), F.min("least").alias("least"), F.count("*").alias("n_parts")).where("n_parts > 1")
+    # the smallest set that has the shingle asks for the least in common
+    enough = (100 + percent) * (F.col("n") - F.col("place")) >= percent * (F.col("n") + F.greatest("least", F.ceil(F.col("n") * percent / 100)))
+    found = stored(spark, rare.join(held.select("shingle", "main", "least"), "shingle").where(enough).drop("least"), "found")
+    a = found.where("component <> main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "n", "place")])
+    in_common = F.least(F.col("n") - F.col("place"), F.col("n_a") - F.col("place_a"))
+    pairs = a.join(found, "shingle").where("component <> component_a").where((100 + percent) * in_common >= percent * (F.col("n") + F.col("n_a")))
+    return pairs.select(F.least("doc_id", "doc_id_a").alias("a"), F.greatest("doc_id", "doc_id_a").alias("b")).distinct()
 
 
 def confirm(spark: SparkSession, docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -206,10 +188,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = SHINGLE_WO
     smallest = F.struct("n_shingles", "doc_id")
     links = confirm(spark, docs, stars(keys.where(F.pmod("key", F.lit(FIRST_SHARE)) == 0), smallest, percent), size, percent)
     rest = stored(spark, unsettled(keys, connected_components(spark, links), least=2), "rest")
-    links = links.union(confirm(spark, docs, stars(rest, smallest, percent), size, percent))
-    rows = stored(spark, unsettled(keys, connected_components(spark, links)), "unsettled")
-    links = links.union(confirm(spark, docs, crossings(rows.where(F.col("n") <= SMALL_TABLE), percent).distinct(), size, percent))
-    links = links.union(block_links(spark, docs, rows.where(F.col("n") > SMALL_TABLE), size, percent))
+    met = rest.groupBy("doc_id").agg(F.count("*").alias("n_tables"))
+    links = links.union(confirm(spark, docs, stars(rest.join(met, "doc_id"), F.struct(-F.col("n_tables"), "doc_id"), percent), size, percent))
+    rows = unsettled(keys, connected_components(spark, links))
+    links = links.union(confirm(spark, docs, crossings(spark, docs, rows, size, percent), size, percent))
     joined = connected_components(spark, links)
     return (classes.join(joined.withColumnRenamed("id", "class_id"), "class_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id")))
