@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cache, lru_cache
 from itertools import groupby, islice
 from os.path import commonprefix
 
@@ -27,6 +27,8 @@ FOLLOWS = {"s": {START: SYSTEM}, "u": {START: USER, SYSTEM: USER, ASSISTANT: USE
 COMPLETE = (START, ASSISTANT)
 REROLE, DELETE, INSERT, TRUNCATED = 2, 3, 2, 1  # costs
 BLOCK_TURNS = 256
+SHORT_SPAN = 8
+REMEMBERED = 50_000  # short spans
 BLANK, DUPLICATE, CUT_SHORT = "blank", "duplicate", "truncated"
 COUNTS = ("gaps", BLANK, DUPLICATE, CUT_SHORT, "illegal")
 NAMES = {USER: "user", ASSISTANT: "assistant"}
@@ -65,14 +67,25 @@ def turn_cells(initial: str, fault: str | None) -> Cells:
     return combined(combined(inserted(), cells), inserted())
 
 
-def span_cells(turns: list[dict]) -> Cells:
-    """Cells of a block of turns, combined bottom-up."""
-    level = [turn_cells((turn["role"] or "")[:1], turn["fault"]) for turn in turns]
+@lru_cache(REMEMBERED)
+def short_span_cells(kinds: tuple[tuple[str, str | None], ...]) -> Cells:
+    """Cells of up to ``SHORT_SPAN`` turns, given by their initials and faults. Few combinations are common, so they are remembered."""
+    return bottom_up([turn_cells(*kind) for kind in kinds])
+
+
+def bottom_up(level: list[Cells]) -> Cells:
+    """Cells of a whole span from those of its parts, combined in pairs until one is left."""
     while len(level) > 1:
         level = [combined(*level[i:i + 2]) if i + 1 < len(level) else level[i] for i in range(0, len(level), 2)]
     return level[0]
 
 
+def span_cells(turns: list[dict]) -> Cells:
+    """Cells of a block of turns."""
+    kinds = [((turn["role"] or "")[:1], turn["fault"]) for turn in turns]
+    return bottom_up([short_span_cells(tuple(kinds[i:i + SHORT_SPAN])) for i in range(0, len(kinds), SHORT_SPAN)])
+
+
 def edited(turns: list[dict], audit: str, state: int) -> tuple[list[dict], int]:
     """The turns after the edits of an audit that starts in ``state``, and the state it ends in."""
     left, out = iter(turns), []

@@ -6,10 +6,10 @@ one key of each side; at a similarity of 0.8 all but about one pair in 50,000 do
 before pairs are formed, so documents without near-duplicates cost 44 rows, not 484.
 
 In a table every document is compared with one leader. A share of the tables comes first, led by the document with the fewest
-shingles: among documents that share a passage and little else, whoever is similar to any other is similar to the smallest. Of the
-others, only those whose documents are still in several components follow, led by the document that is in most tables, the centre
-of a family of texts on one template. Documents of tables that are not settled by then are compared by their rarest shingles, of
-which any two similar sets share one. So every similar pair that meets in a table is linked or already connected.
+shingles: among documents that share a passage and little else, whoever is similar to any other is similar to the smallest. Then
+come another share and all tables of two, if their documents are still in several components, led by the document that is in most
+tables, the centre of a family of texts on one template. Documents of tables that are not settled by then are compared by their
+rarest shingles, of which any two similar sets share one. So every similar pair that meets in a table is linked or connected.
 """
 
 from __future__ import annotations
@@ -188,6 +188,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = SHINGLE_WO
     smallest = F.struct("n_shingles", "doc_id")
     links = confirm(spark, docs, stars(keys.where(F.pmod("key", F.lit(FIRST_SHARE)) == 0), smallest, percent), size, percent)
     rest = stored(spark, unsettled(keys, connected_components(spark, links), least=2), "rest")
+    # a share of the tables will do again: what it leaves open is searched in full below, but for tables of two, which all take part
+    rest = rest.where((F.col("n") == 2) | (F.pmod("key", F.lit(FIRST_SHARE)) == 1))
     met = rest.groupBy("doc_id").agg(F.count("*").alias("n_tables"))
     links = links.union(confirm(spark, docs, stars(rest.join(met, "doc_id"), F.struct(-F.col("n_tables"), "doc_id"), percent), size, percent))
     rows = unsettled(keys, connected_components(spark, links))
