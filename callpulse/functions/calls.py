@@ -51,10 +51,6 @@ def billed_minutes(seconds: Column) -> Column:
     return F.ceil(seconds / F.lit(60)).cast("bigint")
 
 
-def is_completed_family(classification: Column) -> Column:
-    return classification.isin(*COMPLETED_FAMILY)
-
-
 def count_if(cond: Column) -> Column:
     """Number of rows where ``cond`` is true, as bigint (0 for none)."""
     return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("bigint")

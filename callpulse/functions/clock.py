@@ -47,9 +47,6 @@ class Clock:
     def ts(self) -> Column:
         return timestamp_lit(self.as_of)
 
-    def date_lit(self, days: int = 0) -> Column:
-        return F.lit(self.date + dt.timedelta(days=days))
-
     def hour_start_lit(self) -> Column:
         return timestamp_lit(self.hour_start)
 

@@ -12,10 +12,6 @@ def fmt(value: Column, decimals: int = 1) -> Column:
     return F.when(value.isNotNull(), F.format_string(f"%.{decimals}f", value.cast("double")))
 
 
-def fmt_int(value: Column) -> Column:
-    return F.when(value.isNotNull(), F.format_string("%d", value.cast("bigint")))
-
-
 def fmt_pct(rate: Column, decimals: int = 1) -> Column:
     """A 0..1 rate as a percentage text, e.g. 0.7561 → '75.6%'."""
     return F.concat(fmt(rate * F.lit(100.0), decimals), F.lit("%"))

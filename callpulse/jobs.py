@@ -30,9 +30,10 @@ from callpulse.operators.messages import messages_detail
 from callpulse.operators.rate_card import rate_card, rate_card_lookup as lookup_rates, split_rate_card
 from callpulse.operators import daily as daily_ops
 from callpulse.operators import detectors as detector_ops
-from callpulse.plans import alerts, boards, charts, hourly, legacy, revenue
+from callpulse.plans import alerts, boards, charts, history, hourly, legacy, revenue
 from callpulse.plans import detectors as detector_views
 from callpulse.streaming import jobs as streams
+from callpulse.streaming.live_feed import start_live_feed
 from callpulse.streaming.refresh import refresh_mart
 from callpulse.session import materialize, use_utc, work_dir
 from callpulse.sources.raw import (read_call_records, read_price_list, read_wa_conversations, stream_path,
@@ -82,12 +83,18 @@ def call_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_call_records(spark, table_path(data_dir, "call_records"))
 
 
+def busy_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call records of few organizations with dense traffic, the default table of the alert history jobs."""
+    use_utc(spark)
+    return read_call_records(spark, table_path(data_dir, "busy_calls"))
+
+
 def wa_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return read_wa_conversations(spark, table_path(data_dir, "wa_conversations"))
 
 
-RAW_READERS = {"call_records": call_records, "wa_conversations": wa_conversations,
+RAW_READERS = {"call_records": call_records, "busy_calls": busy_calls, "wa_conversations": wa_conversations,
                "price_list": lambda spark, data_dir: read_price_list(spark, table_path(data_dir, "price_list"))}
 
 
@@ -135,8 +142,8 @@ def snapshot_time(spark: SparkSession, data_dir: str, tables=("call_records",))
     return dt.datetime.fromisoformat(text)
 
 
-def _clock(spark, data_dir, as_of) -> Clock:
-    return Clock.of(as_of if as_of is not None else snapshot_time(spark, data_dir))
+def _clock(spark, data_dir, as_of, table: str = "call_records") -> Clock:
+    return Clock.of(as_of if as_of is not None else snapshot_time(spark, data_dir, (table,)))
 
 
 def _revenue_date(spark, data_dir, as_of) -> dt.date:
@@ -145,9 +152,10 @@ def _revenue_date(spark, data_dir, as_of) -> dt.date:
     return snapshot_time(spark, data_dir, ("call_records", "wa_conversations")).date()
 
 
-def metric_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current, classified calls with narrow columns (the input of every call metric)."""
-    raw = _raw(spark, data_dir, "call_records")
+def metric_calls(spark: SparkSession, data_dir: str, table: str = "call_records") -> DataFrame:
+    """Current, classified calls with narrow columns (the input of every call metric); ``table`` names the
+    raw call table to read."""
+    raw = _raw(spark, data_dir, table)
     if raw is None:
         return calls_ops.from_detail(_built(spark, data_dir, "calls_detail"))
     return calls_ops.metric_calls(raw)
@@ -336,17 +344,17 @@ def unpriced_traffic(spark, data_dir) -> DataFrame:
 
 # ----------------------------------------------------------------------------------- call detectors
 
-def filtered_calls(spark, data_dir, filters: Filters | None = None) -> DataFrame:
+def filtered_calls(spark, data_dir, filters: Filters | None = None, table: str = "call_records") -> DataFrame:
     """Metric calls restricted by the organization-name and country filters of the call dashboards.
 
     The filter applies to the one call scan every baseline is computed from, so today and the
     baselines are filtered alike."""
-    return apply_filters(metric_calls(spark, data_dir), filters, columns=("organization_name", "country"))
+    return apply_filters(metric_calls(spark, data_dir, table), filters, columns=("organization_name", "country"))
 
 
-def daily_table(spark, data_dir, as_of=None, filters: Filters | None = None) -> DataFrame:
+def daily_table(spark, data_dir, as_of=None, filters: Filters | None = None, table: str = "call_records") -> DataFrame:
     """The daily-to-minute table at ``as_of`` (default: snapshot time)."""
-    return daily_ops.daily_to_minute(filtered_calls(spark, data_dir, filters), _clock(spark, data_dir, as_of))
+    return daily_ops.daily_to_minute(filtered_calls(spark, data_dir, filters, table), _clock(spark, data_dir, as_of, table))
 
 
 def daily_to_minute_metrics(spark, data_dir, as_of=None, filters: Filters | None = None) -> DataFrame:
@@ -414,31 +422,93 @@ alert_short_call_rate_spike = _alert("short_call", "alert_short_call_rate_spike"
 alert_call_duration_anomaly = _alert("duration", "alert_call_duration_anomaly")
 
 
-def alert_feed(spark, data_dir, as_of=None, feed_path: str | None = None) -> DataFrame:
+def alert_feed(spark, data_dir, as_of=None, feed_path: str | None = None, filters: Filters | None = None,
+               table: str = "call_records") -> DataFrame:
     """Consensus alerts of all five metrics at ``as_of``, written idempotently to the feed table."""
-    clock = _clock(spark, data_dir, as_of)
-    path = feed_path or f"{_out(spark, None, data_dir)}/alert_feed"
-    daily = materialize(spark, daily_table(spark, data_dir, clock))
+    clock = _clock(spark, data_dir, as_of, table)
+    path = feed_path or f"{_out(spark, None, data_dir)}/{table}_alert_feed"
+    daily = materialize(spark, daily_table(spark, data_dir, clock, filters, table))
     alerts.write_feed(spark, alerts.alert_feed_rows(daily), [clock.as_of], path)
     return alerts.read_feed(spark, path, [clock.as_of])
 
 
-def alert_backfill(spark, data_dir, start=None, end=None, step: int = 5, feed_path: str | None = None) -> DataFrame:
+def replayed_days(spark, data_dir, start, end, step: int, filters: Filters | None = None, table: str = "call_records"):
+    """(evaluation instants start, start + step minutes, … ≤ end; their daily-to-minute tables)."""
+    grid = daily_ops.evaluation_grid(spark, start, end, step)
+    return grid, materialize(spark, daily_ops.daily_to_minute_grid(filtered_calls(spark, data_dir, filters, table), grid))
+
+
+def alert_backfill(spark, data_dir, start=None, end=None, step: int = 5, feed_path: str | None = None,
+                   filters: Filters | None = None, table: str = "call_records") -> DataFrame:
     """Replay the feed for every instant start, start+step min, … ≤ end (default: the last day up to
     the snapshot time), in one Spark job, writing each instant's rows to the feed table."""
-    end_clock = _clock(spark, data_dir, end)
+    end_clock = _clock(spark, data_dir, end, table)
     start_at = Clock.of(start).as_of if start is not None else end_clock.as_of - dt.timedelta(days=1)
-    grid = daily_ops.evaluation_grid(spark, start_at, end_clock.as_of, step)
-    n = int((end_clock.as_of - start_at).total_seconds() // (step * 60))
-    instants = [start_at + dt.timedelta(minutes=step * i) for i in range(n + 1)]
-    daily = materialize(spark, daily_ops.daily_to_minute_grid(metric_calls(spark, data_dir), grid))
-    path = feed_path or f"{_out(spark, None, data_dir)}/alert_feed"
-    alerts.write_feed(spark, alerts.alert_feed_rows(daily), instants, path)
-    return (alerts.read_feed(spark, path, instants)
+    grid, daily = replayed_days(spark, data_dir, start_at, end_clock, step, filters, table)
+    path = feed_path or f"{_out(spark, None, data_dir)}/{table}_alert_feed"
+    alerts.write_feed(spark, alerts.alert_feed_rows(daily), grid, path)
+    return (alerts.read_feed(spark, path, grid)
             .select("evaluated_at", "metric", "organization_code", "organization_name", "country", "main_severity")
             .orderBy("evaluated_at", "metric", "organization_name", "country"))
 
 
+# ---------------------------------------------------------------------------------------- alert history
+#
+# These jobs replay many evaluation times. They read ``busy_calls`` by default, whose organizations have enough
+# calls for all five metrics; their default times cover its last two weeks, or the day of its largest outage.
+
+HISTORY = ("2026-11-16 00:00:00", "2026-11-30 23:55:00")
+OUTAGE_DAY = ("2026-11-24 00:00:00", "2026-11-24 23:55:00")
+IN_OUTAGE = "2026-11-24 18:30:00"
+
+
+def alert_feed_incident(spark, data_dir, as_of=IN_OUTAGE, feed_path: str | None = None, filters: Filters | None = None) -> DataFrame:
+    """The alert feed at an instant inside an outage of the busiest organization."""
+    return alert_feed(spark, data_dir, as_of, feed_path, filters, "busy_calls")
+
+
+def alert_incidents(spark, data_dir, start=HISTORY[0], end=HISTORY[1], step: int = 5, out_dir: str | None = None,
+                    filters: Filters | None = None, table: str = "busy_calls") -> DataFrame:
+    """When each anomaly began, how long it lasted, how bad it got and whether it had occurred before.
+
+    The incidents of a range are one table, which a rerun of the range replaces."""
+    _, daily = replayed_days(spark, data_dir, start, end, step, filters, table)
+    begin, last = Clock.of(start).as_of, Clock.of(end).as_of
+    path = f"{_out(spark, out_dir, data_dir)}/alert_incidents/{table}-{begin:%Y%m%dT%H%M}-{last:%Y%m%dT%H%M}-{step}"
+    found = history.incidents(history.alerting(daily), begin, step)
+    found.write.mode("overwrite").parquet(path)
+    return spark.read.schema(found.schema).parquet(path).orderBy("started_at", "metric", "organization_code", "country")
+
+
+def alert_threshold_review(spark, data_dir, start=HISTORY[0], end=HISTORY[1], step: int = 5,
+                           thresholds=history.THRESHOLDS, filters: Filters | None = None, table: str = "busy_calls") -> DataFrame:
+    """How many consensus alerts each candidate z threshold would have raised, per metric."""
+    _, daily = replayed_days(spark, data_dir, start, end, step, filters, table)
+    return history.threshold_review(daily, thresholds)
+
+
+def alert_root_cause(spark, data_dir, as_of=IN_OUTAGE, filters: Filters | None = None, table: str = "busy_calls") -> DataFrame:
+    """Which hours and call outcomes account for the deviation of every organization and country now alerting."""
+    clock = Clock.of(as_of)
+    calls = filtered_calls(spark, data_dir, filters, table)
+    alerting = history.alerting(materialize(spark, daily_ops.daily_to_minute(calls, clock)))
+    return history.root_cause(calls, materialize(spark, alerting), clock)
+
+
+def live_alert_feed(spark, data_dir, start=OUTAGE_DAY[0], end=OUTAGE_DAY[1], step: int = 5, out_dir: str | None = None,
+                    filters: Filters | None = None, table: str = "busy_calls", trigger: dict | None = None) -> DataFrame:
+    """Run the live alert stream until it has caught up and return the feed it maintains: for each evaluation
+    time the alerts as known then. A later run resumes from the stream checkpoint."""
+    begin, last = Clock.of(start).as_of, Clock.of(end).as_of
+    chosen = hashlib.sha1(repr((table, begin, last, step, filters)).encode()).hexdigest()[:12]
+    base = f"{_out(spark, out_dir, data_dir)}/live_alert_feed/{chosen}"
+    use_utc(spark)
+    query = start_live_feed(spark, stream_path(data_dir, table), f"{base}/records", f"{base}/feed", f"{base}/checkpoint",
+                            begin, last, step, filters, trigger or {"availableNow": True})
+    query.awaitTermination()
+    return alerts.read_feed(spark, f"{base}/feed").orderBy("evaluated_at", "metric", "organization_name", "country")
+
+
 # ------------------------------------------------------------------------------- charts and bases
 
 def _country_calls(spark, data_dir, country) -> DataFrame:
@@ -490,6 +560,12 @@ hourly_short_call = _hourly("short_call")
 hourly_duration = _hourly("duration")
 
 
+def hourly_volume_30d(spark, data_dir, as_of=None, extras: bool = False, filters: Filters | None = None) -> DataFrame:
+    """The hourly volume check on dense traffic with 30 days of history, enough for every baseline to judge."""
+    return hourly.hourly_check(filtered_calls(spark, data_dir, filters, "busy_calls"),
+                               _clock(spark, data_dir, as_of, "busy_calls"), "volume", 30, extras)
+
+
 # ------------------------------------------------------------------------ earlier-generation alerts
 
 def hourly_quality_ratio(spark, data_dir, as_of=None, filters: Filters | None = None):

@@ -72,36 +72,39 @@ def evaluation_grid(spark, start, end, step_minutes: int = 5) -> DataFrame:
 def daily_to_minute_grid(calls: DataFrame, grid: DataFrame, history_days: int = HISTORY_DAYS) -> DataFrame:
     """The daily-to-minute table for every instant of ``grid`` in one job.
 
-    Calls are first counted per (organization, name, country, day, minute of day); the count of a day
-    "up to cut c" is then a running sum over minutes. Each (instant, day) pair asks for the running sum
-    at its cut: marker rows are unioned into the per-minute rows, ordered after the data of their
-    minute, and a running-sum window per (organization, name, country, day) gives every marker its
-    value. A window partition holds at most 1,440 minute rows plus the markers of that day, whatever
-    the data volume, so a hot organization cannot overload one task; there is no range or cross join.
+    Each record counts from a moment on: on an evaluation day, from the minute at which its call started,
+    and not before it was known. So the table at an instant is a running sum over these moments. Records are
+    first counted per (organization, name, country, day, evaluation day, moment); the instants are unioned in
+    as markers, and a running-sum window per (organization, name, country, day, evaluation day) gives every
+    marker its value. There is no range or cross join.
+
+    ``calls`` holds current calls, or record versions with ``known_from`` and ``known_until`` (see
+    ``operators.calls.with_version_times``): a version then counts only while it was the latest one known.
     """
-    bounds = grid.agg(F.min("eval_date").alias("lo"), F.max("eval_date").alias("hi"))
-    lo_hi = bounds.first()
+    lo_hi = grid.agg(F.min("eval_date").alias("lo"), F.max("eval_date").alias("hi")).first()
     start = lo_hi["lo"] - dt.timedelta(days=history_days)
-    minute = minute_of_day(F.col("created_at"))
-    per_minute = (calls.filter((F.col("created_date") >= F.lit(start)) & (F.col("created_date") <= F.lit(lo_hi["hi"])))
-                       .groupBy(*KEYS, "created_date", minute.alias("minute")).agg(*_count_aggs()))
-    # (instant, day) pairs: each instant looks back over its 31 days.
-    pairs = (grid.withColumn("created_date", F.explode(F.sequence(F.date_sub("eval_date", history_days), F.col("eval_date"))))
-                 .select("evaluated_at", "eval_date", "eval_cut", "created_date"))
-    keys_by_day = per_minute.select(*KEYS, "created_date").distinct()
-    markers = (keys_by_day.join(pairs, "created_date")
-                          .select(*KEYS, "created_date", F.col("eval_cut").alias("minute"),
-                                  "evaluated_at", "eval_date", F.lit(1).alias("_marker"),
-                                  *[F.lit(0).cast("bigint").alias(c) for c in COUNT_COLUMNS]))
-    data = per_minute.select(*KEYS, "created_date", "minute",
-                             F.lit(None).cast("timestamp").alias("evaluated_at"),
-                             F.lit(None).cast("date").alias("eval_date"), F.lit(0).alias("_marker"),
-                             *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in COUNT_COLUMNS])
-    w = (Window.partitionBy(*KEYS, "created_date").orderBy("minute", "_marker")
+    scoped = calls.filter((F.col("created_date") >= F.lit(start)) & (F.col("created_date") <= F.lit(lo_hi["hi"])))
+    group = [*KEYS, "created_date", "minute"]
+    scoped = scoped.withColumn("minute", minute_of_day(F.col("created_at")))
+    if "known_from" in calls.columns:
+        known = scoped.groupBy(*group, F.col("known_from").alias("since")).agg(*_count_aggs())
+        replaced = scoped.filter(F.col("known_until").isNotNull()).groupBy(*group, F.col("known_until").alias("since"))
+        counted = known.unionByName(replaced.agg(*_count_aggs()).withColumns({c: -F.col(c) for c in COUNT_COLUMNS}))
+    else:
+        counted = scoped.groupBy(*group).agg(*_count_aggs()).withColumn("since", F.lit(None).cast("timestamp"))
+    first_day, last_day = F.greatest("created_date", F.lit(lo_hi["lo"])), F.least(F.date_add("created_date", history_days), F.lit(lo_hi["hi"]))
+    per_day = counted.withColumn("eval_date", F.explode(F.sequence(first_day, last_day)))
+    moment = F.greatest(F.col("eval_date").cast("timestamp") + F.make_interval(mins=F.col("minute")), F.col("since"))
+    window_keys = [*KEYS, "created_date", "eval_date"]
+    data = (per_day.withColumn("evaluated_at", moment).filter(F.to_date("evaluated_at") == F.col("eval_date"))
+                   .groupBy(*window_keys, "evaluated_at").agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
+                   .withColumn("_marker", F.lit(0)))
+    markers = (data.select(*window_keys).distinct().join(grid.select("eval_date", "evaluated_at"), "eval_date")
+                   .withColumns({**{c: F.lit(0).cast("bigint") for c in COUNT_COLUMNS}, "_marker": F.lit(1)}))
+    w = (Window.partitionBy(*window_keys).orderBy("evaluated_at", "_marker")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = data.unionByName(markers).select(
-        *KEYS, "created_date", "evaluated_at", "eval_date", "_marker",
-        *[F.sum(c).over(w).alias(c) for c in COUNT_COLUMNS])
+    running = data.unionByName(markers).select(*window_keys, "evaluated_at", "_marker",
+                                               *[F.sum(c).over(w).alias(c) for c in COUNT_COLUMNS])
     out = running.filter((F.col("_marker") == 1) & (F.col("total_calls") > 0)).drop("_marker")
     # a day without a call with duration has a null sum in the single-instant table; keep that meaning
     return out.withColumn("duration_sum", F.when(F.col("duration_calls") > 0, F.col("duration_sum")))

@@ -11,7 +11,7 @@ joined once to today's rows; no per-baseline rescans of the call table.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -63,6 +63,9 @@ POLICIES: dict[str, Policy] = {
                        "duración media"),
 }
 METRICS = tuple(POLICIES)
+# The live checks count only calls that have a duration towards today's and the baselines' minimum of the mean
+# duration; single-baseline checks and alerts count all completed calls.
+LIVE_POLICIES = POLICIES | {"duration": replace(POLICIES["duration"], today_min=("duration_calls", 30))}
 
 
 def _passes(spec: tuple[str, int] | None, prefix: str = "") -> Column:
@@ -72,8 +75,9 @@ def _passes(spec: tuple[str, int] | None, prefix: str = "") -> Column:
     return F.col(prefix + col) >= F.lit(minimum)
 
 
-def detector_terms(daily: DataFrame, policy: Policy) -> DataFrame:
-    """Terms of one metric per (evaluated_at, organization_code, organization_name, country) of today.
+def detector_terms(daily: DataFrame, policy: Policy, by_name: bool = True) -> DataFrame:
+    """Terms of one metric per (evaluated_at, organization_code, organization_name, country) of today, or
+    without the names.
 
     A linear chain of aggregations over the daily table, so the call table is scanned once: the day
     level sums names per (organization_code, country) and keeps today's names aside (one or two per
@@ -114,8 +118,8 @@ def detector_terms(daily: DataFrame, policy: Policy) -> DataFrame:
         F.round(F.stddev_pop(F.when(weekday, F.col("v"))), policy.sd_round).alias("sd_wd"),
     )
     stat_cols = [c for c in stats.columns if c not in CODE_KEYS and c != "names_today"]
-    terms = (stats.filter(F.size("names_today") > 0)
-                  .select(*CODE_KEYS, *stat_cols, F.explode("names_today").alias("organization_name")))
+    name = [F.explode("names_today").alias("organization_name")] if by_name else []
+    terms = stats.filter(F.size("names_today") > 0).select(*CODE_KEYS, *stat_cols, *name)
     return terms.withColumns({"z_dod": z_score(F.col("t"), F.col("y"), F.col("sd_all")),
                               "z_wow": z_score(F.col("t"), F.col("w"), F.col("sd_wd")),
                               "z_30d": z_score(F.col("t"), F.col("avg_wd"), F.col("sd_wd")),
@@ -188,12 +192,12 @@ def with_consensus(terms: DataFrame, policy: Policy, baseline_min_for: tuple[str
 
 
 def detector_terms_view(daily: DataFrame, metrics=METRICS) -> DataFrame:
-    """Terms, z-scores and consensus severity of the given metrics (alert guards), one row per
-    (organization_code, organization_name, country, metric)."""
+    """Terms, z-scores and consensus severity of the given metrics as the live checks have them, one row
+    per (organization_code, organization_name, country, metric)."""
     parts = []
     for name in metrics:
-        policy = POLICIES[name]
-        terms = with_consensus(detector_terms(daily, policy), policy, ("dod", "wow"))
+        policy = LIVE_POLICIES[name]
+        terms = with_consensus(detector_terms(daily, policy), policy, ("dod",))
         parts.append(terms.select(
             "organization_code", "organization_name", "country", F.lit(name).alias("metric"),
             *[F.col(c).cast("double").alias(c) for c in ("t", "y", "w", "avg_wd", "sd_all", "sd_wd")],

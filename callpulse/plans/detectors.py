@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callpulse.functions.text import fmt, fmt_pct, fmt_signed, text
-from callpulse.operators.detectors import (COMPARISONS, CRITICAL, FINE, INSUFFICIENT, POLICIES, WARNING,
-                                           Policy, detector_terms, with_consensus, z_severity)
+from callpulse.operators.detectors import (COMPARISONS, CRITICAL, FINE, INSUFFICIENT, LIVE_POLICIES, POLICIES,
+                                           WARNING, Policy, detector_terms, with_consensus, z_severity)
 
 BASELINE_TERM = {"dod": "y", "wow": "w", "30d": "avg_wd"}
 BASELINE_LABEL_ES = {"dod": "ayer", "wow": "la semana pasada", "30d": "el promedio de 30 días del mismo día"}
@@ -64,8 +64,8 @@ def daily_terms(daily: DataFrame, metric: str) -> tuple[Policy, DataFrame]:
 
 def current_summary(daily: DataFrame, metric: str) -> DataFrame:
     """Every organization and country present today, all severities, with the consensus severity."""
-    policy, terms = daily_terms(daily, metric)
-    t = with_consensus(terms, policy, ("dod",))
+    policy = LIVE_POLICIES[metric]
+    t = with_consensus(detector_terms(daily, policy), policy, ("dod",))
     cols: list[Column] = [F.col("evaluated_at"), F.col("organization_code"), F.col("organization_name"),
                           F.col("country"), F.col("t").cast("double").alias("current_value")]
     for comp in ("dod", "wow", "30d"):
@@ -183,10 +183,10 @@ def _single_message(policy: Policy, comparison: str) -> Column:
 
 # ---------------------------------------------------------------------------------- consensus alerts
 
-def consensus_terms(daily: DataFrame, metric: str) -> DataFrame:
+def consensus_terms(daily: DataFrame, metric: str, by_name: bool = True) -> DataFrame:
     """Terms with the alert guards (today's and the baseline days' minima) and the consensus."""
-    policy, terms = daily_terms(daily, metric)
-    return with_consensus(terms, policy, ("dod", "wow"))
+    policy = POLICIES[metric]
+    return with_consensus(detector_terms(daily, policy, by_name), policy, ("dod", "wow"))
 
 
 def consensus_alert(daily: DataFrame, metric: str) -> DataFrame:
@@ -241,9 +241,9 @@ def _value_sql(metric: str) -> str:
     }[metric]
 
 
-def terms_sql(metric: str) -> str:
-    """CTE fragments ending in ``terms``: one row per organization code, name and country of today."""
-    policy = POLICIES[metric]
+def terms_sql(metric: str, policies: dict[str, Policy] = POLICIES) -> str:
+    """CTE fragments ending in ``zs``: one row per organization code, name and country of today."""
+    policy = policies[metric]
     hist_min = "true" if policy.history_min is None else f"{policy.history_min[0]} >= {policy.history_min[1]}"
     min_col = policy.today_min[0] if policy.today_min else "total_calls"
     ok = (lambda c: "true") if policy.today_min is None else (lambda c: f"coalesce({c} >= {policy.today_min[1]}, false)")
@@ -351,7 +351,7 @@ def current_summary_sql(metric: str, as_of: str | None = None,
                     "WHEN coalesce(z_dod, 0) + coalesce(z_wow, 0) + coalesce(z_30d, 0) < 0 THEN 'TOO_SHORT' "
                     "ELSE 'NORMAL' END AS anomaly_type")
     cols.append("main_severity")
-    return _daily_prefix(as_of, clock_tables) + terms_sql(metric) + f""",
+    return _daily_prefix(as_of, clock_tables) + terms_sql(metric, LIVE_POLICIES) + f""",
 rated AS (SELECT *, {_severities_sql(metric, ('dod',))} FROM zs),
 agreed AS (SELECT *, {_CONSENSUS_SQL} AS main_severity FROM rated)
 SELECT {', '.join(cols)} FROM agreed"""
@@ -360,8 +360,8 @@ SELECT {', '.join(cols)} FROM agreed"""
 def detector_terms_sql(as_of: str | None = None) -> str:
     parts = []
     for metric in POLICIES:
-        parts.append("(" + _daily_prefix(as_of) + terms_sql(metric) + f""",
-rated AS (SELECT *, {_severities_sql(metric, ('dod', 'wow'))} FROM zs),
+        parts.append("(" + _daily_prefix(as_of) + terms_sql(metric, LIVE_POLICIES) + f""",
+rated AS (SELECT *, {_severities_sql(metric, ('dod',))} FROM zs),
 agreed AS (SELECT *, {_CONSENSUS_SQL} AS main_severity FROM rated)
 SELECT organization_code, organization_name, country, '{metric}' AS metric, CAST(t AS DOUBLE) AS t,
        CAST(y AS DOUBLE) AS y, CAST(w AS DOUBLE) AS w, CAST(avg_wd AS DOUBLE) AS avg_wd, sd_all, sd_wd,
@@ -437,7 +437,3 @@ CURRENT_QUALITY_SQL = current_summary_sql("quality")
 CURRENT_SHORT_CALL_SQL = current_summary_sql("short_call")
 CURRENT_DURATION_SQL = current_summary_sql("duration")
 DETECTOR_TERMS_SQL = detector_terms_sql()
-# The single-baseline checks keyed by (metric, comparison) and the consensus alerts keyed by metric, at the
-# default evaluation instant; they leave out the alert text, whose wording is not fixed.
-SINGLE_BASELINE_SQL = {(m, c): single_baseline_sql(m, c) for m in POLICIES for c in COMPARISONS}
-CONSENSUS_ALERT_SQL = {m: consensus_alert_sql(m) for m in POLICIES}

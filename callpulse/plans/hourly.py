@@ -30,14 +30,15 @@ def _ratio(num: str, den: str) -> Column:
     return F.round(F.col(num) / F.when(F.col(den) > 0, F.col(den)), 4)
 
 
-# metric -> (value, hour minimum (count column, minimum) or None, average rounding, direction, rounded z)
+# metric -> (value, hour minimum (count column, minimum) or None, rounding of means and of deviations, direction,
+# rounded z)
 HOURLY_POLICIES = {
-    "volume": (lambda: F.col("total_calls").cast("double"), None, 0, "down", False),
-    "completion": (lambda: _ratio("completed_calls", "total_calls"), ("total_calls", 5), 4, "down", False),
-    "quality": (lambda: _ratio("good_calls", "completed_calls"), ("completed_calls", 5), 4, "down", False),
-    "short_call": (lambda: _ratio("short_calls", "completed_calls"), ("completed_calls", 5), 4, "up", False),
+    "volume": (lambda: F.col("total_calls").cast("double"), None, 0, 2, "down", False),
+    "completion": (lambda: _ratio("completed_calls", "total_calls"), ("total_calls", 5), 4, 4, "down", False),
+    "quality": (lambda: _ratio("good_calls", "completed_calls"), ("completed_calls", 5), 4, 2, "down", False),
+    "short_call": (lambda: _ratio("short_calls", "completed_calls"), ("completed_calls", 5), 4, 2, "up", False),
     "duration": (lambda: F.round(F.col("duration_sum") / F.col("duration_calls"), 2), ("duration_calls", 5), 2,
-                 "both", True),
+                 2, "both", True),
 }
 
 
@@ -69,7 +70,7 @@ def hourly_check(calls: DataFrame, as_of, metric: str, lookback_days: int = 14,
     ``extras`` appends the columns the dashboards document beyond the published ones: eval_date,
     hour_of_day and main_severity (the consensus of the three comparisons)."""
     clock = Clock.of(as_of)
-    value, minimum, avg_round, direction, rounded = HOURLY_POLICIES[metric]
+    value, minimum, avg_round, sd_round, direction, rounded = HOURLY_POLICIES[metric]
     counts = hourly_counts(calls, clock, lookback_days)
     if minimum is not None:
         counts = counts.filter(F.col(minimum[0]) >= F.lit(minimum[1]))
@@ -84,10 +85,10 @@ def hourly_check(calls: DataFrame, as_of, metric: str, lookback_days: int = 14,
                     .withColumn("b_dod", F.max("v").over(by_day.rangeBetween(-1, -1)))
                     .withColumn("b_wow", F.max("v").over(by_day.rangeBetween(-7, -7)))
                     .withColumn("n_all", F.count(history_v).over(by_hour))
-                    .withColumn("sd_all", F.round(F.stddev_pop(history_v).over(by_hour), 2))
+                    .withColumn("sd_all", F.round(F.stddev_pop(history_v).over(by_hour), sd_round))
                     .withColumn("n_wd", F.count(history_v).over(by_weekday_hour))
                     .withColumn("avg_wd", F.round(F.avg(history_v).over(by_weekday_hour), avg_round))
-                    .withColumn("sd_wd", F.round(F.stddev_pop(history_v).over(by_weekday_hour), 2)))
+                    .withColumn("sd_wd", F.round(F.stddev_pop(history_v).over(by_weekday_hour), sd_round)))
     display = (values.filter(F.col("created_date") >= F.lit(clock.date - dt.timedelta(days=DISPLAY_DAYS)))
                      .withColumn("organization_name", F.explode("names")))
     cols: list[Column] = [F.col("created_hour").alias("eval_hour"), F.col("organization_code"),
@@ -136,7 +137,7 @@ def hourly_check_sql(metric: str, lookback_days: int = 14) -> str:
     from callpulse.operators.calls import CALLS_SQL
     from callpulse.operators.daily import CLOCK_SQL
     value, minimum = _HOURLY_VALUE_SQL[metric]
-    _, _, avg_round, direction, rounded = HOURLY_POLICIES[metric]
+    _, _, avg_round, sd_round, direction, rounded = HOURLY_POLICIES[metric]
     cols = []
     for comp, base, sd, n, n_min in (("dod", "b_dod", "sd_all", "n_all", DOD_MIN_SAMPLES),
                                      ("wow", "b_wow", "sd_wd", "n_wd", WEEKDAY_MIN_SAMPLES),
@@ -163,10 +164,10 @@ hourly AS (
 ),
 vals AS (SELECT *, {value} AS v FROM hourly WHERE {minimum}),
 hist AS (SELECT vals.* FROM vals, clock WHERE created_date < clock.d),
-sa AS (SELECT organization_code, country, hour_of_day, count(v) AS n_all, round(stddev_pop(v), 2) AS sd_all
+sa AS (SELECT organization_code, country, hour_of_day, count(v) AS n_all, round(stddev_pop(v), {sd_round}) AS sd_all
        FROM hist GROUP BY ALL),
 sw AS (SELECT organization_code, country, hour_of_day, dayofweek(created_date) AS wd, count(v) AS n_wd,
-              round(avg(v), {avg_round}) AS avg_wd, round(stddev_pop(v), 2) AS sd_wd FROM hist GROUP BY ALL),
+              round(avg(v), {avg_round}) AS avg_wd, round(stddev_pop(v), {sd_round}) AS sd_wd FROM hist GROUP BY ALL),
 disp AS (SELECT vals.*, unnest(names) AS organization_name FROM vals, clock WHERE created_date >= clock.d - 7),
 joined AS (
     SELECT disp.*, b1.v AS b_dod, b7.v AS b_wow, sa.n_all, sa.sd_all, sw.n_wd, sw.avg_wd, sw.sd_wd

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callpulse.functions.calls import COMPLETED_FAMILY, count_if
@@ -48,21 +48,15 @@ def hourly_quality_ratio(calls: DataFrame, as_of) -> DataFrame:
                            | (F.col("created_date") == F.lit(clock.date - dt.timedelta(days=7))))
                           & (F.col("created_hour") < clock.hour_start_lit())
                           & F.col("hour_of_day").between(lo, hi))
-    today = (scoped.filter(F.col("created_date") == F.lit(clock.date))
-                   .groupBy("organization_code", "organization_name", "country", "created_hour", "hour_of_day")
-                   .agg(count_if(family).alias("completed"),
-                        count_if(F.col("call_classification") == "good_calls").alias("good"))
+    # one aggregation holds both days; a window frame finds the same hour a week before
+    hours = (scoped.groupBy("organization_code", "organization_name", "country", "created_date", "created_hour", "hour_of_day")
+                   .agg(count_if(family).alias("completed"), count_if(F.col("call_classification") == "good_calls").alias("good"))
                    .filter(F.col("completed") >= QUALITY_HOUR_MIN_COMPLETED)
                    .withColumn("quality", F.col("good") / F.col("completed")))
-    week_ago = (scoped.filter(F.col("created_date") == F.lit(clock.date - dt.timedelta(days=7)))
-                      .groupBy("organization_code", "country", "hour_of_day")
-                      .agg(count_if(family).alias("b_completed"),
-                           count_if(F.col("call_classification") == "good_calls").alias("b_good"))
-                      .filter(F.col("b_completed") >= QUALITY_HOUR_MIN_COMPLETED)
-                      .select("organization_code", "country", "hour_of_day",
-                              (F.col("b_good") / F.col("b_completed")).alias("baseline")))
-    joined = (today.join(week_ago, ["organization_code", "country", "hour_of_day"])
-                   .filter(F.col("baseline") != 0)
+    earlier = (Window.partitionBy("organization_code", "organization_name", "country", "hour_of_day")
+                     .orderBy("created_date"))
+    joined = (hours.withColumn("baseline", F.lag("quality").over(earlier))
+                   .filter((F.col("created_date") == F.lit(clock.date)) & (F.col("baseline") != 0))
                    .withColumn("ratio", F.col("quality") / F.col("baseline")))
     return (joined.select("created_hour", "organization_code", "organization_name", "country",
                           F.col("quality").cast("double"), F.col("baseline").cast("double"),
@@ -282,11 +276,6 @@ SELECT created_hour, organization_code, organization_name, country, CAST(duratio
 FROM hours LEFT JOIN stats USING (organization_code, country, hour_of_day) WHERE duration_calls >= 10"""
 
 
-# The two sigma alerts at the default evaluation instant; their output has no fixed published shape, so
-# they serve the tests only.
-SHORT_RATE_SIGMA_SQL = short_rate_sigma_sql()
-DURATION_SIGMA_SQL = duration_sigma_sql()
-
 HOURLY_QUALITY_RATIO_SQL = _prefix() + f""",
 today AS (
     SELECT organization_code, organization_name, country, created_hour, hour_of_day,
@@ -296,7 +285,7 @@ today AS (
     GROUP BY ALL HAVING count(*) FILTER (WHERE {_FAMILY}) >= 20
 ),
 week_ago AS (
-    SELECT organization_code, country, hour_of_day,
+    SELECT organization_code, organization_name, country, hour_of_day,
            count(*) FILTER (WHERE call_classification = 'good_calls') / count(*) FILTER (WHERE {_FAMILY}) AS baseline
     FROM calls, clock
     WHERE created_date = clock.d - 7 AND hour_of_day BETWEEN 6 AND 23
@@ -306,7 +295,7 @@ SELECT created_hour, organization_code, organization_name, country, good / compl
        (good / completed) / baseline AS ratio,
        CASE WHEN (good / completed) / baseline < 0.70 THEN 'CRITICAL'
             WHEN (good / completed) / baseline < 0.90 THEN 'WARNING' ELSE 'FINE' END AS severity
-FROM today JOIN week_ago USING (organization_code, country, hour_of_day) WHERE baseline <> 0"""
+FROM today JOIN week_ago USING (organization_code, organization_name, country, hour_of_day) WHERE baseline <> 0"""
 
 
 def _daily_fragment() -> str:

@@ -23,13 +23,13 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, cluster_by:
        .parquet(path))
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite), keep the others."""
-    (df.sortWithinPartitions(partition_col)
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_col)
-       .parquet(path))
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).format(fmt).load(path)
+    except Exception as exc:  # a table that was never written has no folder yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -18,14 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def read_if_exists(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).format(fmt).load(path)
-    except Exception as exc:  # a table that was never written has no folder yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
+from callpulse.sources.tables import read_if_exists
 
 
 def latest(df: DataFrame, key: list[str], *version: str) -> DataFrame:

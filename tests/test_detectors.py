@@ -174,6 +174,42 @@ def test_hourly_quality_ratio_against_last_week(spark):
     assert hourly_quality_ratio(calls, AS_OF).count() == 0  # the same calls at night
 
 
+def test_weekly_quality_ratio_compares_the_same_name(spark):
+    calls = _calls(spark, _hour("quality", 7, 45) + _hour("quality", 0, 25))
+    at_seven = calls.withColumns({"created_hour": F.col("created_hour") + F.expr("INTERVAL 7 HOURS"), "hour_of_day": F.lit(7)})
+    renamed = at_seven.withColumn("organization_name", F.when(F.col("created_date") == F.lit(AS_OF.date()), "Dos").otherwise("Uno"))
+    assert hourly_quality_ratio(at_seven, AS_OF).count() == 1
+    assert hourly_quality_ratio(renamed, AS_OF).count() == 0
+
+
+def test_deviations_of_the_hourly_completion_rate_keep_four_decimals(spark):
+    # rates of 0.90, 0.88 and 0.80 on ten days each deviate by 0.0432
+    plan = [row for back in range(1, 31) for row in _hour("completion", back, (45, 44, 40)[back % 3])] + _hour("completion", 0, 34)
+    row = hourly_check(_calls(spark, plan), AS_OF, "completion", lookback_days=30).first()
+    assert (row.current_value, row.baseline_dod, row.z_score_dod) == (0.68, 0.88, -4.63)
+
+
+def test_live_duration_counts_only_calls_with_a_duration(spark):
+    from callpulse.operators.detectors import detector_terms_view
+    # 40 completed calls a day, of which today only 20 have a duration
+    plan = [("o1", "o1", "PE", back, 40, "good_calls", 60 + back) for back in range(1, 31)]
+    plan += [("o1", "o1", "PE", 0, 20, "good_calls", 400), ("o1", "o1", "PE", 0, 20, "completed", None)]
+    daily = daily_to_minute(_calls(spark, plan), AS_OF)
+    live = current_summary(daily, "duration").first()
+    assert (live.severity_dod, live.severity_wow, live.severity_30d) == ("INSUFFICIENT_DATA",) * 3
+    assert consensus_alert(daily, "duration").first().main_severity == "CRITICAL"
+    assert detector_terms_view(daily, ["duration"]).first().main_severity == "FINE"
+
+
+def test_detector_terms_do_not_check_the_minimum_of_last_week(spark):
+    from callpulse.operators.detectors import detector_terms_view
+    plan = [("o1", "o1", "PE", back, 100, "good_calls", 60 + back) for back in range(1, 31) if back != 7]
+    plan += [("o1", "o1", "PE", 7, 10, "good_calls", 60), ("o1", "o1", "PE", 0, 100, "good_calls", 400)]
+    daily = daily_to_minute(_calls(spark, plan), AS_OF)
+    assert detector_terms_view(daily, ["duration"]).first().main_severity == "CRITICAL"
+    assert consensus_alert(daily, "duration").count() == 0
+
+
 def test_policies_cover_five_metrics():
     assert set(POLICIES) == {"volume", "completion", "quality", "short_call", "duration"}
 
