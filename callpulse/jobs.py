@@ -25,12 +25,12 @@ from callpulse.functions.clock import Clock, as_date
 from callpulse.functions.filters import Filters, apply_filters
 from callpulse.operators import calls as calls_ops
 from callpulse.operators.joins import is_small
-from callpulse.operators.mart import build_mart
-from callpulse.operators.messages import messages_detail
+from callpulse.operators.mart import build_mart, priced_versions
+from callpulse.operators.messages import messages_detail, parsed_records
 from callpulse.operators.rate_card import rate_card, rate_card_lookup as lookup_rates, split_rate_card
 from callpulse.operators import daily as daily_ops
 from callpulse.operators import detectors as detector_ops
-from callpulse.plans import alerts, boards, charts, history, hourly, legacy, revenue
+from callpulse.plans import alerts, boards, charts, history, hourly, legacy, revenue, revenue_history
 from callpulse.plans import detectors as detector_views
 from callpulse.streaming import jobs as streams
 from callpulse.streaming.live_feed import start_live_feed
@@ -302,6 +302,29 @@ def weekly_revenue(spark, data_dir, start=None, end=None, filters: Filters | Non
     return revenue.weekly_revenue(mart(spark, data_dir), _between(start, end, filters))
 
 
+def client_revenue_history(spark, data_dir, filters: Filters | None = None, start=None, end=None) -> DataFrame:
+    return revenue_history.client_revenue_history(mart(spark, data_dir), _between(start, end, filters))
+
+
+def revenue_restatement(spark, data_dir) -> DataFrame:
+    """How each day's revenue changed after the day had closed. It needs the raw records, since a built table
+    keeps only the latest one of each communication."""
+    calls = calls_ops.with_version_times(calls_ops.classified_records(call_records(spark, data_dir)))
+    messages = calls_ops.with_version_times(parsed_records(wa_conversations(spark, data_dir)), "communication_id")
+    return revenue_history.revenue_restatement(priced_versions(calls, messages, rate_card(price_list(spark, data_dir))))
+
+
+def month_end_projection(spark, data_dir, cut_day: int = 15) -> DataFrame:
+    """Each client's revenue of the whole month, projected from the rows up to ``cut_day``."""
+    daily = materialize(spark, revenue_history.daily_client_revenue(mart(spark, data_dir)))
+    return revenue_history.month_end_projection(daily, cut_day)
+
+
+def month_end_projection_errors(spark, data_dir, cut_day: int = 15) -> DataFrame:
+    """How far the projections of past months were off in total, beside plain extrapolation."""
+    return revenue_history.projection_errors(month_end_projection(spark, data_dir, cut_day), cut_day)
+
+
 def mart_health(spark, data_dir, since=None) -> DataFrame:
     """Default ``since``: the first day of the snapshot's month."""
     since = as_date(since) if since is not None else _revenue_date(spark, data_dir, None).replace(day=1)

@@ -70,14 +70,13 @@ def classified_records(call_records: DataFrame) -> DataFrame:
                             F.col("transcription_length"), vm).alias("call_classification"))
 
 
-def with_version_times(classified: DataFrame) -> DataFrame:
-    """Every classified record with its time keys and the time for which it was the latest one known of its call:
-    ``known_from`` (inclusive) its arrival, ``known_until`` (exclusive) the arrival of the next one, or null.
+def with_version_times(records: DataFrame, key: str = "conversation_id") -> DataFrame:
+    """Every record with the time for which it was the latest one known of its key: ``known_from``
+    (inclusive) its arrival, ``known_until`` (exclusive) the arrival of the next one, or null.
 
     Copies of one delivery arrive at the same time, so all but one are known for no time at all."""
-    by_arrival = Window.partitionBy("conversation_id").orderBy("ingested_at")
-    versions = classified.withColumns({"known_from": F.col("ingested_at"), "known_until": F.lead("ingested_at").over(by_arrival)})
-    return with_time_keys(versions).select(*METRIC_CALL_COLUMNS, "known_from", "known_until")
+    by_arrival = Window.partitionBy(key).orderBy("ingested_at")
+    return records.withColumns({"known_from": F.col("ingested_at"), "known_until": F.lead("ingested_at").over(by_arrival)})
 
 
 def metric_calls(call_records: DataFrame) -> DataFrame:

@@ -40,8 +40,8 @@ def call_is_billable(classification: Column) -> Column:
     return F.coalesce(flag, F.lit(False))
 
 
-def price_calls(calls: DataFrame, card: DataFrame, card_is_small: bool | None = None) -> DataFrame:
-    """Mart rows of calls. ``calls`` has the narrow call columns (see ``operators.calls``)."""
+def price_calls(calls: DataFrame, card: DataFrame, card_is_small: bool | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Mart rows of calls. ``calls`` has the narrow call columns (see ``operators.calls``) and those to ``carry``."""
     prices = bounded_broadcast(_price_columns(card, "PHONE_CALL"), small=card_is_small)
     joined = calls.withColumn("product", F.lit("PHONE_CALL")).join(prices, RATE_KEY, "left")
     units = F.coalesce(billed_minutes(F.col("call_duration_seconds")), F.lit(0)).cast(MONEY)
@@ -58,12 +58,12 @@ def price_calls(calls: DataFrame, card: DataFrame, card_is_small: bool | None =
         unit_price.cast(MONEY).alias("unit_price"),
         F.lit("minute").alias("pricing_unit"),
         F.col("provider_call_status").alias("call_status"),
-        F.col("call_duration_seconds").alias("duration"),
+        F.col("call_duration_seconds").alias("duration"), *carry,
     )
 
 
-def price_messages(messages: DataFrame, card: DataFrame, card_is_small: bool | None = None) -> DataFrame:
-    """Mart rows of WhatsApp communications; ``messages`` is the message detail."""
+def price_messages(messages: DataFrame, card: DataFrame, card_is_small: bool | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Mart rows of WhatsApp communications; ``messages`` is the message detail with the columns to ``carry``."""
     prices = bounded_broadcast(_price_columns(card, "WHATSAPP_MESSAGE"), small=card_is_small)
     joined = messages.withColumn("product", F.lit("WHATSAPP_MESSAGE")).join(prices, RATE_KEY, "left")
     units = F.col("billing_messages").cast(MONEY)
@@ -80,7 +80,7 @@ def price_messages(messages: DataFrame, card: DataFrame, card_is_small: bool | N
         unit_price.cast(MONEY).alias("unit_price"),
         F.lit("conversation+message").alias("pricing_unit"),
         F.lit(None).cast("string").alias("call_status"),
-        F.lit(None).cast("int").alias("duration"),
+        F.lit(None).cast("int").alias("duration"), *carry,
     )
 
 
@@ -108,6 +108,12 @@ def with_calendar(priced: DataFrame) -> DataFrame:
     return out.withColumns(calendar_columns(F.col("revenue_date")))
 
 
+def priced_versions(calls: DataFrame, messages: DataFrame, card: DataFrame) -> DataFrame:
+    """A mart row for every record version, with the time for which it was the latest one known."""
+    times, small = ("known_from", "known_until"), is_small(card)
+    return with_calendar(price_calls(calls, card, small, times).unionByName(price_messages(messages, card, small, times)))
+
+
 def build_mart(calls: DataFrame, messages: DataFrame, card: DataFrame, keep_ingested_at: bool = False,
                card_is_small: bool | None = None) -> DataFrame:
     """Union of priced calls and priced messages with calendar columns, in the mart's column order.

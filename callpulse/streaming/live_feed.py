@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from callpulse import schemas
 from callpulse.functions.filters import Filters, apply_filters
-from callpulse.operators.calls import RECORD_COLUMNS, classified_records, with_version_times
+from callpulse.operators.calls import RECORD_COLUMNS, classified_records, with_time_keys, with_version_times
 from callpulse.operators.daily import HISTORY_DAYS, daily_to_minute_grid, evaluation_grid
 from callpulse.plans.alerts import EVALUATIONS, alert_feed_rows, write_feed
 from callpulse.session import materialize
@@ -45,7 +45,7 @@ def publish_due(spark: SparkSession, records_path: str, feed_path: str, start: d
     first, last = due.agg(F.min("eval_date"), F.max("eval_date")).first()
     # a record outside these days can still be the later version of a call inside them
     days = F.to_date("created_at").between(F.lit(first - dt.timedelta(days=HISTORY_DAYS)), F.lit(last))
-    versions = apply_filters(with_version_times(records.drop("batch")).filter(days), filters, columns=("organization_name", "country"))
+    versions = apply_filters(with_time_keys(with_version_times(records)).filter(days), filters, columns=("organization_name", "country"))
     daily = materialize(spark, daily_to_minute_grid(versions, due))
     write_feed(spark, alert_feed_rows(daily), due, feed_path)
 
