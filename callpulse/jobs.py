@@ -35,6 +35,7 @@ from callpulse.plans import detectors as detector_views
 from callpulse.streaming import jobs as streams
 from callpulse.streaming.live_feed import start_live_feed
 from callpulse.streaming.refresh import refresh_mart
+from callpulse.streaming.warehouse import refresh_warehouse, table_days
 from callpulse.session import materialize, use_utc, work_dir
 from callpulse.sources.raw import (read_call_records, read_price_list, read_wa_conversations, stream_path,
                                    table_path)
@@ -186,16 +187,14 @@ def _out(spark: SparkSession, out_dir: str | None, data_dir: str | None = None)
 def calls_detail_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the call detail table (latest record per call, classified) partitioned by created_date."""
     path = f"{_out(spark, out_dir, data_dir)}/calls_detail"
-    write_partitioned(calls_ops.calls_detail(call_records(spark, data_dir)), path, "created_date",
-                      cluster_by="conversation_id")
+    write_partitioned(calls_ops.calls_detail(call_records(spark, data_dir)), path, "created_date")
     return read_table(spark, path, schemas.CALLS_DETAIL)
 
 
 def messages_detail_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the message detail table (one row per communication) partitioned by created_date."""
     path = f"{_out(spark, out_dir, data_dir)}/messages_detail"
-    write_partitioned(messages_detail(wa_conversations(spark, data_dir)), path, "created_date",
-                      cluster_by="communication_id")
+    write_partitioned(messages_detail(wa_conversations(spark, data_dir)), path, "created_date")
     return read_table(spark, path, schemas.MESSAGES_DETAIL)
 
 
@@ -217,8 +216,7 @@ def revenue_mart_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     detail_calls = calls_ops.from_detail(read_table(spark, f"{base}/calls_detail", schemas.CALLS_DETAIL))
     detail_messages = read_table(spark, f"{base}/messages_detail", schemas.MESSAGES_DETAIL)
     path = f"{base}/revenue_mart"
-    write_partitioned(build_mart(detail_calls, detail_messages, card), path, "revenue_month",
-                      cluster_by="communication_unique_id")
+    write_partitioned(build_mart(detail_calls, detail_messages, card), path, "revenue_month")
     return read_table(spark, path, schemas.REVENUE_MART)
 
 
@@ -635,6 +633,16 @@ def revenue_mart_refresh(spark, data_dir, out_dir: str | None = None, up_to=None
                         f"{base}/revenue_mart_refresh_state", up_to)
 
 
+def warehouse_refresh(spark, data_dir, out_dir: str | None = None, up_to=None) -> DataFrame:
+    """One refresh run of call detail, message detail, rate card and revenue mart together, from the records
+    ingested since the last committed run; returns rows, units and revenue per table and day.
+
+    The folder ``<out_dir>/warehouse`` can be passed to every report and detector as its data folder."""
+    base = f"{_out(spark, out_dir, data_dir)}/warehouse"
+    refresh_warehouse(spark, call_records(spark, data_dir), wa_conversations(spark, data_dir), price_list(spark, data_dir), base, up_to)
+    return table_days(*[read_table(spark, f"{base}/{name}", BUILT_SCHEMAS[name]) for name in ("calls_detail", "messages_detail", "revenue_mart")])
+
+
 def stream_revenue_mart(spark, data_dir, out_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Run the mart stream over the raw files until it has caught up (``availableNow``) and return
     the mart table it maintains; a later run resumes from the stream checkpoint."""

@@ -6,18 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str, cluster_by: str | None = None,
-                      mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite") -> None:
     """Write ``df`` partitioned by ``partition_col``; a rerun replaces the table instead of appending.
 
-    With ``cluster_by`` the rows are first range-partitioned on (partition_col, cluster_by): Spark
-    samples the keys and cuts contiguous, equally sized ranges, so each task writes one or two
-    partition values (few, large files) and a busy day is split over several tasks instead of one.
-    Without it, each task writes one file per partition value it holds (no extra shuffle).
+    The rows are shuffled once, by partition value; adaptive execution splits a busy value over several tasks by
+    size and merges quiet ones, so files stay large and no task is left with most of the work.
     """
-    if cluster_by is not None:
-        df = df.repartitionByRange(partition_col, cluster_by)
-    (df.sortWithinPartitions(partition_col)
+    (df.hint("rebalance", partition_col)
        .write.mode(mode)
        .partitionBy(partition_col)
        .parquet(path))
@@ -35,3 +30,9 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType, fmt: st
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a table written by this library with its declared schema, columns in declared order."""
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Leave the marker of a completed write in a table that is kept current partition by partition."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    marker.getFileSystem(spark._jsc.hadoopConfiguration()).create(marker, True).close()

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +54,7 @@ def _log(spark: SparkSession, state_path: str, run_id: str, marks: Marks, phase:
 
 
 def run_state(spark: SparkSession, state_path: str) -> tuple[Marks, list[tuple[str, Marks]]]:
-    """The high-water marks of the committed runs and the runs started but never committed.
+    """The high-water marks of the committed runs and the runs started but neither committed nor given up.
 
     Calls and messages have a mark each: either source may lag behind the other and still be read in full.
     Both are computed by Spark over the log, so the driver receives two values and the few unfinished
@@ -64,7 +65,7 @@ def run_state(spark: SparkSession, state_path: str) -> tuple[Marks, list[tuple[s
     committed = log.filter(F.col("phase") == "committed")
     marks = committed.agg(F.max("calls_mark"), F.max("messages_mark")).first()
     pending = (log.filter(F.col("phase") == "started")
-                  .join(committed.select("run_id"), "run_id", "left_anti")
+                  .join(log.filter(F.col("phase") != "started").select("run_id"), "run_id", "left_anti")
                   .select("run_id", "calls_mark", "messages_mark").distinct().orderBy("calls_mark", "messages_mark").collect())
     return tuple(marks), [(r["run_id"], (r["calls_mark"], r["messages_mark"])) for r in pending]
 
@@ -115,9 +116,12 @@ def _mispriced(spark: SparkSession, mart_path: str, card: DataFrame, changed: Da
 
 
 def refresh_mart(spark: SparkSession, call_records: DataFrame, wa_conversations: DataFrame,
-                 price_list: DataFrame, mart_path: str, state_path: str, up_to=None) -> DataFrame:
+                 price_list: DataFrame, mart_path: str, state_path: str, up_to=None,
+                 details: Callable[[str, DataFrame | None, DataFrame | None], None] | None = None) -> DataFrame:
     """One refresh run; ``up_to`` caps the records this run may see (default: all ingested so far).
 
+    ``details(staging, calls, messages)`` keeps other tables current from the run's new records, before the mart
+    takes them. For a run that had stopped it is called first without records, to finish what it has staged.
     Returns the mart after the run.
     """
     low, pending = run_state(spark, state_path)
@@ -126,12 +130,16 @@ def refresh_mart(spark: SparkSession, call_records: DataFrame, wa_conversations:
     for run_id, marks in pending:
         # a run that stopped: if its merge was fully staged, finish replacing partitions and commit it;
         # otherwise nothing of it reached the mart and the next run covers its records again
+        if details is not None:
+            details(f"{state_path}/staging/{run_id}", None, None)
         ready = staged(spark, f"{state_path}/staging/{run_id}", STORED_MART, MART_PARTITIONS)
         if ready is not None:
             apply(*ready, mart_path, MART_PARTITIONS)
             _log(spark, state_path, run_id, marks, "committed")
             low = tuple(map(_later, low, marks))
             resumed = True
+        else:  # its staged details are in place now and must not replace what later runs write
+            _log(spark, state_path, run_id, marks, "given up")
     cap = up_to.strftime("%Y-%m-%d %H:%M:%S.%f") if isinstance(up_to, dt.datetime) else up_to
     high = tuple(_later(mark, _mark(records, cap)) for mark, records in zip(low, (call_records, wa_conversations)))
     turn, last = _last_card(spark, state_path)
@@ -141,13 +149,15 @@ def refresh_mart(spark: SparkSession, call_records: DataFrame, wa_conversations:
     stale = _mispriced(spark, mart_path, card, changed) if new_prices else None
     if high == low and stale is None:
         return read_mart(spark, mart_path)
-    rows = build_mart(metric_calls(_between(call_records, low[0], high[0])),
-                      messages_detail(_between(wa_conversations, low[1], high[1])), card, keep_ingested_at=True)
+    calls, messages = _between(call_records, low[0], high[0]), _between(wa_conversations, low[1], high[1])
+    rows = build_mart(metric_calls(calls), messages_detail(messages), card, keep_ingested_at=True)
     if stale is not None:
         rows = rows.unionByName(stale)
     run_id = f"{max(filter(None, high)).replace(' ', 'T').replace(':', '')}-{uuid.uuid4().hex[:8]}"
     staging = f"{state_path}/staging/{run_id}"
     _log(spark, state_path, run_id, high, "started")
+    if details is not None:
+        details(staging, calls, messages)
     upsert(spark, rows, mart_path, MART_KEY, "ingested_at", MART_PARTITIONS, STORED_MART, staging)
     if new_prices:
         card.withColumn("turn", F.lit(turn + 1)).write.mode("append").parquet(f"{state_path}/rate_cards")

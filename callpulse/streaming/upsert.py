@@ -18,28 +18,48 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from callpulse.operators.joins import bounded_broadcast
+from callpulse.session import materialize
 from callpulse.sources.tables import read_if_exists
 
+KEY_FILES = 8  # a merge adds at most so many files to the key table
+
 
 def latest(df: DataFrame, key: list[str], *version: str) -> DataFrame:
     w = Window.partitionBy(*key).orderBy(*[F.col(v).desc() for v in version])
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
+def _in_partitions(rows: DataFrame, touched: list, partition_cols: list[str]) -> DataFrame:
+    """The rows of some partitions, by literal values, so that no other partition is opened."""
+    for c in partition_cols:
+        rows = rows.filter(F.col(c).isin(sorted({values[c] for values in touched})))
+    return rows
+
+
 def merged_content(spark: SparkSession, new_rows: DataFrame, path: str, key: list[str], version: str,
                    partition_cols: list[str], schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """(content of the touched partitions after the merge, the touched partition values)."""
-    columns = [f.name for f in schema.fields]
-    fresh = latest(new_rows.select(*columns), key, version)
-    stored = read_if_exists(spark, path, schema)
-    if stored is None:
-        return fresh, fresh.select(*partition_cols).distinct()
-    new_keys = fresh.select(*key).distinct()
-    replaced_parts = stored.join(new_keys, key, "left_semi").select(*partition_cols)
-    touched = fresh.select(*partition_cols).unionByName(replaced_parts).distinct()
-    kept = stored.join(touched, partition_cols, "left_semi")
-    both = kept.withColumn("_is_new", F.lit(False)).unionByName(fresh.withColumn("_is_new", F.lit(True)))
-    return latest(both, key, version, "_is_new").drop("_is_new"), touched
+    """(content of the touched partitions after the merge, the touched partition values).
+
+    The new rows are computed once. Which partitions hold rows that they replace is looked up in the key table,
+    which has the keys and partitions of all rows ever merged and nothing else. An entry that no longer holds only
+    has a partition rewritten as it is."""
+    columns, key_path = [f.name for f in schema.fields], f"{path}_keys"
+    key_schema = T.StructType([schema[c] for c in (*key, *partition_cols)])
+    fresh = materialize(spark, latest(new_rows.select(*columns), key, version))
+    stored, known = read_if_exists(spark, path, schema), read_if_exists(spark, key_path, key_schema)
+    places = fresh.select(*partition_cols)
+    if stored is not None:
+        known = stored.select(*key_schema.names) if known is None else known
+        places = places.unionByName(known.join(bounded_broadcast(fresh.select(*key)), key, "left_semi").select(*partition_cols))
+    touched = places.distinct().collect()
+    fresh.select(*key_schema.names).coalesce(KEY_FILES).write.mode("append").parquet(key_path)
+    values = spark.createDataFrame(touched, T.StructType([schema[c] for c in partition_cols]))
+    if stored is None or not touched:
+        return fresh, values
+    both = (_in_partitions(stored, touched, partition_cols).withColumn("_is_new", F.lit(False))
+            .unionByName(fresh.withColumn("_is_new", F.lit(True))))
+    return latest(both, key, version, "_is_new").drop("_is_new"), values
 
 
 def stage(content: DataFrame, touched: DataFrame, staging_path: str, partition_cols: list[str]) -> None:
@@ -90,8 +110,13 @@ def upsert(spark: SparkSession, new_rows: DataFrame, path: str, key: list[str],
     Returns the touched partition values (rows)."""
     ready = staged(spark, staging_path, schema, partition_cols)
     if ready is None:
+        first = read_if_exists(spark, path, schema) is None
         content, touched = merged_content(spark, new_rows, path, key, version, partition_cols, schema)
-        stage(content.repartitionByRange(*partition_cols, *key), touched, staging_path, partition_cols)
+        content = content.hint("rebalance", *partition_cols)
+        if first:  # there is nothing yet that a stop could damage
+            content.write.mode("append").partitionBy(*partition_cols).parquet(path)
+            return touched.collect()
+        stage(content, touched, staging_path, partition_cols)
         ready = staged(spark, staging_path, schema, partition_cols)
     content, touched = ready
     apply(content, touched, path, partition_cols)
