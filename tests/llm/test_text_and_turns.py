@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from callpulse.llm import conversation_repair, fill_middle, jobs, token_counts
+from callpulse.llm import conversation_repair, fill_middle, jobs, token_counts, window_dedup
 
 DOCS = "doc_id bigint, text string, n string, form string, n_tokens string"
 SPACES = "\x20\x09-\x0D"
@@ -170,3 +170,22 @@ def test_queries_return_a_row_per_document(spark, sf001):
     made = jobs.fill_in_middle(spark, sf001)
     assert made.count() == ids and made.where("form <> 'plain'").count() > ids / 4
     assert jobs.document_tokens(spark, sf001).where("n_tokens > 0").count() > ids / 2
+
+
+def test_cut_passages_leave_the_layout(spark):
+    # made-up notes that share twenty words
+    shared = " ".join(f"shared{i}" for i in range(20))
+    texts = {1: f"first\n{shared}", 2: f"def f():\n    return 1\n\n{shared}\n\n\t- item  two\n", 3: f"  {shared}  \n", 4: "own\n\n  words", 5: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = {r["doc_id"]: (r["n_removed"], bytes(r["kept"]).decode()) for r in window_dedup.remove_repeats(spark, docs, layout=True).collect()}
+    assert found == {1: (0, texts[1]), 2: (20, "def f():\n    return 1\n\n\n\n\t- item  two\n"), 3: (20, "    \n"), 4: (0, texts[4]), 5: (0, "")}
+
+
+def test_passages_are_tested_at_eight_words(spark):
+    # four words in common, eight in common, and thirteen: only the last go, and the first do not reach the second test
+    one = [f"w{i}" for i in range(40)]
+    rows = [(1, " ".join(one)), (2, " ".join(f"x{i}" for i in range(15)) + " " + " ".join(one[:4]) + " " + " ".join(f"y{i}" for i in range(15))),
+            (3, " ".join(f"p{i}" for i in range(15)) + " " + " ".join(one[10:18]) + " " + " ".join(f"q{i}" for i in range(15))), (4, " ".join(one[20:33]))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    for levels in ((4, 8), (4,), (8,)):
+        assert [tuple(r) for r in window_dedup.removable(spark, docs, levels=levels).collect()] == [(4, [0], [13])]
