@@ -45,8 +45,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has; texts without any stay as they are."""
-    cut = window_dedup.remove_repeats(spark, docs, carry=docs.columns)
+    """Cut passages that an earlier document has; the rest of each text keeps its line breaks and indentation."""
+    cut = window_dedup.remove_repeats(spark, docs, carry=docs.columns, layout=True)
     text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
     return cut.withColumn("text", text).withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
