@@ -31,6 +31,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 BAND = 4  # minhashes in a band key
 BANDS = 22  # band keys on each side
+CONFIRMED_AT_ONCE = 500  # pairs whose shingle sets are in memory together
 FIRST_SHARE = 8  # one table in so many comes first
 
 
@@ -152,7 +153,7 @@ def crossings(spark: SparkSession, docs: DataFrame, rows: DataFrame, size: int,
 def confirm(spark: SparkSession, docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose shingle sets have at least ``percent`` of their union in common."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, CONFIRMED_AT_ONCE) for whole in batches for at in range(0, len(whole), CONFIRMED_AT_ONCE)):
             known = {}
             ids = [batch.column(i).to_pylist() for i in (0, 1)]
             for own, column in zip(ids, (2, 3)):
