@@ -216,6 +216,26 @@ def test_linked_vectors_equal_all_pairs(spark):
     assert vector_links.linked_vectors(spark, spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")).count() == 0
 
 
+@pytest.mark.parametrize("width, directions", [(64, 64), (768, 6)])
+def test_links_found_across_lists(spark, monkeypatch, width, directions):
+    """Made-up vectors in pairs just within reach, spread evenly or wide with few directions; lists are split twice."""
+    monkeypatch.setattr(vector_links, "LIST_ENTRIES", 60)
+    monkeypatch.setattr(vector_links, "FANOUT", 8)
+    random_ = np.random.default_rng(11)
+    plane = np.linalg.qr(random_.normal(size=(width, directions)))[0].T
+    first = random_.normal(size=(600, directions))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    step = random_.normal(size=first.shape)
+    step -= (step * first).sum(axis=1, keepdims=True) * first
+    second = first + 0.38 * step / np.linalg.norm(step, axis=1, keepdims=True)  # cosine 0.935
+    x = np.concatenate([first, second]) @ plane
+    found = by_id(vector_links.linked_vectors(spark, spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>, label int")), "vec_id")
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    links = (x @ x.T >= 0.93).sum(axis=1) - 1
+    counted = np.array([found[i].n_links for i in range(len(x))])
+    assert (links > 0).all() and (counted <= links).all() and counted.sum() >= 0.9 * links.sum()
+
+
 def test_components_of_a_long_chain(spark):
     chain = list(range(60))
     random.Random(1).shuffle(chain)
