@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from callpulse.functions.calls import COMPLETED_FAMILY, count_if
 from callpulse.functions.clock import Clock
 from callpulse.operators.detectors import CRITICAL, FINE, INSUFFICIENT, WARNING
+from callpulse.plans.hourly import HOUR_KEYS
 
 # Ratio alerts: CRITICAL below 0.70 of the baseline, WARNING below 0.90.
 RATIO_CRITICAL, RATIO_WARNING = 0.70, 0.90
@@ -120,57 +121,65 @@ def daily_volume_dual(daily: DataFrame, as_of) -> DataFrame:
                .orderBy("organization_name", "country"))
 
 
+def _mean_and_sigma(n: Column, total: Column, squares: Column) -> tuple[Column, Column]:
+    """Mean and population deviation from a count, a sum and a sum of squares; null for no values."""
+    n = F.nullif(n.cast("double"), F.lit(0.0))
+    return total / n, F.sqrt(F.greatest(n * squares - total * total, F.lit(0.0))) / n
+
+
 def baseline_stats(calls: DataFrame, as_of) -> DataFrame:
     """Per (organization_code, country, hour_of_day) over D−30..D−1: mean, population deviation and
     95th percentile of the hourly short-call rate and of single call durations.
 
-    The percentile is exact (linear interpolation). Its buffer holds one entry per distinct value, and
-    durations are whole seconds, so the state of even the hottest group is bounded by the number of
-    distinct durations, not by its call count; partial aggregation merges the buffers per task.
+    The calls are read once, into counts per day and duration; both kinds of statistics come from those.
+    Percentiles are exact (linear interpolation). Durations are whole seconds, so the state of even the
+    hottest group is bounded by the number of distinct durations, not by its call count.
     """
     clock = Clock.of(as_of)
-    family = F.col("call_classification").isin(*COMPLETED_FAMILY)
-    scoped = calls.filter((F.col("created_date") >= F.lit(clock.date - dt.timedelta(days=30)))
-                          & (F.col("created_date") < F.lit(clock.date)))
-    keys = ["organization_code", "country", "hour_of_day"]
-    hourly_rate = (scoped.groupBy(*keys, "created_date")
-                         .agg(count_if(family).alias("completed"),
-                              count_if(F.col("call_classification") == "short_calls").alias("short"))
-                         .filter(F.col("completed") > 0)
-                         .withColumn("rate", F.col("short") / F.col("completed")))
-    short_stats = hourly_rate.groupBy(*keys).agg(
-        F.avg("rate").alias("short_mu"), F.stddev_pop("rate").alias("short_sigma"),
-        F.percentile("rate", 0.95).alias("short_p95"))
-    durations = scoped.filter(family & F.col("call_duration_seconds").isNotNull())
-    dur_stats = durations.groupBy(*keys).agg(
-        F.avg("call_duration_seconds").alias("dur_mu"), F.stddev_pop("call_duration_seconds").alias("dur_sigma"),
-        F.percentile("call_duration_seconds", 0.95).alias("dur_p95"))
-    out = short_stats.join(dur_stats, keys, "full_outer")
-    return (out.select(*keys, *[F.col(c).cast("double").alias(c) for c in
-                                ("short_mu", "short_sigma", "short_p95", "dur_mu", "dur_sigma", "dur_p95")])
-               .orderBy(*keys))
-
-
-def _today_hours(calls: DataFrame, clock: Clock) -> DataFrame:
-    family = F.col("call_classification").isin(*COMPLETED_FAMILY)
-    with_duration = family & F.col("call_duration_seconds").isNotNull()
-    return (calls.filter((F.col("created_date") == F.lit(clock.date)) & (F.col("created_hour") < clock.hour_start_lit()))
-                 .groupBy("organization_code", "organization_name", "country", "created_hour", "hour_of_day")
-                 .agg(count_if(family).alias("completed_calls"),
+    day = Window.partitionBy(*HOUR_KEYS, "created_date")
+    first_of_day = F.row_number().over(day.orderBy("call_duration_seconds")) == 1
+    counts = (calls.filter((F.col("created_date") >= F.lit(clock.date - dt.timedelta(days=30)))
+                           & (F.col("created_date") < F.lit(clock.date))
+                           & F.col("call_classification").isin(*COMPLETED_FAMILY))
+                   .groupBy(*HOUR_KEYS, "created_date", "call_duration_seconds")
+                   .agg(F.count("*").alias("n"), count_if(F.col("call_classification") == "short_calls").alias("short"))
+                   .withColumn("rate", F.when(first_of_day, F.sum("short").over(day) / F.sum("n").over(day))))
+    seconds, n = F.col("call_duration_seconds").cast("double"), F.col("n")
+    mean, sigma = _mean_and_sigma(F.sum(F.when(seconds.isNotNull(), n)), F.sum(seconds * n), F.sum(seconds * seconds * n))
+    stats = counts.groupBy(*HOUR_KEYS).agg(
+        F.avg("rate").alias("short_mu"), F.stddev_pop("rate").alias("short_sigma"), F.percentile("rate", 0.95).alias("short_p95"),
+        mean.alias("dur_mu"), sigma.alias("dur_sigma"), F.percentile("call_duration_seconds", 0.95, n).alias("dur_p95"))
+    return stats.orderBy(*HOUR_KEYS)
+
+
+def _closed_hours(calls: DataFrame, clock: Clock) -> DataFrame:
+    """Completed calls of every closed hour since D−30, counted in one pass; ``past`` marks the hours that
+    today's are compared with. Calls without an organization code or country have no history."""
+    seconds = F.col("call_duration_seconds").cast("double")
+    today = F.col("created_date") == F.lit(clock.date)
+    return (calls.filter((F.col("created_date") >= F.lit(clock.date - dt.timedelta(days=30)))
+                         & ((F.col("created_date") < F.lit(clock.date)) | (today & (F.col("created_hour") < clock.hour_start_lit())))
+                         & F.col("call_classification").isin(*COMPLETED_FAMILY))
+                 .groupBy(*HOUR_KEYS, "organization_name", "created_date", "created_hour")
+                 .agg(F.count("*").alias("completed_calls"),
                       count_if(F.col("call_classification") == "short_calls").alias("short_calls"),
-                      count_if(with_duration).alias("duration_calls"),
-                      F.avg(F.when(with_duration, F.col("call_duration_seconds"))).alias("avg_duration")))
+                      F.count(seconds).alias("duration_calls"), F.sum(seconds).alias("seconds"),
+                      F.sum(seconds * seconds).alias("squares"))
+                 .withColumn("past", ~today & F.col("organization_code").isNotNull() & F.col("country").isNotNull()))
 
 
 def short_rate_sigma(calls: DataFrame, as_of) -> DataFrame:
     """Closed hours of today with ≥ 10 completed calls: short-call rate against μ + 2σ (WARNING) and
     μ + 3σ or 1.2 × P95 (CRITICAL) of that hour over the last 30 days."""
     clock = Clock.of(as_of)
-    hours = _today_hours(calls, clock).filter(F.col("completed_calls") >= SIGMA_MIN_CALLS)
-    stats = baseline_stats(calls, clock).select("organization_code", "country", "hour_of_day",
-                                                "short_mu", "short_sigma", "short_p95")
-    rate = F.col("short_calls") / F.col("completed_calls")
-    out = hours.join(stats, ["organization_code", "country", "hour_of_day"], "left").withColumn("short_rate", rate)
+    hour, day = Window.partitionBy(*HOUR_KEYS), Window.partitionBy(*HOUR_KEYS, "created_date")
+    first_of_day = F.row_number().over(day.orderBy("organization_name", "created_hour")) == 1
+    day_rate = F.when(F.col("past") & first_of_day, F.sum("short_calls").over(day) / F.sum("completed_calls").over(day))
+    out = (_closed_hours(calls, clock).withColumn("day_rate", day_rate)
+           .withColumns({"short_mu": F.avg("day_rate").over(hour), "short_sigma": F.stddev_pop("day_rate").over(hour),
+                         "short_p95": F.percentile("day_rate", 0.95).over(hour)})
+           .filter((F.col("created_date") == F.lit(clock.date)) & (F.col("completed_calls") >= SIGMA_MIN_CALLS))
+           .withColumn("short_rate", F.col("short_calls") / F.col("completed_calls")))
     r, mu, sd, p95 = F.col("short_rate"), F.col("short_mu"), F.col("short_sigma"), F.col("short_p95")
     sev = (F.when(mu.isNull(), F.lit(INSUFFICIENT))
             .when((r > mu + 3 * sd) | (r > p95 * 1.2), F.lit(CRITICAL))
@@ -186,9 +195,11 @@ def duration_sigma(calls: DataFrame, as_of) -> DataFrame:
     """Closed hours of today with ≥ 10 completed calls with a duration: mean duration more than 2σ
     (WARNING) or 3σ (CRITICAL) from that hour's 30-day mean, in either direction."""
     clock = Clock.of(as_of)
-    hours = _today_hours(calls, clock).filter(F.col("duration_calls") >= SIGMA_MIN_CALLS)
-    stats = baseline_stats(calls, clock).select("organization_code", "country", "hour_of_day", "dur_mu", "dur_sigma")
-    out = hours.join(stats, ["organization_code", "country", "hour_of_day"], "left")
+    hour = Window.partitionBy(*HOUR_KEYS)
+    mean, sigma = _mean_and_sigma(*[F.sum(F.when(F.col("past"), F.col(c))).over(hour) for c in ("duration_calls", "seconds", "squares")])
+    out = (_closed_hours(calls, clock).withColumns({"dur_mu": mean, "dur_sigma": sigma})
+           .filter((F.col("created_date") == F.lit(clock.date)) & (F.col("duration_calls") >= SIGMA_MIN_CALLS))
+           .withColumn("avg_duration", F.col("seconds") / F.col("duration_calls")))
     x, mu, sd = F.col("avg_duration"), F.col("dur_mu"), F.col("dur_sigma")
     dev = F.abs(x - mu)
     sev = (F.when(mu.isNull() | sd.isNull(), F.lit(INSUFFICIENT))

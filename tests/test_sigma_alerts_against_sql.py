@@ -87,3 +87,9 @@ def test_sigma_alerts_find_the_busy_hour_incidents(spark, busy_dir):
 def test_baseline_stats_match_sql_on_busy_hours(spark, busy_dir):
     got = jobs.baseline_stats(spark, busy_dir, as_of=AS_OF)
     assert_same(got, duck(busy_dir, ("call_records",)), baseline_stats_sql(AS_OF_TEXT))
+
+
+@pytest.mark.parametrize("name", ["baseline_stats", *sorted(SQL)])
+def test_calls_are_scanned_once(spark, busy_dir, name):
+    plan = getattr(jobs, name)(spark, busy_dir, as_of=AS_OF)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
