@@ -2,7 +2,8 @@
 
 Words are hashed to embeddings; filters one to three words wide slide over the whole text, and each keeps its strongest
 response. A logistic layer turns these into a probability. Thresholds are calibrated for each language, which is itself told
-from the text, and scores are stretched so that every language's threshold lies at ``THRESHOLD``.
+from the text, on all labelled documents that the filters were not trained on. Scores are stretched so that every language's
+threshold lies at ``THRESHOLD``.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 from callpulse.llm import language
 from callpulse.llm.textscan import Slice, slices, words
 
-SAMPLE_DOCS = 6_000  # labelled documents that the classifier is trained and calibrated on, at most, half of them toxic
+SAMPLE_DOCS = 4_500  # labelled documents that the filters are trained on, at most about this many, half of them toxic
+TRAINED_SHARE = 0.75  # of the labelled documents, at most; the others are left for the thresholds
+BINS, LEAST_DOCS = 1_000, 50  # of a histogram of probabilities; documents that a language needs for a threshold of its own
 BUCKETS, WIDTH, FILTERS, SIZES = 1 << 15, 16, 16, (1, 2, 3)
 THRESHOLD = 0.7
 EPOCHS, BATCH, RATE = 14, 32, 0.05
@@ -97,14 +100,13 @@ class TextFilters:
         return {"embed": self.embed, "bias": self.bias, "out": self.out, **{f"filter{k}": f for k, f in enumerate(self.filters)}}
 
 
-def best_threshold(probability: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> float:
-    """Middle of the gap between two probabilities where the weighted F1 score is highest."""
-    order = np.argsort(-probability)
-    hit = np.cumsum((labels * weights)[order])
-    score = 2 * hit / (np.cumsum(weights[order]) + (labels * weights).sum() + 1e-9)
+def best_threshold(toxic: np.ndarray, clean: np.ndarray) -> float:
+    """Middle of the gap between two occupied bins where the F1 score is highest, from weights by bin of probability."""
+    used = np.flatnonzero(toxic + clean)[::-1]
+    score = 2 * np.cumsum(toxic[used]) / (np.cumsum((toxic + clean)[used]) + toxic.sum() + 1e-9)
     at = int(score.argmax())
-    below = probability[order[at + 1]] if at + 1 < len(order) else 0.0
-    return float(np.clip((probability[order[at]] + below) / 2, 0.02, 0.98))
+    below = used[at + 1] + 1 if at + 1 < len(used) else 0
+    return float(np.clip((used[at] + below) / 2 / BINS, 0.02, 0.98))
 
 
 def spoken(text: np.ndarray, model: np.ndarray) -> int:
@@ -115,25 +117,31 @@ def spoken(text: np.ndarray, model: np.ndarray) -> int:
 class Classifier:
     """Trained filters with a threshold for every language."""
 
-    def __init__(self, texts: list[str], labels: np.ndarray, toxic_weight: float, languages: np.ndarray) -> None:
-        self.languages = languages
-        self.net = TextFilters()
-        ids, spoken_in = [], []
-        for part in slices(pa.array(texts, pa.string())):
-            found, offsets = tokens(part)
-            ids += [found[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
-            spoken_in += [spoken(part.data[a:b], languages) for a, b in zip(part.offsets[:-1], part.offsets[1:])]
-        spoken_in, held = np.array(spoken_in, dtype=int), np.arange(len(ids)) % 4 == 0  # a quarter is for the thresholds
-        self.net.train([x for x, h in zip(ids, held) if not h], labels[~held])
-        probability = np.array([self.net.probability(x) for x, h in zip(ids, held) if h])
-        labels, spoken_in = labels[held], spoken_in[held]
-        weights = np.where(labels > 0, toxic_weight, 1.0)
-        self.general = best_threshold(probability, labels, weights) if len(labels) else 0.5
-        self.thresholds = {int(i): best_threshold(probability[spoken_in == i], labels[spoken_in == i], weights[spoken_in == i])
-                           for i in np.unique(spoken_in) if 0 < labels[spoken_in == i].sum() and (spoken_in == i).sum() >= 50}
-
-    def score(self, ids: np.ndarray, text: np.ndarray) -> float:
-        p, t = self.net.probability(ids), self.thresholds.get(spoken(text, self.languages), self.general)
+    def __init__(self, net: TextFilters, languages: np.ndarray) -> None:
+        self.net, self.languages = net, languages
+        self.general, self.thresholds = 0.5, {}
+
+    def judge(self, texts: pa.Array) -> Iterator[tuple[float, int]]:
+        """Probability and language of every text."""
+        for part in slices(texts):
+            ids, offsets = tokens(part)
+            for i in range(len(part)):
+                yield self.net.probability(ids[offsets[i]:offsets[i + 1]]), spoken(part.data[part.offsets[i]:part.offsets[i + 1]], self.languages)
+
+    def calibrate(self, counts: np.ndarray, toxic_weight: float) -> None:
+        """Set the thresholds from rows of language, bin, toxic and number of documents."""
+        def histogram(rows: np.ndarray) -> list[np.ndarray]:
+            return [np.bincount(rows[rows[:, 2] == toxic, 1], rows[rows[:, 2] == toxic, 3] * weight, BINS) for toxic, weight in ((1, toxic_weight), (0, 1.0))]
+
+        if (counts[:, 2] == 1).any():
+            self.general = best_threshold(*histogram(counts))
+        for spoken_in in np.unique(counts[:, 0]):
+            rows = counts[counts[:, 0] == spoken_in]
+            if rows[:, 3].sum() >= LEAST_DOCS and (rows[:, 2] == 1).any():
+                self.thresholds[int(spoken_in)] = best_threshold(*histogram(rows))
+
+    def score(self, probability: float, spoken_in: int) -> float:
+        p, t = probability, self.thresholds.get(spoken_in, self.general)
         return THRESHOLD * p / t if p < t else THRESHOLD + (1 - THRESHOLD) * (p - t) / (1 - t)
 
 
@@ -141,30 +149,46 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample_docs: in
     """Train on the texts of ``docs`` (doc_id, text, lang) that ``labels`` (doc_id, toxic) marks 0 or 1; None if a class is missing.
 
     At most about ``sample_docs`` documents, half of each class and chosen by a hash of the id, reach the driver. They are chosen
-    before their texts are read, so no text is shuffled. ``lang`` teaches the model that tells languages apart and nothing else.
+    before their texts are read, so no text is shuffled. All other labelled documents are scored where they lie and counted by
+    language and probability; only these counts, which do not grow with the corpus, reach the driver for the thresholds.
+    ``lang`` teaches the model that tells languages apart and nothing else.
     """
     docs = docs.where("text IS NOT NULL")
-    labelled = docs.select("doc_id").join(labels.where("toxic IS NOT NULL").select("doc_id", "toxic"), "doc_id")
+    labels = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
+    labelled = docs.select("doc_id").join(labels, "doc_id")
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if not sizes.get(0) or not sizes.get(1):
         return None
-    share = {k: min(1.0, sample_docs / 2 / sizes[k]) for k in (0, 1)}
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) <= F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]) * 1_000_003
-    sample = F.broadcast(labelled.where(chosen).distinct())  # about sample_docs ids
+    share = {k: min(TRAINED_SHARE, sample_docs / 2 / sizes[k]) for k in (0, 1)}
+    trained = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]) * 1_000_003
+    sample = F.broadcast(labelled.where(trained).distinct())  # about sample_docs ids
     rows = docs.join(sample, "doc_id").select("doc_id", "text", "toxic").toPandas().sort_values("doc_id")
     _, languages = language.fit(spark, docs.select("doc_id", "text", "lang"), 1_000)
-    return Classifier(rows["text"].tolist(), rows["toxic"].to_numpy(dtype=np.float32), share[0] / share[1], languages)
+    net = TextFilters()
+    ids = []
+    for part in slices(pa.array(rows["text"], pa.string())):
+        found, offsets = tokens(part)
+        ids += [found[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
+    net.train(ids, rows["toxic"].to_numpy(dtype=np.float32))
+    model = Classifier(net, languages)
+
+    def bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            judged = np.array([(spoken_in, min(int(p * BINS), BINS - 1)) for p, spoken_in in model.judge(batch.column(1))], dtype=np.int32).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(judged[:, 0]), pa.array(judged[:, 1])], ["doc_id", "spoken_in", "bin"])
+
+    judged = docs.select("doc_id", "text").mapInArrow(bins, "doc_id bigint, spoken_in int, bin int")
+    counts = judged.join(labels.where(~trained), "doc_id").groupBy("spoken_in", "bin", "toxic").count().toPandas()
+    # more of the toxic documents were taken for training, so each of those left stands for more
+    model.calibrate(counts.to_numpy(dtype=np.int64), (1 - share[0]) / (1 - share[1]))
+    return model
 
 
 def predict(spark: SparkSession, docs: DataFrame, model: Classifier | None) -> DataFrame:
     """(doc_id, score) for every document from its whole text; null counts as empty. Without a model every score is 0."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = np.zeros(len(batch))
-            for part in slices(batch.column(1)) if model else ():
-                ids, offsets = tokens(part)
-                for i in range(len(part)):
-                    scores[part.first + i] = model.score(ids[offsets[i]:offsets[i + 1]], part.data[part.offsets[i]:part.offsets[i + 1]])
+            scores = np.array([model.score(*judged) for judged in model.judge(batch.column(1))]) if model else np.zeros(len(batch))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, score double")
