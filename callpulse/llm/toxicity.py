@@ -20,7 +20,7 @@ from callpulse.llm.textscan import Slice, slices, words
 
 SAMPLE_DOCS = 4_500  # labelled documents that the filters are trained on, at most about this many, half of them toxic
 TRAINED_SHARE = 0.75  # of the labelled documents, at most; the others are left for the thresholds
-BINS, LEAST_DOCS = 1_000, 50  # of a histogram of probabilities; documents that a language needs for a threshold of its own
+BINS, LEAST_TOXIC = 1_000, 30  # of a histogram of probabilities; toxic documents that a language needs for a threshold of its own
 BUCKETS, WIDTH, FILTERS, SIZES = 1 << 15, 16, 16, (1, 2, 3)
 THRESHOLD = 0.7
 EPOCHS, BATCH, RATE = 14, 32, 0.05
@@ -137,7 +137,7 @@ class Classifier:
             self.general = best_threshold(*histogram(counts))
         for spoken_in in np.unique(counts[:, 0]):
             rows = counts[counts[:, 0] == spoken_in]
-            if rows[:, 3].sum() >= LEAST_DOCS and (rows[:, 2] == 1).any():
+            if rows[rows[:, 2] == 1, 3].sum() >= LEAST_TOXIC:
                 self.thresholds[int(spoken_in)] = best_threshold(*histogram(rows))
 
     def score(self, probability: float, spoken_in: int) -> float:
