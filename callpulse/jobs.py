alert_threshold_review: one shuffle for the days of all metrics

Symptom: alert_threshold_review wrote and read 1762 MB of shuffle over 20 MB of calls, and it grew with the number of organizations.
Evidence: The table of 31 days for each of 4320 instants crossed the shuffle once as markers for the running sums and then twice for each of the five metrics.
Fix: Running sums are taken once per day of calls and looked up by every instant after the shuffle; the days then cross one shuffle for all metrics, and only the baselines are stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1202 -> 436 s, shuffle 4.43 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.16 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 1678 -> 151 MB; at 6 GB of input CPU 1820 -> 996 s, shuffle 9.76 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 0.98 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 579 -> 268 MB; with hot keys, at 1 GB of input CPU 1133 -> 409 s, shuffle 4.42 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.16 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 1678 -> 151 MB.

@@ -453,10 +453,18 @@ def alert_feed(spark, data_dir, as_of=None, feed_path: str | None = None, filter
     return alerts.read_feed(spark, path, [clock.as_of])
 
 
-def replayed_days(spark, data_dir, start, end, step: int, filters: Filters | None = None, table: str = "call_records"):
+def replayed_days(spark, data_dir, start, end, step: int, filters: Filters | None = None, table: str = "call_records",
+                  by_name: bool = True):
     """(evaluation instants start, start + step minutes, … ≤ end; their daily-to-minute tables)."""
     grid = daily_ops.evaluation_grid(spark, start, end, step)
-    return grid, materialize(spark, daily_ops.daily_to_minute_grid(filtered_calls(spark, data_dir, filters, table), grid))
+    return grid, daily_ops.daily_to_minute_grid(filtered_calls(spark, data_dir, filters, table), grid, by_name=by_name)
+
+
+def replayed_baselines(spark, data_dir, start, end, step: int, filters: Filters | None, table: str) -> DataFrame:
+    """Today's value and the baselines of every metric at the instants of a range. Only these are stored: the days
+    that they are made of take several times the room."""
+    _, daily = replayed_days(spark, data_dir, start, end, step, filters, table, by_name=False)
+    return materialize(spark, detector_ops.metric_baselines(daily))
 
 
 def alert_backfill(spark, data_dir, start=None, end=None, step: int = 5, feed_path: str | None = None,
@@ -467,7 +475,7 @@ def alert_backfill(spark, data_dir, start=None, end=None, step: int = 5, feed_pa
     start_at = Clock.of(start).as_of if start is not None else end_clock.as_of - dt.timedelta(days=1)
     grid, daily = replayed_days(spark, data_dir, start_at, end_clock, step, filters, table)
     path = feed_path or f"{_out(spark, None, data_dir)}/{table}_alert_feed"
-    alerts.write_feed(spark, alerts.alert_feed_rows(daily), grid, path)
+    alerts.write_feed(spark, alerts.alert_feed_rows(materialize(spark, daily)), grid, path)
     return (alerts.read_feed(spark, path, grid)
             .select("evaluated_at", "metric", "organization_code", "organization_name", "country", "main_severity")
             .orderBy("evaluated_at", "metric", "organization_name", "country"))
@@ -496,7 +504,7 @@ def alert_incidents(spark, data_dir, start=HISTORY[0], end=HISTORY[1], step: int
     _, daily = replayed_days(spark, data_dir, start, end, step, filters, table)
     begin, last = Clock.of(start).as_of, Clock.of(end).as_of
     path = f"{_out(spark, out_dir, data_dir)}/alert_incidents/{table}-{begin:%Y%m%dT%H%M}-{last:%Y%m%dT%H%M}-{step}"
-    found = history.incidents(history.alerting(daily), begin, step)
+    found = history.incidents(history.alerting(materialize(spark, daily)), begin, step)
     found.write.mode("overwrite").parquet(path)
     return spark.read.schema(found.schema).parquet(path).orderBy("started_at", "metric", "organization_code", "country")
 
@@ -504,8 +512,7 @@ def alert_incidents(spark, data_dir, start=HISTORY[0], end=HISTORY[1], step: int
 def alert_threshold_review(spark, data_dir, start=HISTORY[0], end=HISTORY[1], step: int = 5,
                            thresholds=history.THRESHOLDS, filters: Filters | None = None, table: str = "busy_calls") -> DataFrame:
     """How many consensus alerts each candidate z threshold would have raised, per metric."""
-    _, daily = replayed_days(spark, data_dir, start, end, step, filters, table)
-    return history.threshold_review(daily, thresholds)
+    return history.threshold_review(replayed_baselines(spark, data_dir, start, end, step, filters, table), thresholds)
 
 
 def alert_root_cause(spark, data_dir, as_of=IN_OUTAGE, filters: Filters | None = None, table: str = "busy_calls") -> DataFrame:

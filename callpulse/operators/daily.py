@@ -25,6 +25,7 @@ from callpulse.operators.calls import CALLS_SQL
 
 HISTORY_DAYS = 30
 KEYS = ["organization_code", "organization_name", "country"]
+CODE_KEYS = ["organization_code", "country"]
 COUNT_COLUMNS = ["total_calls", "completed_calls", "good_calls", "short_calls", "failed_calls",
                  "voicemail_calls", "duration_calls", "duration_sum"]
 
@@ -69,30 +70,54 @@ def evaluation_grid(spark, start, end, step_minutes: int = 5) -> DataFrame:
                  .withColumn("eval_cut", minute_of_day(F.col("evaluated_at"))))
 
 
-def daily_to_minute_grid(calls: DataFrame, grid: DataFrame, history_days: int = HISTORY_DAYS) -> DataFrame:
+def daily_to_minute_grid(calls: DataFrame, grid: DataFrame, history_days: int = HISTORY_DAYS, by_name: bool = True) -> DataFrame:
     """The daily-to-minute table for every instant of ``grid`` in one job.
 
-    Each record counts from a moment on: on an evaluation day, from the minute at which its call started,
-    and not before it was known. So the table at an instant is a running sum over these moments. Records are
-    first counted per (organization, name, country, day, evaluation day, moment); the instants are unioned in
-    as markers, and a running-sum window per (organization, name, country, day, evaluation day) gives every
-    marker its value. There is no range or cross join.
-
     ``calls`` holds current calls, or record versions with ``known_from`` and ``known_until`` (see
     ``operators.calls.with_version_times``): a version then counts only while it was the latest one known.
+
+    Without ``by_name`` (current calls only), all names of an organization are counted together, and
+    ``named_calls``, the calls that carry a name, takes the place of ``organization_name``.
     """
     lo_hi = grid.agg(F.min("eval_date").alias("lo"), F.max("eval_date").alias("hi")).first()
     start = lo_hi["lo"] - dt.timedelta(days=history_days)
-    scoped = calls.filter((F.col("created_date") >= F.lit(start)) & (F.col("created_date") <= F.lit(lo_hi["hi"])))
-    group = [*KEYS, "created_date", "minute"]
-    scoped = scoped.withColumn("minute", minute_of_day(F.col("created_at")))
+    scoped = (calls.filter((F.col("created_date") >= F.lit(start)) & (F.col("created_date") <= F.lit(lo_hi["hi"])))
+                   .withColumn("minute", minute_of_day(F.col("created_at"))))
     if "known_from" in calls.columns:
-        known = scoped.groupBy(*group, F.col("known_from").alias("since")).agg(*_count_aggs())
-        replaced = scoped.filter(F.col("known_until").isNotNull()).groupBy(*group, F.col("known_until").alias("since"))
-        counted = known.unionByName(replaced.agg(*_count_aggs()).withColumns({c: -F.col(c) for c in COUNT_COLUMNS}))
-    else:
-        counted = scoped.groupBy(*group).agg(*_count_aggs()).withColumn("since", F.lit(None).cast("timestamp"))
-    first_day, last_day = F.greatest("created_date", F.lit(lo_hi["lo"])), F.least(F.date_add("created_date", history_days), F.lit(lo_hi["hi"]))
+        return _grid_of_versions(scoped, grid, lo_hi["lo"], lo_hi["hi"], history_days)
+    return _grid_of_current_calls(scoped, grid, history_days, by_name)
+
+
+def _grid_of_current_calls(scoped: DataFrame, grid: DataFrame, history_days: int, by_name: bool) -> DataFrame:
+    """A current call counts from its minute on, whichever day is evaluated. So the running sums are taken once per
+    (organization, name, country, day), and every instant looks up those of its minute. Only counts per minute
+    cross a shuffle; the many rows of the result are made after it."""
+    day = [*(KEYS if by_name else CODE_KEYS), "created_date"]
+    named = [] if by_name else [F.count("organization_name").alias("named_calls")]
+    counted = scoped.groupBy(*day, "minute").agg(*_count_aggs(), *named)
+    counts = [c for c in counted.columns if c not in (*day, "minute")]
+    by_minute = Window.partitionBy(*day).orderBy("minute")
+    so_far = by_minute.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # a sum holds until the minute before the next call's, or the end of the day
+    last_minute = F.lead("minute", 1, 24 * 60).over(by_minute) - 1
+    running = counted.select(*day, "minute", last_minute.alias("last_minute"), *[F.sum(c).over(so_far).alias(c) for c in counts])
+    evaluated = F.col("eval_date").between(F.col("created_date"), F.date_add("created_date", history_days))
+    return (running.withColumn("eval_cut", F.explode(F.sequence("minute", "last_minute")))
+                   .join(grid.select("eval_cut", "eval_date", "evaluated_at"), "eval_cut").filter(evaluated)
+                   .select(*day, "eval_date", "evaluated_at", *counts))
+
+
+def _grid_of_versions(scoped: DataFrame, grid: DataFrame, first: dt.date, last: dt.date, history_days: int) -> DataFrame:
+    """Each version counts from a moment on: on an evaluation day, from the minute at which its call started,
+    and not before it was known. So the table at an instant is a running sum over these moments. Versions are
+    first counted per (organization, name, country, day, evaluation day, moment); the instants are unioned in
+    as markers, and a running-sum window per (organization, name, country, day, evaluation day) gives every
+    marker its value. There is no range or cross join."""
+    group = [*KEYS, "created_date", "minute"]
+    known = scoped.groupBy(*group, F.col("known_from").alias("since")).agg(*_count_aggs())
+    replaced = scoped.filter(F.col("known_until").isNotNull()).groupBy(*group, F.col("known_until").alias("since"))
+    counted = known.unionByName(replaced.agg(*_count_aggs()).withColumns({c: -F.col(c) for c in COUNT_COLUMNS}))
+    first_day, last_day = F.greatest("created_date", F.lit(first)), F.least(F.date_add("created_date", history_days), F.lit(last))
     per_day = counted.withColumn("eval_date", F.explode(F.sequence(first_day, last_day)))
     moment = F.greatest(F.col("eval_date").cast("timestamp") + F.make_interval(mins=F.col("minute")), F.col("since"))
     window_keys = [*KEYS, "created_date", "eval_date"]

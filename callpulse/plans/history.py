@@ -1,7 +1,7 @@
 """Analyses of the alert history: incidents, candidate thresholds, and what an alert is made of.
 
-The first two read the daily-to-minute table of every evaluation instant of a range, which holds at most
-one row per organization, country, day and instant, so their size depends on the range and the number of
+The first two judge every evaluation instant of a range. They read the baselines of all metrics, which hold at
+most one row per organization, country, metric and instant, so their size depends on the range and the number of
 organizations, never on the number of calls.
 """
 
@@ -24,7 +24,7 @@ BASELINE_WEEKS = 4
 
 def alerting(daily: DataFrame) -> DataFrame:
     """(metric, evaluated_at, organization_code, country, main_severity) for each consensus alert, whatever
-    names the organization carries."""
+    names the organization carries. ``daily`` is a daily-to-minute table or its ``metric_baselines``."""
     parts = [consensus_terms(daily, metric, by_name=False).filter(F.col("main_severity").isin(CRITICAL, WARNING))
              .select(F.lit(metric).alias("metric"), "evaluated_at", *PAIR, "main_severity") for metric in METRICS]
     return reduce(DataFrame.unionByName, parts)
@@ -55,7 +55,8 @@ def _margin(policy: Policy) -> Column:
 
 
 def threshold_review(daily: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
-    """For every metric and candidate z threshold, the alerts that it would have raised.
+    """For every metric and candidate z threshold, the alerts that it would have raised. ``daily`` is a
+    daily-to-minute table or its ``metric_baselines``.
 
     Each evaluation is judged once: a threshold is exceeded if the least of the three deviations exceeds it."""
     lowest, candidates = min(thresholds), F.array(*[F.lit(float(t)) for t in thresholds])

@@ -1,13 +1,15 @@
 """Detectors on worked examples and on call logs built by the test."""
 
 import datetime as dt
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callpulse.operators.daily import daily_to_minute, daily_to_minute_grid, evaluation_grid
-from callpulse.operators.detectors import POLICIES, consensus, z_score, z_severity
-from callpulse.plans.detectors import consensus_alert, current_summary, single_baseline
+from callpulse.operators.detectors import METRICS, POLICIES, consensus, metric_baselines, z_score, z_severity
+from callpulse.plans.detectors import consensus_alert, consensus_terms, current_summary, single_baseline
 from callpulse.plans.hourly import hourly_check
 from callpulse.plans.legacy import daily_quality_dual, daily_volume_dual, hourly_quality_ratio
 
@@ -116,6 +118,46 @@ def test_grid_equals_single_instant_tables(spark, incident_calls):
         assert sorted(map(tuple, sel.select(*cols).collect())) == sorted(map(tuple, one.collect()))
 
 
+def test_baselines_of_many_instants_judge_like_single_instants(spark):
+    """Organizations with one name, with two on the same day, without a name or a country, and with none on one day."""
+    classes = [("good_calls", 60, 45), ("short_calls", 9, 30), ("failed", None, 8)]
+    plan = [(code, name, country, back, n + back * k % 13, cls, secs)
+            for k, (code, name, country) in enumerate([("o1", "Uno", "PE"), ("o2", "Dos", None), ("o3", None, "PE"), (None, "Cuatro", "MX")], 3)
+            for back in range(33) for cls, secs, n in classes]
+    plan += [("o1", "Uno SA", "PE", back, 20, "good_calls", 90) for back in (0, 1, 8)]
+    plan = [p for p in plan if (p[0], p[3]) != ("o2", 1)] + [("o2", None, None, 1, 60, "good_calls", 60)]
+    calls = _calls(spark, plan).cache()
+    start = AS_OF - dt.timedelta(days=2, hours=18, minutes=10)   # 0:20, when some calls of a day are still to come
+    instants = [start + dt.timedelta(minutes=10 * k + 1440 * day) for day in range(3) for k in range(2)]
+    grid = evaluation_grid(spark, start, AS_OF, 10).filter(F.col("eval_cut").isin(20, 30))
+    many = metric_baselines(daily_to_minute_grid(calls, grid, by_name=False)).cache()
+    singles = reduce(DataFrame.unionByName, [daily_to_minute(calls, instant) for instant in instants]).cache()
+    key = ["evaluated_at", "organization_code", "country"]
+    exact = ["t", "y", "w", "n_all", "n_wd", "today_ok", "y_ok", "w_ok"]
+    rounded = ["sd_all", "avg_wd", "sd_wd"]   # the order of summing can move their last digit
+    for metric in METRICS:
+        found, expected = [{tuple(r[:3]): r for r in consensus_terms(daily, metric, by_name=False).select(*key, *exact, *rounded).collect()}
+                           for daily in (many, singles)]
+        assert {k: r[3:11] for k, r in found.items()} == {k: r[3:11] for k, r in expected.items()}
+        assert all(found[k][11:] == pytest.approx(r[11:], abs=0.011) for k, r in expected.items())
+        assert {code for _, code, _ in expected} == {"o1", "o2", None}
+        assert len(expected) == 3 * len(instants) - 2   # o2 has no name on one of the days
+
+
+def test_days_of_many_instants_cross_one_shuffle(spark, incident_calls):
+    """Counts per minute cross two shuffles; the rows of all instants, made from them, cross one for all metrics."""
+    grid = evaluation_grid(spark, AS_OF - dt.timedelta(days=1), AS_OF, 10)
+
+    def shuffles(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    before = shuffles(incident_calls)
+    assert shuffles(daily_to_minute_grid(incident_calls, grid)) - before == 2
+    baselines = metric_baselines(daily_to_minute_grid(incident_calls, grid, by_name=False))
+    assert shuffles(baselines) - before == 3
+    assert shuffles(consensus_terms(baselines, "quality", by_name=False)) - before == 3
+
+
 def test_a_day_of_renaming_is_judged_by_all_calls(spark):
     """100 to 116 calls a day before, 104 yesterday; today 60 + 50 under two names is 110 calls: nothing unusual."""
     history = [("o1", "Old", "PE", back, 100 + back * 7 % 17 if back > 1 else 104, "good_calls", 60) for back in range(1, 31)]
