alert_incidents: judge all metrics from the stored baselines

Symptom: alert_incidents wrote and read 1762 MB of shuffle over 20 MB of calls, and it grew with the number of organizations.
Evidence: The table of 31 days for each of 4320 instants crossed the shuffle for the running sums and then twice for each of the five metrics.
Fix: The alerts are read off the baselines of all metrics, which one shuffle of those days yields.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1081 -> 424 s, shuffle 4.43 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.16 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 1644 -> 151 MB; at 6 GB of input CPU 2002 -> 1067 s, shuffle 9.76 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 0.98 GB, longest task 27 -> 32 s, peak JVM execution memory of a task 579 -> 268 MB; with hot keys, at 1 GB of input CPU 1074 -> 404 s, shuffle 4.42 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.16 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 1644 -> 151 MB.

@@ -501,10 +501,10 @@ def alert_incidents(spark, data_dir, start=HISTORY[0], end=HISTORY[1], step: int
     """When each anomaly began, how long it lasted, how bad it got and whether it had occurred before.
 
     The incidents of a range are one table, which a rerun of the range replaces."""
-    _, daily = replayed_days(spark, data_dir, start, end, step, filters, table)
+    baselines = replayed_baselines(spark, data_dir, start, end, step, filters, table)
     begin, last = Clock.of(start).as_of, Clock.of(end).as_of
     path = f"{_out(spark, out_dir, data_dir)}/alert_incidents/{table}-{begin:%Y%m%dT%H%M}-{last:%Y%m%dT%H%M}-{step}"
-    found = history.incidents(history.alerting(materialize(spark, daily)), begin, step)
+    found = history.incidents(history.alerting(baselines), begin, step)
     found.write.mode("overwrite").parquet(path)
     return spark.read.schema(found.schema).parquet(path).orderBy("started_at", "metric", "organization_code", "country")
 

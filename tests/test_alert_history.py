@@ -57,6 +57,16 @@ def test_incidents_cover_the_backfilled_alerts_and_a_rerun_adds_none(spark, busy
         assert counts == sorted(counts, reverse=True)
 
 
+def test_incidents_are_judged_without_another_shuffle(spark, busy, out_dir, monkeypatch):
+    """The alerts of all metrics are read off stored baselines, and are those of the daily-to-minute table."""
+    start, end, judged, alerting = "2026-11-24 12:00:00", "2026-11-24 20:00:00", [], history.alerting
+    monkeypatch.setattr(history, "alerting", lambda daily: judged.append(alerting(daily)) or judged[0])
+    jobs.alert_incidents(spark, busy, start, end, 60, out_dir)
+    assert "Exchange" not in judged[0]._jdf.queryExecution().executedPlan().toString()
+    _, daily = jobs.replayed_days(spark, busy, start, end, 60, table="busy_calls")
+    assert rows_of_spark(judged[0]) == rows_of_spark(alerting(daily.cache())) != []
+
+
 def _calls(spark, plan):
     """A made-up call log: (code, country, date, hour, class, calls)."""
     rows = spark.createDataFrame(plan, "organization_code string, country string, d string, hour_of_day int, call_classification string, n int")
